@@ -62,3 +62,29 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Jobs that run Python on executors (pandas state functions) pickle those
+    functions by reference, so workers must import ``tributary``. A cluster
+    usually ships it with ``--py-files``; this adds a zip of the installed
+    package through ``SparkContext.addPyFile`` otherwise.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tributary-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tributary"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tributary")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -54,10 +54,13 @@ def read_record_stream(spark: SparkSession, folder: str, glob: str | None = None
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Scan a folder of landed record files as a stream, oldest file first.
 
-    ``glob`` keeps only matching file names (for a folder that holds several
-    topics). With no saved position the stream starts at the first file.
+    Files in sub-folders are found too, so a lander may write one folder per
+    batch. ``glob`` keeps only matching file names (for a folder that holds
+    several topics). With no saved position the stream starts at the first
+    file.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
+    reader = (spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
+              .option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
