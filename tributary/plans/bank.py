@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from tributary.functions.codec import (coerce_int, epoch, instant_text, parse_utc_instant,
@@ -25,6 +24,7 @@ from tributary.functions.json import json_member, json_text_member, parse_json_o
 from tributary.operators.scan import Running, running, time_slice
 from tributary.operators.sketches import approx_quantiles
 from tributary.operators.tables import table_as_of
+from tributary.sources import store
 from tributary.sources.records import distinct_records, read_records, read_table
 
 BANK_TRANSACTIONS = "bank_transactions"
@@ -227,27 +227,9 @@ def event_balances(events: DataFrame) -> DataFrame:
 
 # Incremental upsert ------------------------------------------------------------
 
-def _read_version(spark: SparkSession, table: str, version: int, part: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/v={version}/{part}")
-    except AnalysisException:
-        return None
-
-
-def latest_version(spark: SparkSession, table: str) -> int:
-    """Highest committed version of a versioned table (0 when there is none)."""
-    try:
-        commits = spark.read.parquet(f"{table}/commits")
-    except AnalysisException:
-        return 0
-    got = commits.agg(F.max("version").alias("v")).first()
-    return int(got["v"] or 0)
-
-
 def read_balance_table(spark: SparkSession, table: str) -> DataFrame:
     """The balance table at its latest committed version (empty at version 0)."""
-    v = latest_version(spark, table)
-    df = _read_version(spark, table, v, "balances") if v else None
+    df = store.read_version(spark, table, store.latest_version(spark, table), "balances")
     if df is None:
         return spark.createDataFrame([], "key string, count bigint, balance bigint, time timestamp")
     return df.select(*BALANCE_COLUMNS)
@@ -265,9 +247,9 @@ def merge_balances(spark: SparkSession, table: str, new_records: DataFrame) -> D
     is written as a new version, and the version becomes current only when
     its commit marker is written.
     """
-    v = latest_version(spark, table)
+    v = store.latest_version(spark, table)
     existing = read_balance_table(spark, table)
-    positions = _read_version(spark, table, v, "positions") if v else None
+    positions = store.read_version(spark, table, v, "positions")
     if positions is None:
         positions = spark.createDataFrame([], "partition int, merged_offset bigint")
     fresh = new_records.join(F.broadcast(positions), "partition", "left").where(
@@ -283,11 +265,10 @@ def merge_balances(spark: SparkSession, table: str, new_records: DataFrame) -> D
     new_positions = (positions.unionByName(fresh.groupBy("partition").agg(F.max("offset").alias("merged_offset")))
                      .groupBy("partition").agg(F.max("merged_offset").alias("merged_offset")))
     nxt = v + 1
-    merged.write.mode("overwrite").parquet(f"{table}/v={nxt}/balances")
-    new_positions.write.mode("overwrite").parquet(f"{table}/v={nxt}/positions")
+    store.write_version_part(merged, table, nxt, "balances")
+    store.write_version_part(new_positions, table, nxt, "positions")
     fresh.unpersist()
-    spark.range(1).select(F.lit(nxt).alias("version")).write.mode("overwrite").parquet(
-        f"{table}/commits/version_{nxt}")
+    store.commit_version(spark, table, nxt)
     return read_balance_table(spark, table)
 
 
@@ -468,6 +449,16 @@ SELECT key, '{{"count":' || count || ',"balance":' || balance || ',"time":"'
 FROM ({BANK_BALANCE_SQL})
 """
 
+ENRICH_BALANCES_SQL = f"""
+WITH u AS (
+  SELECT key, value FROM (SELECT DISTINCT * FROM user_profiles WHERE key IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1
+     AND value IS NOT NULL
+)
+SELECT b.key, b.count, b.balance, b.time, u.value AS user_info
+FROM ({BANK_BALANCE_SQL}) b LEFT JOIN u ON u.key = b.key
+"""
+
 EVENT_BALANCES_SQL = r"""
 WITH e AS (
   SELECT user_id::VARCHAR AS key, ts, props::JSON AS j

@@ -283,3 +283,7 @@ SELECT c.colour, count(cur.u)::BIGINT AS count
 FROM (SELECT DISTINCT colour FROM v) c LEFT JOIN cur ON cur.colour = c.colour
 GROUP BY c.colour
 """
+
+ENCODE_COLOUR_COUNTS_SQL = f"""
+SELECT colour AS key, unhex(lpad(printf('%x', count), 16, '0')) AS value FROM ({FAVOURITE_COLOUR_COUNTS_SQL})
+"""

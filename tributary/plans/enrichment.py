@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tributary.operators.joins import broadcast_if_small, enrich, enrich_as_of
 from tributary.operators.scan import number_slice, time_slice
 from tributary.plans.users import user_table_snapshot
-from tributary.session import require_checkpoint_dir
+from tributary.session import materialize
 from tributary.sources.records import LOG_ORDER, distinct_records, read_records, read_table
 
 USER_PURCHASES = "user_purchases"
@@ -44,10 +44,9 @@ def load_user_table(users: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_L
     """Materialise the current user table in full before any purchase is
     processed, and broadcast it only when its measured size is within
     ``broadcast_limit`` bytes. The table is checkpointed to the cluster's
-    checkpoint folder, so its lineage is cut and a lost executor does not
-    recompute the changelog scan."""
-    require_checkpoint_dir(users.sparkSession)
-    table = users.select("key", "value").checkpoint(eager=True)
+    checkpoint folder when one is set, so its lineage is cut and a lost
+    executor does not recompute the changelog scan."""
+    table = materialize(users.select("key", "value"))
     return broadcast_if_small(table, ["key", "value"], broadcast_limit)
 
 

@@ -209,3 +209,7 @@ SELECT partition, "offset", position, word,
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS count
 FROM toks
 """
+
+ENCODE_WORD_COUNTS_SQL = f"""
+SELECT word AS key, unhex(lpad(printf('%x', count), 16, '0')) AS value FROM ({WORD_COUNT_SQL})
+"""

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tributary.functions.json import json_text_member, parse_json_object
 from tributary.operators.aggregates import count_current
 from tributary.operators.tables import latest_by_key, table_as_of
+from tributary.sources import store
 from tributary.sources.records import LOG_ORDER, read_records
 
 USER_PROFILES = "user_profiles"
@@ -63,25 +63,21 @@ def deleted_users(changes: DataFrame) -> DataFrame:
 
 # Incremental upsert ------------------------------------------------------------
 
-def _latest_version(spark: SparkSession, table: str) -> int:
-    try:
-        commits = spark.read.parquet(f"{table}/commits")
-    except AnalysisException:
-        return 0
-    got = commits.agg(F.max("version").alias("v")).first()
-    return int(got["v"] or 0)
+def _read_user_rows(spark: SparkSession, table: str) -> DataFrame:
+    df = store.read_version(spark, table, store.latest_version(spark, table), "users")
+    if df is not None:
+        return df.select(*SNAPSHOT_COLUMNS)
+    return spark.createDataFrame(
+        [], "key string, value string, partition int, offset bigint, timestamp timestamp")
 
 
 def read_user_table(spark: SparkSession, table: str) -> DataFrame:
-    """The user table at its latest committed version (empty before any)."""
-    v = _latest_version(spark, table)
-    if v:
-        try:
-            return spark.read.parquet(f"{table}/v={v}/users").select(*SNAPSHOT_COLUMNS)
-        except AnalysisException:
-            pass
-    return spark.createDataFrame(
-        [], "key string, value string, partition int, offset bigint, timestamp timestamp")
+    """The user table at its latest committed version (empty before any).
+
+    The stored version also keeps each deleted key's tombstone, so that a
+    late, older record can never bring a deleted user back; those rows are
+    left out here."""
+    return _read_user_rows(spark, table).where(F.col("value").isNotNull())
 
 
 def _as_versioned_rows(df: DataFrame) -> DataFrame:
@@ -97,17 +93,16 @@ def merge_user_table(spark: SparkSession, table: str, new_changes: DataFrame) ->
     the table unchanged, because a record is never newer than itself. The
     new version becomes current when its commit marker is written.
     """
-    v = _latest_version(spark, table)
-    existing = read_user_table(spark, table)
+    v = store.latest_version(spark, table)
+    existing = _read_user_rows(spark, table)
     newest = latest_by_key(new_changes, order=LOG_ORDER, keep_tombstones=True).select(*SNAPSHOT_COLUMNS)
     both = _as_versioned_rows(existing).unionByName(_as_versioned_rows(newest))
     winner = both.groupBy("key").agg(F.max("r").alias("r"))
-    merged = winner.where(F.col("r.v").isNotNull()).select(
+    merged = winner.select(
         "key", F.col("r.v").alias("value"), *[F.col(f"r.{c}").alias(c) for c in LOG_ORDER])
     nxt = v + 1
-    merged.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(f"{table}/v={nxt}/users")
-    spark.range(1).select(F.lit(nxt).alias("version")).write.mode("overwrite").parquet(
-        f"{table}/commits/version_{nxt}")
+    store.write_version_part(merged.select(*SNAPSHOT_COLUMNS), table, nxt, "users")
+    store.commit_version(spark, table, nxt)
     return read_user_table(spark, table)
 
 

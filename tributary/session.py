@@ -88,3 +88,20 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="tributary")
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage where the cluster allows it.
+
+    With a checkpoint folder configured the rows are written there (reliable
+    checkpoint: a lost executor re-reads them instead of recomputing the
+    inputs). Without one they are persisted in executor memory and disk.
+    """
+    from pyspark import StorageLevel
+
+    if checkpoint_dir(df.sparkSession):
+        require_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

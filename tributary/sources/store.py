@@ -83,3 +83,37 @@ def latest_committed_batch(spark: SparkSession, store: str) -> int | None:
         return None
     got = commits.agg(F.max(F.col("batch_id").cast("bigint")).alias("m")).first()
     return None if got is None or got["m"] is None else int(got["m"])
+
+
+# Versioned tables ---------------------------------------------------------------
+#
+# A table rewritten by batch merges is kept as ``<table>/v=N/<part>/`` folders
+# plus ``<table>/commits/version=N/``. Version N becomes current only when its
+# commit marker exists, so a merge that fails half way leaves the previous
+# version in force, and rerunning it rewrites the same version.
+
+def latest_version(spark: SparkSession, table: str) -> int:
+    """Highest committed version of a versioned table (0 when there is none)."""
+    commits = _read_or_none(spark, f"{table}/{COMMITS}")
+    if commits is None:
+        return 0
+    got = commits.agg(F.max("version").alias("v")).first()
+    return int(got["v"] or 0)
+
+
+def read_version(spark: SparkSession, table: str, version: int, part: str) -> DataFrame | None:
+    """One part of a committed version, or None when it does not exist."""
+    if version <= 0:
+        return None
+    return _read_or_none(spark, f"{table}/v={version}/{part}")
+
+
+def write_version_part(df: DataFrame, table: str, version: int, part: str) -> None:
+    """Write one part of a version that is not committed yet."""
+    df.write.mode("overwrite").parquet(f"{table}/v={version}/{part}")
+
+
+def commit_version(spark: SparkSession, table: str, version: int) -> None:
+    """Make ``version`` the current one."""
+    spark.range(1).select(F.current_timestamp().alias("committed_at")).write.mode("overwrite").parquet(
+        f"{table}/{COMMITS}/version={version}")
