@@ -10,10 +10,11 @@ def parse_json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is a JSON object, else null.
 
     Unparseable text, empty text and JSON that is not an object (an array,
-    a string, a number) all give null.
+    a string, a number) all give null. Valid JSON that opens with ``{`` after
+    whitespace is an object, so the text is checked first and parsed once.
     """
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    opens_object = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+    return F.when(opens_object, F.try_parse_json(text))
 
 
 def json_member(obj: Column, name: str) -> Column:

@@ -35,3 +35,15 @@ def flat_map_values(df: DataFrame, values: Column, value: str = "value",
     """
     return df.select(*[c for c in df.columns if c != value],
                      F.posexplode(values).alias(position, value))
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once per row, as a fence for filters.
+
+    Catalyst pushes a filter below the projection that computes its columns
+    and inlines their expressions; for costly ones (parsing JSON) each
+    reference is then evaluated again. Passing the rows through a one-element
+    ``inline`` keeps later filters above this point, so the costly columns are
+    computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

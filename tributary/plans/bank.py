@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from tributary.functions.codec import (coerce_int, epoch, instant_text, parse_utc_instant,
                                        truncate_to_millis)
 from tributary.functions.json import json_member, json_text_member, parse_json_object
+from tributary.operators.records import evaluate_once
 from tributary.operators.scan import Running, running, time_slice
 from tributary.operators.sketches import approx_quantiles
 from tributary.operators.tables import table_as_of
@@ -83,8 +84,8 @@ def transaction_rejects(records: DataFrame) -> DataFrame:
     """Records the balance cannot use: ``partition, offset, key, value,
     timestamp, reason``. A null key alone is not a reject."""
     decoded = decode_transaction_values(records.select("partition", "offset", "key", "value", "timestamp"))
-    bad = decoded.where(~F.col("valid")).select("partition", "offset", "key", "value", "timestamp", "reason")
-    return distinct_records(bad)
+    checked = evaluate_once(decoded.select("partition", "offset", "key", "value", "timestamp", "reason", "valid"))
+    return distinct_records(checked.where(~F.col("valid")).drop("valid"))
 
 
 def valid_transactions(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -94,8 +95,8 @@ def valid_transactions(records: DataFrame, keep: list[str] | None = None) -> Dat
     keep = keep or []
     decoded = decode_transaction_values(
         records.where(F.col("key").isNotNull()).select("partition", "offset", "key", *keep, "value"))
-    narrow = decoded.where(F.col("valid")).select("partition", "offset", "key", *keep, "amount", "time")
-    return distinct_records(narrow)
+    narrow = evaluate_once(decoded.select("partition", "offset", "key", *keep, "amount", "time", "valid"))
+    return distinct_records(narrow.where(F.col("valid")).drop("valid"))
 
 
 def fold_balances(transactions: DataFrame) -> DataFrame:

@@ -47,7 +47,21 @@ def conform(df: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch scan of log ``name`` with the fixed record schema (replay)."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name))
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A log landed as one large unsplittable file (a single Parquet row group)
+    is read by one or two tasks, which then do all of the decoding and
+    tokenising alone. Such a scan is redistributed round-robin first; a scan
+    of many files already has enough splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_record_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -68,14 +82,20 @@ def read_record_stream(spark: SparkSession, folder: str, glob: str | None = None
     return reader.parquet(folder)
 
 
-def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """Drop redelivered copies: keep one row per ``(partition, offset)``.
 
-    Copies are equal in every column, so any one may be kept. Callers should
-    project away the columns they do not need first, so the shuffle that
-    brings copies together moves as few bytes as possible.
+    Copies are equal in every column, and so is anything computed from them,
+    so a plain ``distinct`` over a projection that keeps ``partition`` and
+    ``offset`` removes exactly the copies. It runs as a hash aggregate with
+    map-side combining. Callers should project away the columns they do not
+    need first, so the shuffle that brings copies together moves as few
+    bytes as possible.
     """
-    return df.dropDuplicates(id_cols or RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record id columns, missing {missing}")
+    return df.distinct()
 
 
 def log_order_struct(*extra: str | Column) -> Column:

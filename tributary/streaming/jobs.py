@@ -15,6 +15,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from tributary.plans.bank import decode_transaction_values, encode_balance_value
 from tributary.plans.colours import parse_votes
 from tributary.plans.enrichment import joined_value
+from tributary.operators.records import evaluate_once
 from tributary.plans.text import line_words
 from tributary.sources import store
 from tributary.sources.records import RECORD_ID, read_record_stream
@@ -95,8 +96,8 @@ def bank_balance_stream(spark: SparkSession, source: str, store_dir: str, output
     decoded = decode_transaction_values(
         _source(spark, source, glob, max_files).where(F.col("key").isNotNull())
         .select("partition", "offset", "key", "value"))
-    valid = (decoded.where(F.col("valid")).select("partition", "offset", "key", "amount", "time")
-                    .dropDuplicates(RECORD_ID))
+    valid = (evaluate_once(decoded.select("partition", "offset", "key", "amount", "time", "valid"))
+             .where(F.col("valid")).drop("valid").dropDuplicates(RECORD_ID))
     balances = valid.groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("balance"),
         F.max("time").alias("time"))
@@ -126,9 +127,8 @@ def quarantine_transactions(spark: SparkSession, source: str, target: str, check
     (one row per record, copies dropped)."""
     decoded = decode_transaction_values(
         _source(spark, source, glob, max_files).select("partition", "offset", "key", "value", "timestamp"))
-    bad = (decoded.where(~F.col("valid"))
-                  .select("partition", "offset", "key", "value", "timestamp", "reason")
-                  .dropDuplicates(RECORD_ID))
+    checked = evaluate_once(decoded.select("partition", "offset", "key", "value", "timestamp", "reason", "valid"))
+    bad = checked.where(~F.col("valid")).drop("valid").dropDuplicates(RECORD_ID)
     return start(bad.writeStream.format("parquet").option("path", target).outputMode("append"),
                  checkpoint, trigger)
 
