@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import materialize
+
 SLICE = "__slice"
 
 
@@ -66,7 +68,8 @@ def _combine(kind: str, column: Column, window) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], slice_expr: Column,
-            aggregates: dict[str, Running], inclusive: bool = True) -> DataFrame:
+            aggregates: dict[str, Running], inclusive: bool = True,
+            compute_input_once: bool = True) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``keys`` must not be null. ``order`` must be a total order within a key,
@@ -74,8 +77,16 @@ def running(df: DataFrame, keys: list[str], order: list[str], slice_expr: Column
     order). With ``inclusive`` the frame ends at the current row, else just
     before it. Running sums start at 0; a max or last over an empty frame is
     null.
+
+    The input is read twice (for the slice summaries and for the rows), and
+    Spark does not share work between the two branches, so by default it is
+    computed once up front with :func:`~tributary.session.materialize`
+    (a reliable checkpoint when the cluster names a checkpoint folder). Pass
+    ``compute_input_once=False`` when the input is a cheap scan.
     """
     order_struct = F.struct(*[F.col(c) for c in order])
+    if compute_input_once:
+        df = materialize(df)
     rows = df.withColumn(SLICE, slice_expr)
     summaries = rows.groupBy(*keys, SLICE).agg(
         *[_slice_summary(a.kind, a.expr, order_struct).alias(name) for name, a in aggregates.items()])

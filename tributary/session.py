@@ -93,15 +93,22 @@ def ship_package(spark: SparkSession) -> None:
 def materialize(df):
     """Compute ``df`` once and cut its lineage where the cluster allows it.
 
-    With a checkpoint folder configured the rows are written there (reliable
-    checkpoint: a lost executor re-reads them instead of recomputing the
-    inputs). Without one they are persisted in executor memory and disk.
+    With a checkpoint folder configured, the rows are written there as a
+    Parquet table and read back, so a lost executor re-reads them instead of
+    recomputing the inputs (and Parquet is far cheaper to write than a
+    serialised RDD checkpoint). Without one they are persisted in executor
+    memory and disk.
     """
+    import uuid
+
     from pyspark import StorageLevel
 
-    if checkpoint_dir(df.sparkSession):
-        require_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/tributary-tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
