@@ -36,6 +36,21 @@ def broadcast_if_small(table: DataFrame, columns: list[str], max_bytes: int) ->
     return table
 
 
+def dimension_table(changes: DataFrame, broadcast_limit: int, key: str = "key",
+                    value: str = "value") -> DataFrame:
+    """Load a changelog as a lookup table, in full, before events are joined to it.
+
+    The current table (newest value per key, tombstones applied) is computed
+    once and its lineage cut (:func:`~tributary.session.materialize`); it is
+    then broadcast only if its measured size is within ``broadcast_limit``.
+    """
+    from tributary.operators.tables import latest_by_key
+    from tributary.session import materialize
+
+    table = materialize(latest_by_key(changes, key=key, value=value).select(key, value))
+    return broadcast_if_small(table, [key, value], broadcast_limit)
+
+
 def enrich(events: DataFrame, table: DataFrame, event_key: Column, how: str = "inner",
            table_key: str = "key", table_value: str = "value", found: str = "__found") -> DataFrame:
     """Join each event to the table row whose key equals ``event_key``.

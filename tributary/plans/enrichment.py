@@ -16,10 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import broadcast_if_small, enrich, enrich_as_of
+from tributary.operators.joins import dimension_table, enrich, enrich_as_of
 from tributary.operators.scan import number_slice, time_slice
-from tributary.plans.users import user_table_snapshot
-from tributary.session import materialize
 from tributary.sources.records import LOG_ORDER, distinct_records, read_records, read_table
 
 USER_PURCHASES = "user_purchases"
@@ -40,14 +38,12 @@ def joined_value(purchase: Column, user: Column) -> Column:
     return F.concat(F.lit("Purchase="), purchase, F.lit(",UserInfo="), F.coalesce(user, F.lit("null")))
 
 
-def load_user_table(users: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Materialise the current user table in full before any purchase is
-    processed, and broadcast it only when its measured size is within
-    ``broadcast_limit`` bytes. The table is checkpointed to the cluster's
-    checkpoint folder when one is set, so its lineage is cut and a lost
-    executor does not recompute the changelog scan."""
-    table = materialize(users.select("key", "value"))
-    return broadcast_if_small(table, ["key", "value"], broadcast_limit)
+def load_user_table(user_changes: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """The current user table, loaded in full before any purchase is
+    processed (see :func:`~tributary.operators.joins.dimension_table`): its
+    lineage is cut, and it is broadcast only when its measured size is within
+    ``broadcast_limit`` bytes."""
+    return dimension_table(user_changes, broadcast_limit)
 
 
 def enrich_with_table(purchase_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
@@ -60,7 +56,7 @@ def enrich_with_table(purchase_rows: DataFrame, table: DataFrame, how: str) -> D
 def enrich_purchases(purchase_records: DataFrame, user_changes: DataFrame, how: str,
                      broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Purchases joined with the current user table (``how`` inner or left)."""
-    table = load_user_table(user_table_snapshot(user_changes), broadcast_limit)
+    table = load_user_table(user_changes, broadcast_limit)
     return enrich_with_table(purchases(purchase_records), table, how)
 
 
@@ -70,7 +66,7 @@ def purchase_enrichment(purchase_records: DataFrame, user_changes: DataFrame,
     offset, key, value`` with output ``inner-join-output`` or
     ``left-join-output``. The left join runs once; the inner rows are the
     left rows whose user was found."""
-    table = load_user_table(user_table_snapshot(user_changes), broadcast_limit)
+    table = load_user_table(user_changes, broadcast_limit)
     left = enrich(purchases(purchase_records), table, F.col("key"), how="left", found="found")
     rows = left.select("partition", "offset", "key",
                        joined_value(F.col("value"), F.col("user_value")).alias("value"), "found")

@@ -19,7 +19,8 @@ from tributary.functions.codec import long_to_bytes
 from tributary.functions.text import split_like_java
 from tributary.operators.aggregates import count_by_key
 from tributary.operators.records import flat_map_values
-from tributary.operators.scan import Running, running, time_slice
+from tributary.operators.changelog import running_counts
+from tributary.operators.scan import time_slice
 from tributary.operators.sketches import approx_distinct, heavy_hitters
 from tributary.sources.records import distinct_records, read_records, read_table
 
@@ -106,9 +107,9 @@ def word_count_changelog(lines: DataFrame, slice_seconds: int = 60) -> DataFrame
     a very frequent word is counted by many tasks (see :mod:`~tributary.operators.scan`).
     """
     toks = tokens(lines, keep=["timestamp"])
-    out = running(toks, ["word"], ["timestamp", "partition", "offset", "position"],
-                  time_slice("timestamp", slice_seconds), {"count": Running("sum", F.lit(1))})
-    return out.select("partition", "offset", "position", "word", F.col("count").cast("bigint"))
+    out = running_counts(toks, "word", ["timestamp", "partition", "offset", "position"],
+                         time_slice("timestamp", slice_seconds))
+    return out.select("partition", "offset", "position", "word", "count")
 
 
 # Jobs over a folder of tables -------------------------------------------------

@@ -107,3 +107,49 @@ def log_order_struct(*extra: str | Column) -> Column:
 def write_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write keyed records (``key``, ``value`` and any extra columns) to a folder."""
     df.write.mode(mode).parquet(path)
+
+
+def decode_records(raw: DataFrame, key_format: str = "string", value_format: str = "string") -> DataFrame:
+    """Turn a raw log (binary or text ``key``/``value``, as a broker source
+    delivers them) into the record frame with typed keys and values.
+
+    ``string`` reads UTF-8 text; ``long`` reads exactly 8 big-endian bytes as
+    a signed 64-bit number (anything else gives null, never an error). Other
+    columns pass through.
+    """
+    def decode(col: str, fmt: str) -> Column:
+        c = F.col(col)
+        if fmt == "string":
+            return c.cast("string")
+        if fmt == "long":
+            as_bytes = c.cast("binary")
+            return F.when(F.octet_length(as_bytes) == 8,
+                          F.conv(F.hex(as_bytes), 16, -10).try_cast("bigint"))
+        raise ValueError(f"unknown format {fmt!r}")
+    return raw.withColumn("key", decode("key", key_format)).withColumn("value", decode("value", value_format))
+
+
+def encode_records(df: DataFrame, key: Column, value: Column, value_format: str = "string") -> DataFrame:
+    """Turn a table into keyed output records (``key``, ``value``).
+
+    ``value_format`` is ``string`` (text), ``json`` (``value`` must be a
+    struct; written as compact JSON) or ``long`` (8 big-endian bytes).
+    """
+    if value_format == "string":
+        v = value.cast("string")
+    elif value_format == "json":
+        v = F.to_json(value)
+    elif value_format == "long":
+        v = F.unhex(F.lpad(F.hex(value.cast("bigint")), 16, "0"))
+    else:
+        raise ValueError(f"unknown format {value_format!r}")
+    return df.select(key.cast("string").alias("key"), v.alias("value"))
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write re-keyed records to an intermediate log folder and read them back.
+
+    Only needed when other jobs consume the intermediate log; inside one job
+    the shuffle of the next keyed operator does the re-keying."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -21,7 +21,7 @@ from tributary.sources import store
 from tributary.sources.records import RECORD_ID, read_record_stream
 from tributary.operators.joins import enrich
 from tributary.session import ship_package
-from tributary.streaming.runner import start
+from tributary.streaming.runner import fan_out, start
 
 BALANCE_SCHEMA = StructType([
     StructField("key", StringType()), StructField("count", LongType()),
@@ -102,16 +102,16 @@ def bank_balance_stream(spark: SparkSession, source: str, store_dir: str, output
         F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("balance"),
         F.max("time").alias("time"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = fold_balances_output(batch).persist()
-        try:
-            changed.select("key", encode_balance_value(F.col("count"), F.col("balance"), F.col("time"))
-                           .alias("value")).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-            store.write_batch(changed, store_dir, batch_id)
-        finally:
-            changed.unpersist()
-
-    return start(balances.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    def write_records(batch: DataFrame, batch_id: int) -> None:
+        batch.select("key", encode_balance_value(F.col("count"), F.col("balance"), F.col("time"))
+                     .alias("value")).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    def write_store(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(batch, store_dir, batch_id)
+
+    sink = fan_out(write_records, write_store)
+    return start(balances.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: sink(fold_balances_output(batch), batch_id)), checkpoint, trigger)
 
 
 def fold_balances_output(state_rows: DataFrame) -> DataFrame:

@@ -31,3 +31,20 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> Streami
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def fan_out(*writers):
+    """A ``foreachBatch`` function that feeds one micro-batch to several writers.
+
+    The batch is persisted once, so its source is read once, and each writer
+    ``(batch_df, batch_id)`` sees every row. Writers should overwrite a folder
+    named by the batch id, so a retried batch replaces its own output.
+    """
+    def run(batch, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            for write in writers:
+                write(kept, batch_id)
+        finally:
+            kept.unpersist()
+    return run
