@@ -126,3 +126,23 @@ def test_enrichment_stream_sees_table_updates(spark, records, land, tmp_path):
         ("left-join-output", 1, "Purchase=pen,UserInfo=null"),
         ("left-join-output", 2, "Purchase=lamp,UserInfo=Bob"),
     ]
+
+
+def test_a_replayed_batch_does_not_change_the_store(spark, records, land, tmp_path):
+    """Drop the last commit from the checkpoint, as a crash after the sink
+    wrote but before Spark recorded the batch would; the batch runs again
+    under the same id and overwrites its own folder."""
+    import os
+
+    src, base = str(tmp_path / "src"), str(tmp_path)
+    pieces = [[(None, "x y", 0, 0, at(0))], [(None, "y z", 0, 1, at(1))]]
+    land(src, pieces)
+    run(jobs.word_count_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
+    before = sorted(tuple(r) for r in jobs.word_counts(spark, f"{base}/store").collect())
+    commits = sorted(int(n) for n in os.listdir(f"{base}/ck/commits") if n.isdigit())
+    for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        if os.path.exists(f"{base}/ck/commits/{name}"):
+            os.remove(f"{base}/ck/commits/{name}")
+    run(jobs.word_count_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
+    after = sorted(tuple(r) for r in jobs.word_counts(spark, f"{base}/store").collect())
+    assert before == after == [("x", 1), ("y", 2), ("z", 1)]

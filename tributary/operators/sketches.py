@@ -29,11 +29,12 @@ def heavy_hitters(counts: DataFrame, count: str, phi: float) -> DataFrame:
     """Items whose count reaches ``phi`` of the total, from per-item counts.
 
     The counts come from a map-side combined aggregation, so no task holds
-    more than its share of distinct items. The total is a one-row aggregate
-    broadcast back onto them; its size is fixed at one row.
+    more than its share of distinct items. They are computed once; the total
+    is a single number read back by the driver and applied as a literal
+    threshold, so no join is needed.
     """
-    total = counts.agg(F.sum(count).alias("__n")).withColumn("__one", F.lit(1))
-    return (counts.withColumn("__one", F.lit(1))
-                  .join(F.broadcast(total), "__one")
-                  .where(F.col(count) >= F.lit(phi) * F.col("__n"))
-                  .drop("__n", "__one"))
+    from tributary.session import materialize
+
+    kept = materialize(counts)
+    total = kept.agg(F.sum(count)).first()[0] or 0
+    return kept.where(F.col(count) >= F.lit(phi * total))
