@@ -1,5 +1,7 @@
 """Each batch job over the sf0.01 tables equals the SQL stated beside it."""
 
+import os
+
 import pytest
 
 from compare import compare, duck
@@ -62,9 +64,17 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return f"{data_dir}/sf0.01"
+# sf0.01 holds the regular tables; odd, beside it when present, holds a small
+# copy with extra nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")

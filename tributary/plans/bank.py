@@ -24,7 +24,6 @@ from tributary.functions.json import json_member, json_text_member, parse_json_o
 from tributary.operators.records import evaluate_once
 from tributary.operators.scan import Running, running, time_slice
 from tributary.operators.sketches import approx_quantiles
-from tributary.operators.tables import table_as_of
 from tributary.sources import store
 from tributary.sources.records import distinct_records, read_records, read_table
 
@@ -296,7 +295,7 @@ def encode_balances_job(spark, folder):
 
 
 # Audit instant used when no other is given: midway through the two logged weeks.
-DEFAULT_AS_OF = "2026-02-08 00:00:00"
+DEFAULT_AS_OF = "2026-02-08T00:00:00Z"
 
 
 def balance_as_of_job(spark, folder, as_of: str = DEFAULT_AS_OF):

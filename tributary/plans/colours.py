@@ -184,7 +184,7 @@ def colour_transitions_job(spark, folder):
 
 
 # Instant used when no other is given: midway through the two logged weeks.
-DEFAULT_AS_OF = "2026-02-08 00:00:00"
+DEFAULT_AS_OF = "2026-02-08T00:00:00Z"
 
 
 def favourite_colour_counts_as_of_job(spark, folder, as_of: str = DEFAULT_AS_OF):

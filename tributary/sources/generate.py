@@ -27,7 +27,7 @@ def _transactions(ids: DataFrame, names: list[str], seed: int, start: str, parti
 
 
 def generate_transactions(spark: SparkSession, rows: int, names: list[str] | None = None, seed: int = 42,
-                          start: str = "2026-02-01 00:00:00", partitions: int = 8,
+                          start: str = "2026-02-01T00:00:00Z", partitions: int = 8,
                           slices: int | None = None) -> DataFrame:
     """A record frame of ``rows`` transactions, generated in parallel."""
     ids = spark.range(0, rows, 1, slices) if slices else spark.range(rows)
@@ -35,7 +35,7 @@ def generate_transactions(spark: SparkSession, rows: int, names: list[str] | Non
 
 
 def generate_transaction_stream(spark: SparkSession, rows_per_batch: int, names: list[str] | None = None,
-                                seed: int = 42, start: str = "2026-02-01 00:00:00",
+                                seed: int = 42, start: str = "2026-02-01T00:00:00Z",
                                 partitions: int = 8) -> DataFrame:
     """An endless stream of the same transactions, ``rows_per_batch`` per micro-batch."""
     ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
