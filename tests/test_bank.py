@@ -68,10 +68,12 @@ def test_balances_follow_the_fold(spark, records):
         "old": (1, 7, datetime(1970, 1, 1)),
         "John ": (1, 1, datetime(2024, 1, 1)),
     }
-    steps = bank.bank_balance_changelog(log).where(F.col("key") == "john").orderBy("offset").collect()
-    assert [(r["count"], r.balance, r.time.second) for r in steps] == [(1, 46, 10), (2, 145, 10), (3, 100, 20)]
-    late = bank.late_transactions(log).collect()
-    assert [(r.key, r.offset, r.lag_ms) for r in late] == [("john", 2, 5000)]
+    for rows_per_slice in (1_000_000, 1):
+        steps = bank.bank_balance_changelog(log, rows_per_slice).where(F.col("key") == "john").orderBy("offset")
+        assert [(r["count"], r.balance, r.time.second) for r in steps.collect()] == [
+            (1, 46, 10), (2, 145, 10), (3, 100, 20)]
+        late = bank.late_transactions(log, rows_per_slice).collect()
+        assert [(r.key, r.offset, r.lag_ms) for r in late] == [("john", 2, 5000)]
     encoded = {r.key: r.value for r in bank.encode_balances(bank.bank_balance(log)).collect()}
     assert encoded["john"] == '{"count":3,"balance":100,"time":"2024-01-01T00:00:20.500Z"}'
     assert encoded["alice"] == '{"count":1,"balance":0,"time":"2024-01-01T00:00:11.120Z"}'

@@ -1,5 +1,6 @@
 """Favourite colours: parsing, retractions, changelog and transitions."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import at
@@ -22,8 +23,10 @@ def test_counts_fall_and_emptied_colours_stay(spark, records):
     assert got == {"blue": 0, "green": 1, "red": 2}
 
 
-def test_changelog_retracts_then_adds(spark, records):
-    rows = colours.favourite_colour_changelog(votes(records)).orderBy("offset", "seq").collect()
+@pytest.mark.parametrize("rows_per_slice", [1_000_000, 1])
+def test_changelog_retracts_then_adds(spark, records, rows_per_slice):
+    log = colours.favourite_colour_changelog(votes(records), rows_per_slice=rows_per_slice)
+    rows = log.orderBy("offset", "seq").collect()
     assert [(r.offset, r.seq, r.colour, r["count"]) for r in rows] == [
         (0, 0, "blue", 1), (1, 0, "green", 1), (3, 0, "blue", 0), (3, 1, "red", 1),
         (6, 0, "red", 2), (7, 0, "red", 1), (7, 1, "red", 2)]

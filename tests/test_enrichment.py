@@ -1,5 +1,7 @@
 """Purchase enrichment against the current table and as of each purchase."""
 
+import pytest
+
 from conftest import at
 from tributary.operators.tables import latest_by_key
 from tributary.plans import enrichment, lookups, users
@@ -19,9 +21,11 @@ def logs(records):
     return stream, table
 
 
-def test_as_of_enrichment_never_back_fills(spark, records):
+@pytest.mark.parametrize("rows_per_slice", [1_000_000, 1])
+def test_as_of_enrichment_never_back_fills(spark, records, rows_per_slice):
     stream, table = logs(records)
-    left = {r.offset: r.value for r in enrichment.enrich_purchases_as_of(stream, table, "left").collect()}
+    left = {r.offset: r.value
+            for r in enrichment.enrich_purchases_as_of(stream, table, "left", rows_per_slice).collect()}
     assert left == {1: "Purchase=book,UserInfo=Ann", 2: "Purchase=pen,UserInfo=null",
                     5: "Purchase=lamp,UserInfo=Anna", 7: "Purchase=mug,UserInfo=null"}
     inner = {r.offset: r.value for r in enrichment.enrich_purchases_as_of(stream, table, "inner").collect()}

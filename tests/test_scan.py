@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tributary.operators.scan import Running, number_slice, running
+from tributary.operators.scan import Running, adaptive_slices, number_slice, running
 
 
 def rows(seed: int, n: int = 400):
@@ -21,12 +21,14 @@ def rows(seed: int, n: int = 400):
 
 
 def test_running_matches_brute_force(spark):
-    for seed, width in [(1, 7), (2, 50), (3, 1000)]:
+    # explicit widths, and adaptive slicing with a few rows per slice
+    for seed, slicing in [(1, {"slice_expr": number_slice("pos", 7)}), (2, {"slice_expr": number_slice("pos", 50)}),
+                          (3, {"rows_per_slice": 5}), (4, {"rows_per_slice": 40}), (5, {})]:
         df = spark.createDataFrame(rows(seed), "key string, pos long, v long")
         aggs = {"s": Running("sum", F.col("v")), "m": Running("max", F.col("v")),
                 "l": Running("last", F.col("v"))}
         for inclusive in (True, False):
-            got = running(df, ["key"], ["pos"], number_slice("pos", width), aggs, inclusive=inclusive)
+            got = running(df, ["key"], ["pos"], aggs, inclusive=inclusive, **slicing)
             end = Window.currentRow if inclusive else -1
             w = Window.partitionBy("key").orderBy("pos").rowsBetween(Window.unboundedPreceding, end)
             expected = df.select(
@@ -36,11 +38,18 @@ def test_running_matches_brute_force(spark):
                 F.last("v", ignorenulls=True).over(w).alias("l"))
             g = sorted(tuple(r) for r in got.select("key", "pos", "v", "s", "m", "l").collect())
             e = sorted(tuple(r) for r in expected.collect())
-            assert g == e, (seed, width, inclusive)
+            assert g == e, (seed, slicing, inclusive)
 
 
 def test_running_plan_shuffles_rows_once(spark):
     df = spark.createDataFrame(rows(4), "key string, pos long, v long")
-    got = running(df, ["key"], ["pos"], number_slice("pos", 10), {"s": Running("sum", F.col("v"))})
+    got = running(df, ["key"], ["pos"], {"s": Running("sum", F.col("v"))}, rows_per_slice=10)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan
+
+
+def test_adaptive_slices_cut_only_when_a_key_is_busy(spark):
+    df = spark.createDataFrame(rows(6), "key string, pos long, v long")
+    assert adaptive_slices(df, ["key"], "pos", rows_per_slice=10_000) is None
+    many = df.select(adaptive_slices(df, ["key"], "pos", rows_per_slice=10).alias("s")).distinct().count()
+    assert many > 10

@@ -34,9 +34,10 @@ def test_split_of_null_is_null(spark):
     assert got is None
 
 
-def test_counts_carry_over_between_records(spark, records):
+@pytest.mark.parametrize("rows_per_slice", [1_000_000, 1])
+def test_counts_carry_over_between_records(spark, records, rows_per_slice):
     lines = records([(None, "testing Kafka Streams", 0, 0, at(0)), (None, "testing Kafka again", 0, 1, at(1))])
-    rows = text.word_count_changelog(lines).orderBy("offset", "position").collect()
+    rows = text.word_count_changelog(lines, rows_per_slice).orderBy("offset", "position").collect()
     assert [(r.word, r["count"]) for r in rows] == [
         ("testing", 1), ("kafka", 1), ("streams", 1), ("testing", 2), ("kafka", 2), ("again", 1)]
 

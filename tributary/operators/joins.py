@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.scan import Running, running
+from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 
 
 def measured_bytes(table: DataFrame, columns: list[str]) -> int:
@@ -68,8 +68,9 @@ def enrich(events: DataFrame, table: DataFrame, event_key: Column, how: str = "i
 
 
 def enrich_as_of(events: DataFrame, updates: DataFrame, key: str, order: list[str],
-                 slice_expr: Column, value: str = "value", event_rank: int = 1,
-                 update_rank: int = 0, out: str = "user_value", found: str = "__found") -> DataFrame:
+                 value: str = "value", event_rank: int = 1, update_rank: int = 0,
+                 out: str = "user_value", found: str = "__found",
+                 rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """For every event, the newest table update of its key at or before it.
 
     ``events`` and ``updates`` share the column ``key`` and the ``order``
@@ -96,8 +97,8 @@ def enrich_as_of(events: DataFrame, updates: DataFrame, key: str, order: list[st
     merged = marked_events.unionByName(marked_updates.select(*marked_events.columns))
     merged = merged.where(F.col(key).isNotNull())
     full_order = [*order, "__side"]
-    scanned = running(merged, [key], full_order, slice_expr,
-                      {"__state": Running("last", F.col("__upd"))})
+    scanned = running(merged, [key], full_order, {"__state": Running("last", F.col("__upd"))},
+                      rows_per_slice=rows_per_slice)
     result = scanned.where(F.col("__side") == F.lit(event_rank))
     present = F.coalesce(F.col("__state.present"), F.lit(False))
     return (result.withColumn(found, present)

@@ -22,10 +22,10 @@ from tributary.functions.codec import (coerce_int, epoch, instant_text, parse_ut
                                        truncate_to_millis)
 from tributary.functions.json import json_member, json_text_member, parse_json_object
 from tributary.operators.records import evaluate_once
-from tributary.operators.scan import Running, running, time_slice
+from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 from tributary.operators.sketches import approx_quantiles
 from tributary.sources import store
-from tributary.sources.records import distinct_records, read_records, read_table
+from tributary.sources.records import distinct_records, read_records, read_table, spread
 
 BANK_TRANSACTIONS = "bank_transactions"
 
@@ -74,7 +74,7 @@ def decode_transaction_values(records: DataFrame) -> DataFrame:
 def decode_transactions(records: DataFrame) -> DataFrame:
     """One row per distinct record, null keys included: ``partition, offset,
     key, timestamp, name, amount, time, valid, reason``."""
-    decoded = decode_transaction_values(records.select("partition", "offset", "key", "timestamp", "value"))
+    decoded = decode_transaction_values(spread(records.select("partition", "offset", "key", "timestamp", "value")))
     return distinct_records(decoded.drop("value")).select(
         "partition", "offset", "key", "timestamp", "name", "amount", "time", "valid", "reason")
 
@@ -82,7 +82,7 @@ def decode_transactions(records: DataFrame) -> DataFrame:
 def transaction_rejects(records: DataFrame) -> DataFrame:
     """Records the balance cannot use: ``partition, offset, key, value,
     timestamp, reason``. A null key alone is not a reject."""
-    decoded = decode_transaction_values(records.select("partition", "offset", "key", "value", "timestamp"))
+    decoded = decode_transaction_values(spread(records.select("partition", "offset", "key", "value", "timestamp")))
     checked = evaluate_once(decoded.select("partition", "offset", "key", "value", "timestamp", "reason", "valid"))
     return distinct_records(checked.where(~F.col("valid")).drop("valid"))
 
@@ -93,7 +93,7 @@ def valid_transactions(records: DataFrame, keep: list[str] | None = None) -> Dat
     shuffle, so only these narrow columns cross the network."""
     keep = keep or []
     decoded = decode_transaction_values(
-        records.where(F.col("key").isNotNull()).select("partition", "offset", "key", *keep, "value"))
+        spread(records.where(F.col("key").isNotNull()).select("partition", "offset", "key", *keep, "value")))
     narrow = evaluate_once(decoded.select("partition", "offset", "key", *keep, "amount", "time", "valid"))
     return distinct_records(narrow.where(F.col("valid")).drop("valid"))
 
@@ -131,25 +131,26 @@ def balance_as_of(records: DataFrame, as_of) -> DataFrame:
     return bank_balance(records.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp")))
 
 
-def bank_balance_changelog(records: DataFrame, slice_seconds: int = 60) -> DataFrame:
+def bank_balance_changelog(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """The account's state after every valid transaction, in log order:
     ``partition, offset, key, count, balance, time``."""
     tx = valid_transactions(records, keep=["timestamp"])
-    out = running(tx, ["key"], ["timestamp", "partition", "offset"], time_slice("timestamp", slice_seconds), {
+    out = running(tx, ["key"], ["timestamp", "partition", "offset"], {
         "count": Running("sum", F.lit(1)),
         "balance": Running("sum", F.col("amount")),
         "max_time": Running("max", F.col("time")),
-    })
+    }, rows_per_slice=rows_per_slice)
     return out.select("partition", "offset", "key", F.col("count").cast("bigint"),
                       F.col("balance").cast("bigint"), F.greatest(F.col("max_time"), epoch()).alias("time"))
 
 
-def late_transactions(records: DataFrame, slice_seconds: int = 60) -> DataFrame:
+def late_transactions(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Valid transactions older than the newest time already seen for their
     account: ``partition, offset, key, time, max_time_before, lag_ms``."""
     tx = valid_transactions(records, keep=["timestamp"])
-    out = running(tx, ["key"], ["timestamp", "partition", "offset"], time_slice("timestamp", slice_seconds),
-                  {"max_time_before": Running("max", F.col("time"))}, inclusive=False)
+    out = running(tx, ["key"], ["timestamp", "partition", "offset"],
+                  {"max_time_before": Running("max", F.col("time"))}, rows_per_slice=rows_per_slice,
+                  inclusive=False)
     late = out.where(F.col("time") < F.col("max_time_before"))
     return late.select("partition", "offset", "key", "time", "max_time_before",
                        (F.unix_millis("max_time_before") - F.unix_millis("time")).alias("lag_ms"))

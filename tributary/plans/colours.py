@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tributary.functions.codec import long_to_bytes
 from tributary.functions.text import split_like_java
 from tributary.operators.aggregates import count_current, regroup_deltas
-from tributary.operators.scan import Running, running, time_slice
+from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 from tributary.operators.tables import latest_by_key
 from tributary.sources.records import LOG_ORDER, distinct_records, read_records, read_table
 
@@ -83,42 +83,43 @@ def favourite_colour_counts_as_of(votes: DataFrame, as_of) -> DataFrame:
     return favourite_colour_counts(votes.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp")))
 
 
-def _previous_colours(votes: DataFrame, slice_seconds: int) -> DataFrame:
+def _previous_colours(votes: DataFrame, rows_per_slice: int) -> DataFrame:
     """Kept votes with ``previous``: the user's colour before the vote."""
     kept = colour_vote_stream(votes)
-    return running(kept, ["user"], LOG_ORDER, time_slice("timestamp", slice_seconds),
-                   {"previous": Running("last", F.col("colour"))}, inclusive=False)
+    return running(kept, ["user"], LOG_ORDER, {"previous": Running("last", F.col("colour"))},
+                   rows_per_slice=rows_per_slice, inclusive=False)
 
 
-def colour_count_deltas(votes: DataFrame, slice_seconds: int = 60) -> DataFrame:
+def colour_count_deltas(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Signed changes per kept vote: ``partition, offset, seq, user, colour,
     delta`` — (old colour, -1, seq 0) when the user had one, then (new
     colour, +1) with seq 1 after a retraction, else seq 0."""
-    prev = _previous_colours(votes, slice_seconds)
+    prev = _previous_colours(votes, rows_per_slice)
     deltas = regroup_deltas(prev.select("partition", "offset", "timestamp", "user", "previous", "colour"),
                             previous="previous", current="colour", group="colour")
     return deltas.select("partition", "offset", F.col("seq").cast("int"), "user", "colour",
                          F.col("delta").cast("int"))
 
 
-def favourite_colour_changelog(votes: DataFrame, slice_seconds: int = 60) -> DataFrame:
+def favourite_colour_changelog(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """The per-vote change stream of the counts: ``partition, offset, seq,
     colour, count`` — the count after each signed change, in log order.
 
     There are only three colours, so a plain window per colour would run on
-    three tasks; time slices spread each colour's changes over many."""
-    prev = _previous_colours(votes, slice_seconds)
+    three tasks; once a colour has more than ``rows_per_slice`` changes,
+    time slices spread them over many."""
+    prev = _previous_colours(votes, rows_per_slice)
     deltas = regroup_deltas(prev.select("partition", "offset", "timestamp", "user", "previous", "colour"),
                             previous="previous", current="colour", group="colour")
-    out = running(deltas, ["colour"], [*LOG_ORDER, "seq"], time_slice("timestamp", slice_seconds),
-                  {"count": Running("sum", F.col("delta"))})
+    out = running(deltas, ["colour"], [*LOG_ORDER, "seq"], {"count": Running("sum", F.col("delta"))},
+                  rows_per_slice=rows_per_slice)
     return out.select("partition", "offset", F.col("seq").cast("int"), "colour", F.col("count").cast("bigint"))
 
 
-def colour_transitions(votes: DataFrame, slice_seconds: int = 60) -> DataFrame:
+def colour_transitions(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """``from_colour, to_colour, changes, users``: how often users moved
     between colours (repeats of the same colour included)."""
-    prev = _previous_colours(votes, slice_seconds).where(F.col("previous").isNotNull())
+    prev = _previous_colours(votes, rows_per_slice).where(F.col("previous").isNotNull())
     return prev.groupBy(F.col("previous").alias("from_colour"), F.col("colour").alias("to_colour")).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("user").alias("users"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.joins import dimension_table, enrich, enrich_as_of
-from tributary.operators.scan import number_slice, time_slice
+from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
 from tributary.sources.records import distinct_records, read_records, read_table
 
 USER_PURCHASES = "user_purchases"
@@ -88,7 +88,7 @@ def write_enrichment_outputs(enriched: DataFrame, inner_path: str, left_path: st
 
 
 def enrich_purchases_as_of(purchase_records: DataFrame, user_changes: DataFrame, how: str,
-                           slice_seconds: int = 60) -> DataFrame:
+                           rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Purchases joined with the user record in force at each purchase's log
     time. A user record with an equal timestamp counts as earlier; among
     records at the same timestamp the highest (partition, offset) wins."""
@@ -104,7 +104,7 @@ def enrich_purchases_as_of(purchase_records: DataFrame, user_changes: DataFrame,
     order = ["timestamp", "__rank", "u_partition", "u_offset"]
     events = events.withColumn("__rank", F.lit(1))
     upd = upd.withColumn("__rank", F.lit(0))
-    got = enrich_as_of(events, upd, "key", order, time_slice("timestamp", slice_seconds), value="value")
+    got = enrich_as_of(events, upd, "key", order, value="value", rows_per_slice=rows_per_slice)
     if how == "inner":
         got = got.where(F.col("__found"))
     return got.select(F.col("p_partition").alias("partition"), F.col("p_offset").alias("offset"), "key",
@@ -148,7 +148,7 @@ def order_enrichment(orders: DataFrame, customers: DataFrame, how: str,
                          joined_value(F.col("o_orderkey").cast("string"), F.col("user_value")).alias("value"))
 
 
-def event_enrich_as_of(events: DataFrame, id_width: int = 4096) -> DataFrame:
+def event_enrich_as_of(events: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """As-of enrichment inside the shared events table: every purchase event
     gets its user's info from the newest table update with a smaller
     event_id ('signup' sets props, null props or 'error' deletes). On equal
@@ -164,8 +164,8 @@ def event_enrich_as_of(events: DataFrame, id_width: int = 4096) -> DataFrame:
         "user_id", "event_id", F.lit(1).alias("__kind"), info.isNull().cast("int").alias("__deletes"),
         info.alias("__props"), info.alias("value"))
     order = ["event_id", "__kind", "__deletes", "__props"]
-    got = enrich_as_of(buys, updates, "user_id", order, number_slice("event_id", id_width), value="value",
-                       event_rank=0, update_rank=1)
+    got = enrich_as_of(buys, updates, "user_id", order, value="value", event_rank=0, update_rank=1,
+                       rows_per_slice=rows_per_slice)
     return got.select("event_id", F.col("user_value").alias("info"))
 
 

@@ -20,9 +20,9 @@ from tributary.functions.text import split_like_java
 from tributary.operators.aggregates import count_by_key
 from tributary.operators.records import flat_map_values
 from tributary.operators.changelog import running_counts
-from tributary.operators.scan import time_slice
+from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
 from tributary.operators.sketches import approx_distinct, heavy_hitters
-from tributary.sources.records import distinct_records, read_records, read_table
+from tributary.sources.records import distinct_records, read_records, read_table, spread
 
 TEXT_LINES = "text_lines"
 
@@ -69,7 +69,7 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``distinct_words``: estimated number of distinct tokens. Copies of a
     record do not change the distinct set, so no de-duplication shuffle is
     needed; each task only ships a fixed-size sketch."""
-    return approx_distinct(tokens(lines, dedupe=False), "word", rsd=rsd, out="distinct_words")
+    return approx_distinct(tokens(spread(lines), dedupe=False), "word", rsd=rsd, out="distinct_words")
 
 
 def approx_top_words(lines: DataFrame, phi: float = 0.001) -> DataFrame:
@@ -89,7 +89,8 @@ def encode_word_counts(lines: DataFrame) -> DataFrame:
 def document_word_count(documents: DataFrame, text: str = "text") -> DataFrame:
     """Word count over a table of documents, each text taken as one line.
     Every row counts, whatever its id."""
-    words = documents.where(F.col(text).isNotNull()).select(F.explode(line_words(F.col(text))).alias("word"))
+    texts = spread(documents.where(F.col(text).isNotNull()).select(text))
+    words = texts.select(F.explode(line_words(F.col(text))).alias("word"))
     return count_by_key(words, key="word", count="count")
 
 
@@ -99,16 +100,16 @@ def text_line_rejects(lines: DataFrame) -> DataFrame:
     return distinct_records(bad).withColumn("reason", F.lit("null value"))
 
 
-def word_count_changelog(lines: DataFrame, slice_seconds: int = 60) -> DataFrame:
+def word_count_changelog(lines: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """One update per token occurrence, in log order: ``partition, offset,
     position, word, count`` where count is the word's running total.
 
-    Each word's occurrences are cut into time slices of ``slice_seconds`` so
-    a very frequent word is counted by many tasks (see :mod:`~tributary.operators.scan`).
+    A very frequent word's occurrences are cut into time slices so it is
+    counted by many tasks (see :mod:`~tributary.operators.scan`).
     """
     toks = tokens(lines, keep=["timestamp"])
     out = running_counts(toks, "word", ["timestamp", "partition", "offset", "position"],
-                         time_slice("timestamp", slice_seconds))
+                         rows_per_slice=rows_per_slice)
     return out.select("partition", "offset", "position", "word", "count")
 
 

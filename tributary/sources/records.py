@@ -47,7 +47,7 @@ def conform(df: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch scan of log ``name`` with the fixed record schema (replay)."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name)))
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -55,9 +55,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A log landed as one large unsplittable file (a single Parquet row group)
     is read by one or two tasks, which then do all of the decoding and
-    tokenising alone. Such a scan is redistributed round-robin first; a scan
-    of many files already has enough splits and is left as it is.
+    tokenising alone. Jobs that do costly per-row work before their first
+    shuffle call this: such a scan is redistributed round-robin first, while
+    a scan of many files already has enough splits and is left as it is.
+    Streaming inputs are left alone.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
