@@ -18,8 +18,25 @@ def test_only_committed_batches_count(spark, tmp_path):
     got = sorted(tuple(r) for r in store.current(spark, s, ["key"], schema).collect())
     assert got == [("a", 2), ("b", 1)]
     assert store.latest_committed_batch(spark, s) == 1
-    compacted = store.compact(spark, s, ["key"], schema, str(tmp_path / "compacted"))
+    compacted = store.compact(spark, s, ["key"], schema, target=str(tmp_path / "compacted"))
     assert sorted(tuple(r) for r in compacted.collect()) == got
+    # reads now start from the snapshot and add later batches on top
+    store.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], SCHEMA), s, 3)
+    after = sorted(tuple(r) for r in store.current(spark, s, ["key"], schema).collect())
+    assert after == [("a", 2), ("b", 5), ("c", 1)]
+    assert store.latest_snapshot(spark, s) == 1
+
+
+def test_snapshot_keeps_deletions(spark, tmp_path):
+    s = str(tmp_path / "users")
+    schema_ddl = "key string, value string"
+    schema = spark.createDataFrame([], schema_ddl).schema
+    store.write_batch(spark.createDataFrame([("a", "x"), ("b", "y")], schema_ddl), s, 0)
+    store.write_batch(spark.createDataFrame([("a", None)], schema_ddl), s, 1)
+    store.compact(spark, s, ["key"], schema, deleted="value")
+    store.write_batch(spark.createDataFrame([("a", "again")], schema_ddl), s, 2)
+    got = sorted(tuple(r) for r in store.current(spark, s, ["key"], schema, deleted="value").collect())
+    assert got == [("a", "again"), ("b", "y")]
 
 
 def test_deleted_rows_drop_out(spark, tmp_path):

@@ -65,7 +65,7 @@ def test_user_table_stream_applies_tombstones_in_log_order(spark, records, land,
               [("u1", None, 0, 2, at(2)), (None, "x", 0, 3, at(3))],
               [("u2", "Old", 1, 0, at(0)), ("u3", "", 1, 1, at(4)), ("u1", None, 0, 2, at(2))]]
     land(src, pieces)
-    run(jobs.user_table_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
+    run(jobs.user_table_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1, compact_every=2))
     got = sorted((r.key, r.value) for r in jobs.user_table(spark, f"{base}/store").collect())
     batch = sorted((r.key, r.value) for r in users.user_table_snapshot(records([r for p in pieces for r in p])).collect())
     assert got == batch == [("u2", "Bob"), ("u3", "")]

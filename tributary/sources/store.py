@@ -7,12 +7,16 @@ commit log, all inside one folder:
     rows changed by batch N (one row per key; a null value column can mark
     a deletion), written with overwrite so a retried batch replaces itself;
 ``<store>/commits/batch_id=N/``
-    a one-row marker written only after batch N's changes are complete.
-
-A reader takes, per key, the row of the highest *committed* batch id, so a
-batch that failed half way, or was never committed, is ignored and a batch
-written twice counts once. :func:`compact` rewrites the store as one current
-table. Everything here is Spark reads and writes on the shared file system.
+    a one-row marker written only after batch N's changes are complete;
+``<store>/snapshots/batch_id=N/`` and ``<store>/snapshot-commits/batch_id=N/``
+    the whole current table as of batch N, written by :func:`compact`.
+
+A reader takes the newest committed snapshot and, per key, the row of the
+highest *committed* batch id after it, so a batch that failed half way, or
+was never committed, is ignored and a batch written twice counts once.
+Compacting now and then keeps a read proportional to the table plus the
+batches since, however long the stream has run. Everything here is Spark
+reads and writes on the shared file system.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from pyspark.sql.utils import AnalysisException
 
 CHANGES = "changes"
 COMMITS = "commits"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_COMMITS = "snapshot-commits"
 
 
 def write_batch(changes: DataFrame, store: str, batch_id: int) -> None:
@@ -41,26 +47,52 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def committed_changes(spark: SparkSession, store: str, schema) -> DataFrame:
-    """All change rows of committed batches, with their ``batch_id``."""
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+
+
+def committed_changes(spark: SparkSession, store: str, schema, after: int | None = None,
+                      upto: int | None = None) -> DataFrame:
+    """Change rows of committed batches (ids in ``(after, upto]``), with ``batch_id``."""
     changes = _read_or_none(spark, f"{store}/{CHANGES}")
     commits = _read_or_none(spark, f"{store}/{COMMITS}")
     if changes is None or commits is None:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+        return _empty(spark, schema)
     done = commits.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
-    rows = changes.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    return rows.join(done, "batch_id", "left_semi")
+    rows = changes.select(*[F.col(f.name) for f in schema.fields], F.col("batch_id").cast("bigint"))
+    if after is not None:
+        rows, done = rows.where(F.col("batch_id") > after), done.where(F.col("batch_id") > after)
+    if upto is not None:
+        rows, done = rows.where(F.col("batch_id") <= upto), done.where(F.col("batch_id") <= upto)
+    return rows.join(F.broadcast(done), "batch_id", "left_semi")
+
+
+def latest_snapshot(spark: SparkSession, store: str) -> int | None:
+    """Batch id of the newest committed snapshot, or None."""
+    commits = _read_or_none(spark, f"{store}/{SNAPSHOT_COMMITS}")
+    if commits is None:
+        return None
+    got = commits.agg(F.max(F.col("batch_id").cast("bigint")).alias("m")).first()
+    return None if got is None or got["m"] is None else int(got["m"])
 
 
 def current(spark: SparkSession, store: str, key: list[str], schema,
-            deleted: str | None = None) -> DataFrame:
+            deleted: str | None = None, upto: int | None = None) -> DataFrame:
     """The store's current table: per key, the row of the newest committed batch.
 
-    ``deleted`` names a column whose null marks the key as deleted. The
-    newest row is picked with ``max`` over (batch_id, row), which Spark
-    combines on the map side, so a frequently changed key is cheap.
+    ``deleted`` names a column whose null marks the key as deleted. Reading
+    starts from the newest committed snapshot, if any. The newest row is
+    picked with ``max`` over (batch_id, row), which Spark combines on the map
+    side, so a frequently changed key is cheap. The commit list is one row
+    per batch and is broadcast.
     """
-    rows = committed_changes(spark, store, schema)
+    snap = latest_snapshot(spark, store)
+    if upto is not None and snap is not None and snap > upto:
+        snap = None
+    rows = committed_changes(spark, store, schema, after=snap, upto=upto)
+    if snap is not None:
+        base = spark.read.schema(schema).parquet(f"{store}/{SNAPSHOTS}/batch_id={snap}")
+        rows = rows.unionByName(base.withColumn("batch_id", F.lit(snap).cast("bigint")))
     value_cols = [f.name for f in schema.fields if f.name not in key]
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in value_cols])).alias("__w")
     out = rows.groupBy(*key).agg(newest).select(*key, *[F.col(f"__w.{c}").alias(c) for c in value_cols])
@@ -69,11 +101,29 @@ def current(spark: SparkSession, store: str, key: list[str], schema,
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def compact(spark: SparkSession, store: str, key: list[str], schema, target: str,
+def compact(spark: SparkSession, store: str, key: list[str], schema, target: str | None = None,
             deleted: str | None = None) -> DataFrame:
-    """Write the store's current table to ``target`` and return it read back."""
-    current(spark, store, key, schema, deleted).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Write the store's current table as a snapshot of its newest committed
+    batch (and to ``target`` when given); return the compacted table.
+
+    Batches committed while compaction runs are left for the next one. A
+    compaction that fails before its marker is written is ignored."""
+    upto = latest_committed_batch(spark, store)
+    if upto is None:
+        empty = spark.createDataFrame([], schema)
+        if target:
+            empty.write.mode("overwrite").parquet(target)
+        return empty
+    table_path = f"{store}/{SNAPSHOTS}/batch_id={upto}"
+    current(spark, store, key, schema, deleted, upto=upto).write.mode("overwrite").parquet(table_path)
+    marker = spark.range(1).select(F.lit(upto).cast("bigint").alias("snapshot_batch"),
+                                   F.current_timestamp().alias("committed_at"))
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/{SNAPSHOT_COMMITS}/batch_id={upto}")
+    compacted = spark.read.schema(schema).parquet(table_path)
+    if target:
+        compacted.write.mode("overwrite").parquet(target)
+        return spark.read.schema(schema).parquet(target)
+    return compacted
 
 
 def latest_committed_batch(spark: SparkSession, store: str) -> int | None:

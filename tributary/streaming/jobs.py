@@ -41,6 +41,17 @@ def _source(spark: SparkSession, folder: str, glob: str | None, max_files: int |
     return read_record_stream(spark, folder, glob=glob, max_files_per_trigger=max_files)
 
 
+def _store_writer(store_dir: str, key: list[str], schema: StructType, deleted: str | None = None,
+                  compact_every: int | None = None):
+    """``foreachBatch`` writer into a store, compacting it every ``compact_every`` batches
+    so that readers of the store only read one snapshot plus recent batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(batch, store_dir, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            store.compact(batch.sparkSession, store_dir, key, schema, deleted=deleted)
+    return write
+
+
 # Landing -----------------------------------------------------------------------
 
 def land_records(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -60,7 +71,7 @@ def land_records(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 def word_count_stream(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
                       glob: str | None = None, max_files: int | None = None,
-                      trigger: str | None = "available_now") -> StreamingQuery:
+                      trigger: str | None = "available_now", compact_every: int | None = None) -> StreamingQuery:
     """Running word count. Each micro-batch writes the (word, count) rows it
     changed to the store; :func:`word_counts` reads the current table."""
     lines = (_source(spark, source, glob, max_files)
@@ -69,10 +80,7 @@ def word_count_stream(spark: SparkSession, source: str, store_dir: str, checkpoi
              .dropDuplicates(RECORD_ID))
     counts = (lines.select(F.explode(line_words(F.col("value"))).alias("word"))
                    .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, store_dir, batch_id)
-
+    write = _store_writer(store_dir, ["word"], WORD_COUNT_SCHEMA, compact_every=compact_every)
     return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
@@ -85,7 +93,7 @@ def word_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def bank_balance_stream(spark: SparkSession, source: str, store_dir: str, output: str, checkpoint: str,
                         glob: str | None = None, max_files: int | None = None,
-                        trigger: str | None = "available_now") -> StreamingQuery:
+                        trigger: str | None = "available_now", compact_every: int | None = None) -> StreamingQuery:
     """Running balances kept as a store, with every changed balance also
     written as an output record (``key``, JSON ``value``) per micro-batch.
 
@@ -106,10 +114,7 @@ def bank_balance_stream(spark: SparkSession, source: str, store_dir: str, output
         batch.select("key", encode_balance_value(F.col("count"), F.col("balance"), F.col("time"))
                      .alias("value")).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    def write_store(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, store_dir, batch_id)
-
-    sink = fan_out(write_records, write_store)
+    sink = fan_out(write_records, _store_writer(store_dir, ["key"], BALANCE_SCHEMA, compact_every=compact_every))
     return start(balances.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: sink(fold_balances_output(batch), batch_id)), checkpoint, trigger)
 
@@ -142,7 +147,7 @@ def balances(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def user_table_stream(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
                       glob: str | None = None, max_files: int | None = None,
-                      trigger: str | None = "available_now") -> StreamingQuery:
+                      trigger: str | None = "available_now", compact_every: int | None = None) -> StreamingQuery:
     """Maintain the user table from its change stream. Each key's newest
     record in log order is kept with ``max`` over a log-order struct, so a
     copy or an older record arriving late never replaces a newer one, and
@@ -151,10 +156,12 @@ def user_table_stream(spark: SparkSession, source: str, store_dir: str, checkpoi
     newest = changes.groupBy("key").agg(
         F.max(F.struct("timestamp", "partition", "offset", "value")).alias("w"))
 
+    write_store = _store_writer(store_dir, ["key"], USER_TABLE_SCHEMA, deleted="value", compact_every=compact_every)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("key", F.col("w.value").alias("value"), F.col("w.partition").alias("partition"),
                             F.col("w.offset").alias("offset"), F.col("w.timestamp").alias("timestamp"))
-        store.write_batch(rows, store_dir, batch_id)
+        write_store(rows, batch_id)
 
     return start(newest.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
@@ -216,7 +223,8 @@ def _apply_votes(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 def favourite_colour_stream(spark: SparkSession, source: str, store_dir: str, votes_dir: str,
                             checkpoint: str, glob: str | None = None, max_files: int | None = None,
-                            trigger: str | None = "available_now") -> list[StreamingQuery]:
+                            trigger: str | None = "available_now",
+                            compact_every: int | None = None) -> list[StreamingQuery]:
     """Favourite colour counts whose counts fall when users switch.
 
     Two queries share the source: one appends the kept user,colour votes to
@@ -236,10 +244,7 @@ def favourite_colour_stream(spark: SparkSession, source: str, store_dir: str, vo
     deltas = combined.groupBy("user").applyInPandasWithState(
         _apply_votes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     counts = deltas.groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, store_dir, batch_id)
-
+    write = _store_writer(store_dir, ["colour"], COLOUR_COUNT_SCHEMA, compact_every=compact_every)
     counts_q = start(counts.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/counts", trigger)
     return [votes_q, counts_q]
 
