@@ -146,3 +146,41 @@ def test_a_replayed_batch_does_not_change_the_store(spark, records, land, tmp_pa
     run(jobs.word_count_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
     after = sorted(tuple(r) for r in jobs.word_counts(spark, f"{base}/store").collect())
     assert before == after == [("x", 1), ("y", 2), ("z", 1)]
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_colour_counts_do_not_depend_on_split_or_arrival_order(spark, records, land, tmp_path, seed):
+    import random
+
+    rnd = random.Random(seed)
+    users_ = ["ann", "bob", "cy", "Dee", " ed"]
+    choices = ["red", "GREEN", "blue", "Blue", "yellow", "re d", ""]
+    rows = [(None, f"{rnd.choice(users_)},{rnd.choice(choices)}", rnd.randrange(3), i, at(i)) for i in range(40)]
+    rows += [rows[5], rows[17]]                                       # redelivered copies
+    rnd.shuffle(rows)
+    cuts = sorted(rnd.sample(range(1, len(rows)), 3))
+    pieces = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+    src, base = str(tmp_path / "src"), str(tmp_path)
+    land(src, pieces[:2])
+    run(jobs.favourite_colour_stream(spark, src, f"{base}/store", f"{base}/votes", f"{base}/ck", max_files=1))
+    land(src, pieces[2:], start=2)
+    run(jobs.favourite_colour_stream(spark, src, f"{base}/store", f"{base}/votes", f"{base}/ck", max_files=1))
+    got = {r.colour: r["count"] for r in jobs.colour_counts(spark, f"{base}/store").collect()}
+    expected = {r.colour: r["count"] for r in colours.favourite_colour_counts(records(rows)).collect()}
+    assert got == expected
+
+
+def test_user_table_does_not_depend_on_arrival_order(spark, records, land, tmp_path):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["u1", "u2", "U1", "u3 ", None]), rnd.choice(["a", "", None, '{"tier":"gold"}']),
+             rnd.randrange(2), i, at(i // 2)) for i in range(40)]
+    rnd.shuffle(rows)
+    pieces = [rows[i:i + 10] for i in range(0, 40, 10)]
+    src, base = str(tmp_path / "src"), str(tmp_path)
+    land(src, pieces)
+    run(jobs.user_table_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
+    got = sorted(tuple(r) for r in jobs.user_table(spark, f"{base}/store").collect())
+    expected = sorted(tuple(r) for r in users.user_table_snapshot(records(rows)).collect())
+    assert got == expected

@@ -50,7 +50,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        return None
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
@@ -59,8 +63,6 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
@@ -79,7 +81,11 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
     import tempfile
 
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: ship the package with the session's artifacts instead.
+        return
     if id(sc) in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))

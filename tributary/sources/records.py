@@ -62,8 +62,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Without a local SparkContext (Spark Connect) the split count is not visible.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

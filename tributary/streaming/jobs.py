@@ -243,7 +243,13 @@ def favourite_colour_stream(spark: SparkSession, source: str, store_dir: str, vo
     combined = narrow.mapInPandas(_newest_vote_per_user, _VOTE_SCHEMA)
     deltas = combined.groupBy("user").applyInPandasWithState(
         _apply_votes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
+    # Every kept vote names its colour, even one that is older than the
+    # user's current vote and changes nothing: a zero delta keeps that colour
+    # listed (at 0 if nobody holds it). Partial aggregation folds these to one
+    # row per colour and task.
+    named = kept.select("colour", F.lit(0).cast("bigint").alias("delta"))
+    counts = (deltas.unionByName(named)
+              .groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count")))
     write = _store_writer(store_dir, ["colour"], COLOUR_COUNT_SCHEMA, compact_every=compact_every)
     counts_q = start(counts.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/counts", trigger)
     return [votes_q, counts_q]
