@@ -26,23 +26,41 @@ def measured_bytes(table: DataFrame, columns: list[str]) -> int:
     return int(got["b"] or 0)
 
 
-def broadcast_if_small(table: DataFrame, columns: list[str], max_bytes: int) -> DataFrame:
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def session_broadcast_limit(spark) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 turns broadcasts off)."""
+    import re
+
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    m = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
+    if not m or m.group(2) not in _UNITS:
+        return 10 << 20
+    return int(m.group(1)) * _UNITS[m.group(2)]
+
+
+def broadcast_if_small(table: DataFrame, columns: list[str], max_bytes: int | None = None) -> DataFrame:
     """Hint a broadcast of ``table`` only when its measured size is at most
-    ``max_bytes``; otherwise leave the choice to the planner (a shuffle join,
-    which adaptive execution may still turn into a broadcast or split when skewed).
+    ``max_bytes`` (by default the session's broadcast threshold); otherwise
+    leave the choice to the planner (a shuffle join, which adaptive execution
+    may still turn into a broadcast or split when skewed).
     """
-    if max_bytes > 0 and measured_bytes(table, columns) <= max_bytes:
+    limit = session_broadcast_limit(table.sparkSession) if max_bytes is None else max_bytes
+    if limit > 0 and measured_bytes(table, columns) <= limit:
         return F.broadcast(table)
     return table
 
 
-def dimension_table(changes: DataFrame, broadcast_limit: int, key: str = "key",
+def dimension_table(changes: DataFrame, broadcast_limit: int | None = None, key: str = "key",
                     value: str = "value") -> DataFrame:
     """Load a changelog as a lookup table, in full, before events are joined to it.
 
     The current table (newest value per key, tombstones applied) is computed
     once and its lineage cut (:func:`~tributary.session.materialize`); it is
-    then broadcast only if its measured size is within ``broadcast_limit``.
+    then broadcast only if its measured size is within ``broadcast_limit``
+    bytes (by default the session's broadcast threshold).
     """
     from tributary.operators.tables import latest_by_key
     from tributary.session import materialize

@@ -23,8 +23,9 @@ from tributary.sources.records import distinct_records, read_records, read_table
 USER_PURCHASES = "user_purchases"
 USER_PROFILES = "user_profiles"
 
-# Largest user table, in bytes of keys and values, that is copied to every task.
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Largest user table, in bytes of keys and values, that is copied to every
+# task: None means the session's spark.sql.autoBroadcastJoinThreshold.
+DEFAULT_BROADCAST_LIMIT = None
 
 
 def purchases(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def joined_value(purchase: Column, user: Column) -> Column:
     return F.concat(F.lit("Purchase="), purchase, F.lit(",UserInfo="), F.coalesce(user, F.lit("null")))
 
 
-def load_user_table(user_changes: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def load_user_table(user_changes: DataFrame, broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """The current user table, loaded in full before any purchase is
     processed (see :func:`~tributary.operators.joins.dimension_table`): its
     lineage is cut, and it is broadcast only when its measured size is within
@@ -54,14 +55,14 @@ def enrich_with_table(purchase_rows: DataFrame, table: DataFrame, how: str) -> D
 
 
 def enrich_purchases(purchase_records: DataFrame, user_changes: DataFrame, how: str,
-                     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                     broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Purchases joined with the current user table (``how`` inner or left)."""
     table = load_user_table(user_changes, broadcast_limit)
     return enrich_with_table(purchases(purchase_records), table, how)
 
 
 def purchase_enrichment(purchase_records: DataFrame, user_changes: DataFrame,
-                        broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                        broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Both outputs from one read of the purchases: ``output, partition,
     offset, key, value`` with output ``inner-join-output`` or
     ``left-join-output``. The left join runs once; the inner rows are the
