@@ -94,3 +94,27 @@ def test_event_enrichment_tie_rules(spark):
     ], "event_id long, user_id long, event_type string, props string")
     got = sorted((r.event_id, r.info) for r in enrichment.event_enrich_as_of(events).collect())
     assert got == [(2, '{"k": 2}'), (4, None), (5, None), (5, None)]
+
+
+def test_both_outputs_are_written_from_one_pass(spark, records, tmp_path):
+    stream, table = logs(records)
+    inner, left = str(tmp_path / "inner"), str(tmp_path / "left")
+    enrichment.write_enrichment_outputs(enrichment.purchase_enrichment(stream, table), inner, left)
+    assert sorted(r.offset for r in spark.read.parquet(inner).collect()) == [2]
+    assert sorted(r.offset for r in spark.read.parquet(left).collect()) == [1, 2, 5, 7]
+
+
+def test_broadcast_limit_follows_the_session(spark, records):
+    from tributary.operators.joins import dimension_table
+
+    _, table = logs(records)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = dimension_table(table)._jdf.queryExecution().logical().toString()
+        assert "broadcast" not in plan.lower()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+        plan = dimension_table(table)._jdf.queryExecution().logical().toString()
+        assert "broadcast" in plan.lower()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
