@@ -184,3 +184,17 @@ def test_user_table_does_not_depend_on_arrival_order(spark, records, land, tmp_p
     got = sorted(tuple(r) for r in jobs.user_table(spark, f"{base}/store").collect())
     expected = sorted(tuple(r) for r in users.user_table_snapshot(records(rows)).collect())
     assert got == expected
+
+
+def test_per_record_balance_stream_matches_the_batch_changelog(spark, records, land, tmp_path):
+    src, base = str(tmp_path / "src"), str(tmp_path)
+    pieces = [[("a", tx(10, "2026-02-01T00:00:05Z"), 0, 0, at(0)), ("b", "{bad", 0, 1, at(1)),
+               ("a", tx(-3, "2026-02-01T00:00:02Z"), 1, 0, at(1))],
+              [("a", tx(5, "2026-02-01T00:00:09Z"), 0, 2, at(2)), ("a", tx(10, "2026-02-01T00:00:05Z"), 0, 0, at(0)),
+               ("b", tx(1, "1969-12-31T23:00:00Z"), 1, 1, at(3))]]
+    land(src, pieces)
+    run(jobs.bank_balance_changelog_stream(spark, src, f"{base}/out", f"{base}/ck", max_files=1))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/out").drop("batch_id").collect())
+    everything = records([r for p in pieces for r in p])
+    expected = sorted(tuple(r) for r in bank.bank_balance_changelog(everything).collect())
+    assert got == expected

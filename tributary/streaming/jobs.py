@@ -125,6 +125,59 @@ def fold_balances_output(state_rows: DataFrame) -> DataFrame:
                              F.greatest(F.col("time"), F.timestamp_micros(F.lit(0))).alias("time"))
 
 
+_TX_SCHEMA = "key string, partition int, offset bigint, ts_us bigint, amount bigint, time_us bigint"
+_STEP_SCHEMA = "partition int, offset bigint, key string, count bigint, balance bigint, time_us bigint"
+_BALANCE_STATE = StructType([
+    StructField("count", LongType()), StructField("balance", LongType()), StructField("time_us", LongType())])
+
+
+def _apply_transactions(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keyed state of one account: apply this batch's transactions in log
+    order and emit the account's state after each one."""
+    batch = pd.concat([c for c in chunks if len(c)], ignore_index=True)
+    if not len(batch):
+        return
+    batch = batch.sort_values(["ts_us", "partition", "offset"], kind="mergesort")
+    count, balance, newest = state.get if state.exists else (0, 0, 0)
+    counts = count + pd.Series(range(1, len(batch) + 1), index=batch.index)
+    balances = balance + batch["amount"].cumsum()
+    times = batch["time_us"].cummax().clip(lower=newest)
+    state.update((int(counts.iloc[-1]), int(balances.iloc[-1]), int(times.iloc[-1])))
+    yield pd.DataFrame({"partition": batch["partition"], "offset": batch["offset"], "key": batch["key"],
+                        "count": counts, "balance": balances, "time_us": times})
+
+
+def bank_balance_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                  glob: str | None = None, max_files: int | None = None,
+                                  trigger: str | None = "available_now") -> StreamingQuery:
+    """One output row per valid transaction: the account's state right after
+    it, as a store with caching off emits it. Within a micro-batch an
+    account's transactions apply in log order; batches apply in arrival
+    order, so each account's last row always equals its balance.
+
+    Per-record output needs keyed state and gives up map-side combining: a
+    busy account's transactions of one batch are applied by one task. The
+    coalesced :func:`bank_balance_stream` has neither cost.
+    """
+    ship_package(spark)
+    decoded = decode_transaction_values(
+        _source(spark, source, glob, max_files).where(F.col("key").isNotNull())
+        .select("partition", "offset", "key", "timestamp", "value"))
+    valid = (evaluate_once(decoded.select("partition", "offset", "key", "timestamp", "amount", "time", "valid"))
+             .where(F.col("valid")).drop("valid").dropDuplicates(RECORD_ID))
+    narrow = valid.select("key", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), "amount",
+                          F.unix_micros("time").alias("time_us"))
+    steps = narrow.groupBy("key").applyInPandasWithState(
+        _apply_transactions, _STEP_SCHEMA, _BALANCE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("partition", "offset", "key", "count", "balance",
+                     F.timestamp_micros("time_us").alias("time")).write.mode("overwrite").parquet(
+            f"{output}/batch_id={batch_id}")
+
+    return start(steps.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+
+
 def quarantine_transactions(spark: SparkSession, source: str, target: str, checkpoint: str,
                             glob: str | None = None, max_files: int | None = None,
                             trigger: str | None = "available_now") -> StreamingQuery:
@@ -296,6 +349,6 @@ def enriched_purchases(spark: SparkSession, output: str) -> DataFrame:
 
 __all__ = [
     "land_records", "word_count_stream", "word_counts", "bank_balance_stream", "quarantine_transactions",
-    "balances", "user_table_stream", "user_table", "favourite_colour_stream", "colour_counts",
+    "balances", "bank_balance_changelog_stream", "user_table_stream", "user_table", "favourite_colour_stream", "colour_counts",
     "enrich_purchases_stream", "enriched_purchases",
 ]
