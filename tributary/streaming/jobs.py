@@ -125,7 +125,6 @@ def fold_balances_output(state_rows: DataFrame) -> DataFrame:
                              F.greatest(F.col("time"), F.timestamp_micros(F.lit(0))).alias("time"))
 
 
-_TX_SCHEMA = "key string, partition int, offset bigint, ts_us bigint, amount bigint, time_us bigint"
 _STEP_SCHEMA = "partition int, offset bigint, key string, count bigint, balance bigint, time_us bigint"
 _BALANCE_STATE = StructType([
     StructField("count", LongType()), StructField("balance", LongType()), StructField("time_us", LongType())])
@@ -134,9 +133,10 @@ _BALANCE_STATE = StructType([
 def _apply_transactions(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keyed state of one account: apply this batch's transactions in log
     order and emit the account's state after each one."""
-    batch = pd.concat([c for c in chunks if len(c)], ignore_index=True)
-    if not len(batch):
+    frames = [c for c in chunks if len(c)]
+    if not frames:
         return
+    batch = pd.concat(frames, ignore_index=True)
     batch = batch.sort_values(["ts_us", "partition", "offset"], kind="mergesort")
     count, balance, newest = state.get if state.exists else (0, 0, 0)
     counts = count + pd.Series(range(1, len(batch) + 1), index=batch.index)
