@@ -15,6 +15,7 @@ def tx(amount, time, name="Ann"):
     return '{"name":"%s","amount":%s,"time":"%s"}' % (name, json.dumps(amount), time)
 
 
+# Made-up amounts for the test, one per coercion rule.
 COERCION = [
     (12.9, 12), ("12", 12), ("12.9", 12), (-12.9, -12), ("-7.9", -7), (True, 1), (False, 0),
     ("x", 0), (None, 0), ([1], 0), ({"a": 1}, 0), (3000000000, 3000000000), (40, 40),
@@ -28,6 +29,7 @@ def test_amount_is_read_leniently(spark, records, amount, expected):
     assert got.valid and got.amount == expected
 
 
+# Made-up, deliberately broken transaction values for the test.
 REJECTS = [
     (None, "null value"),
     ("", "bad JSON"),
@@ -51,6 +53,7 @@ def test_reject_reasons(spark, records, value, reason):
 
 
 def test_balances_follow_the_fold(spark, records):
+    # made-up accounts and transactions for the test
     log = records([
         ("john", tx(46, "2024-01-01T00:00:10Z"), 0, 0, at(0)),
         ("alice", tx(0, "2024-01-01T00:00:11.120999Z"), 0, 1, at(1)),

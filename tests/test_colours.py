@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conftest import at
 from tributary.plans import colours
 
-# The retraction walk-through: offset, value.
+# The retraction walk-through (made-up votes for the test): offset, value.
 VOTES = [
     (0, "ann,blue"), (1, "bob,Green"), (2, "nocomma"), (3, "ann,RED"), (4, "cy,yellow"),
     (5, "bob,purple"), (6, "cy,x,red"), (7, "ann,red"), (8, "dee, red"),
@@ -46,6 +46,7 @@ def test_user_table_and_vote_log(spark, records):
 
 
 def test_odd_votes(spark, records):
+    # made-up, deliberately malformed votes for the test
     odd = [(None, ",red", 1, 0, at(20)), (None, "red,", 1, 1, at(21)), (None, ",", 1, 2, at(22)),
            (None, ",,,", 1, 3, at(23)), (None, None, 1, 4, at(24)), (None, "", 1, 5, at(25)),
            (None, " ann,blue", 1, 6, at(26)), (None, "u,red\n", 1, 7, at(27)), (None, "Ann,blue", 1, 8, at(28)),

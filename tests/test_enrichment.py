@@ -6,7 +6,7 @@ from conftest import at
 from tributary.operators.tables import latest_by_key
 from tributary.plans import enrichment, lookups, users
 
-# (order, side, key, value): the enrichment walk-through.
+# (order, side, key, value): the enrichment walk-through, with made-up users and purchases.
 STEPS = [
     (0, "table", "u1", "Ann"), (1, "stream", "u1", "book"), (2, "stream", "u2", "pen"),
     (3, "table", "u2", "Bob"), (4, "table", "u1", "Anna"), (5, "stream", "u1", "lamp"),

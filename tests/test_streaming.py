@@ -77,6 +77,7 @@ def tx(amount, time):
 
 def test_bank_balance_stream_store_and_records_agree(spark, records, land, tmp_path):
     src, base = str(tmp_path / "src"), str(tmp_path)
+    # made-up transactions for the test; "{bad" is deliberately broken JSON
     pieces = [[("a", tx(10, "2026-02-01T00:00:05Z"), 0, 0, at(0)), ("b", "{bad", 0, 1, at(1))],
               [("a", tx(5, "2026-02-01T00:00:01Z"), 0, 2, at(2)), ("a", tx(10, "2026-02-01T00:00:05Z"), 0, 0, at(0))],
               [("b", tx("7.5", "2026-02-01T00:00:09.250Z"), 1, 0, at(3))]]

@@ -49,6 +49,7 @@ def test_words_become_lower_case_with_one_update_per_occurrence(spark, records):
 
 
 def test_word_count_rules_on_odd_lines(spark, records):
+    # made-up lines for the test, including deliberately messy ones
     lines = records([
         (None, "a  b", 0, 0, at(0)),
         (None, "a  b", 0, 0, at(0)),          # redelivered copy: counts once
