@@ -123,3 +123,38 @@ def test_approximate_quantiles_are_balances_near_their_rank(spark, data_dir):
     for r in bank.approx_balance_quantiles(log).collect():
         ranks = [i + 1 for i, b in enumerate(balances) if b == r.balance]
         assert ranks and min(abs(k - r.q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def lenient_int(v):
+    """Brute-force model of the lenient amount rule."""
+    import math
+
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, int):
+        return v
+    if isinstance(v, float):
+        return math.trunc(v)
+    if isinstance(v, str):
+        try:
+            return int(v)
+        except ValueError:
+            try:
+                return math.trunc(float(v))
+            except ValueError:
+                return 0
+    return 0
+
+
+def test_amounts_agree_with_the_model_on_random_values(spark, records):
+    import random
+
+    rnd = random.Random(3)
+    makers = [lambda: rnd.randrange(-600, 100), lambda: round(rnd.uniform(-600, 100), rnd.randrange(1, 4)),
+              lambda: str(rnd.randrange(-600, 100)), lambda: f"{rnd.uniform(-600, 100):.1f}",
+              lambda: rnd.choice([True, False]), lambda: None, lambda: [rnd.randrange(9)], lambda: "n/a",
+              lambda: {"v": 1}, lambda: rnd.randrange(2**31, 2**40)]
+    amounts = [rnd.choice(makers)() for _ in range(300)]
+    log = records([("u", tx(a, "2026-02-01T00:00:00Z"), 0, i, at(0)) for i, a in enumerate(amounts)])
+    got = {r.offset: r.amount for r in bank.decode_transactions(log).collect()}
+    assert all(got[i] == lenient_int(a) for i, a in enumerate(amounts))

@@ -95,3 +95,26 @@ def test_approximate_words_stay_within_bounds(spark, data_dir):
     truth = {r.word: r["count"] for r in exact.collect()}
     assert all(w in hits for w, c in truth.items() if c >= 0.001 * total)
     assert all(truth[w] >= 0.0005 * total and abs(c - truth[w]) <= 0.0005 * total for w, c in hits.items())
+
+
+def java_split(text: str, delim: str) -> list[str]:
+    """The JVM's String.split(delim) with no limit: a brute-force model."""
+    if delim not in text:
+        return [text]
+    parts = text.split(delim)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_agrees_with_the_model_on_random_text(spark):
+    import random
+
+    rnd = random.Random(7)
+    alphabet = ["a", "b", " ", ",", "\n", "\t", "é", "  "]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = {r.i: (r.space, r.comma) for r in df.select(
+        "i", split_like_java(F.col("v"), " ").alias("space"), split_like_java(F.col("v"), ",").alias("comma")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == (java_split(t, " "), java_split(t, ",")), repr(t)
