@@ -199,3 +199,33 @@ def test_per_record_balance_stream_matches_the_batch_changelog(spark, records, l
     everything = records([r for p in pieces for r in p])
     expected = sorted(tuple(r) for r in bank.bank_balance_changelog(everything).collect())
     assert got == expected
+
+
+def test_offset_index_landing_keeps_one_copy_and_survives_replay(spark, records, land, tmp_path):
+    import os
+
+    src, base = str(tmp_path / "src"), str(tmp_path)
+    pieces = [[("k", "v", 0, 0, at(0)), (None, None, 0, 1, at(1)), ("k", "w", 1, 0, at(1))],
+              [("k", "v", 0, 0, at(0)), ("k", "v", 0, 2, at(2)), ("k", "x", 0, 5, at(3))],
+              [("k", "w", 1, 0, at(1)), ("k", "y", 0, 3, at(4)), ("k", "y", 0, 3, at(4))]]
+    args = (spark, src, f"{base}/landed", f"{base}/index", f"{base}/ck")
+    land(src, pieces[:2])
+    run(jobs.land_records_by_offset_index(*args, max_files=1))
+    land(src, pieces[2:], start=2)
+    run(jobs.land_records_by_offset_index(*args, max_files=1))
+    commits = sorted(int(n) for n in os.listdir(f"{base}/ck/commits") if n.isdigit())
+    for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        if os.path.exists(f"{base}/ck/commits/{name}"):
+            os.remove(f"{base}/ck/commits/{name}")
+    run(jobs.land_records_by_offset_index(*args, max_files=1))
+    got = sorted((r.partition, r.offset) for r in jobs.landed_records(spark, f"{base}/landed").collect())
+    assert got == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 5), (1, 0)]
+    ranges = sorted(tuple(r) for r in spark.read.parquet(f"{base}/index/v={commits[-1] + 1}/intervals").collect())
+    assert ranges == [(0, 0, 0, 3), (0, 0, 5, 5), (1, 0, 0, 0)]
+
+
+def test_merge_intervals_joins_touching_ranges(spark):
+    pts = spark.createDataFrame([(0, 0, 5, 9), (0, 0, 1, 3), (0, 0, 4, 4), (0, 0, 11, 12), (0, 1, 0, 0),
+                                 (0, 0, 7, 8)], "partition int, block bigint, lo bigint, hi bigint")
+    got = sorted(tuple(r) for r in jobs.merge_intervals(pts).select("partition", "block", "lo", "hi").collect())
+    assert got == [(0, 0, 1, 9), (0, 0, 11, 12), (0, 1, 0, 0)]

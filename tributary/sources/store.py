@@ -142,11 +142,14 @@ def latest_committed_batch(spark: SparkSession, store: str) -> int | None:
 # commit marker exists, so a merge that fails half way leaves the previous
 # version in force, and rerunning it rewrites the same version.
 
-def latest_version(spark: SparkSession, table: str) -> int:
-    """Highest committed version of a versioned table (0 when there is none)."""
+def latest_version(spark: SparkSession, table: str, at_most: int | None = None) -> int:
+    """Highest committed version of a versioned table (0 when there is none),
+    optionally no higher than ``at_most``."""
     commits = _read_or_none(spark, f"{table}/{COMMITS}")
     if commits is None:
         return 0
+    if at_most is not None:
+        commits = commits.where(F.col("version") <= at_most)
     got = commits.agg(F.max("version").alias("v")).first()
     return int(got["v"] or 0)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -18,7 +18,7 @@ from tributary.plans.enrichment import joined_value
 from tributary.operators.records import evaluate_once
 from tributary.plans.text import line_words
 from tributary.sources import store
-from tributary.sources.records import RECORD_ID, read_record_stream
+from tributary.sources.records import RECORD_COLUMNS, RECORD_ID, read_record_stream
 from tributary.operators.joins import enrich
 from tributary.session import ship_package
 from tributary.streaming.runner import fan_out, start
@@ -67,6 +67,72 @@ def land_records(spark: SparkSession, source: str, target: str, checkpoint: str,
                  checkpoint, trigger)
 
 
+# Offsets of a log partition are grouped in blocks of this many, so one busy
+# partition's index is spread over many tasks.
+OFFSET_BLOCK = 1 << 20
+
+_INTERVALS = "partition int, block bigint, lo bigint, hi bigint"
+
+
+def merge_intervals(points: DataFrame) -> DataFrame:
+    """Merge (partition, block, lo, hi) offset ranges into disjoint maximal ranges.
+
+    Within each (partition, block), ranges sorted by ``lo`` start a new run
+    when they neither overlap nor touch the ranges before them (a windowed
+    running maximum); each run becomes one range."""
+    w = Window.partitionBy("partition", "block").orderBy("lo", "hi")
+    before = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = points.withColumn("__new", F.when(before.isNull() | (F.col("lo") > before + 1), 1).otherwise(0))
+    runs = starts.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("partition", "block", "__run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")) \
+               .drop("__run")
+
+
+def land_records_by_offset_index(spark: SparkSession, source: str, target: str, index: str, checkpoint: str,
+                                 glob: str | None = None, max_files: int | None = None,
+                                 trigger: str | None = "available_now") -> StreamingQuery:
+    """Land a topic like :func:`land_records`, keeping a compact offset index
+    instead of one state row per record.
+
+    The index holds, per log partition and offset block, the ranges of
+    offsets already landed; with offsets rising along a partition that is
+    usually one range per block, whatever the number of records. Each
+    micro-batch drops its own copies, drops rows whose offset lies in a
+    landed range (a join on partition and block with a range condition),
+    writes the rest under ``target``/batch_id=N, and commits a new index
+    version. A replayed batch reads the index as it was before that batch,
+    so it lands the same rows again over its own folder.
+    """
+    raw = _source(spark, source, glob, max_files)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        before = store.latest_version(s, index, at_most=batch_id)
+        landed = store.read_version(s, index, before, "intervals")
+        if landed is None:
+            landed = s.createDataFrame([], _INTERVALS)
+        rows = batch.dropDuplicates(RECORD_ID).withColumn(
+            "__block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("bigint"))
+        seen = ((rows["partition"] == landed["partition"]) & (rows["__block"] == landed["block"])
+                & rows["offset"].between(landed["lo"], landed["hi"]))
+        fresh = rows.join(landed, seen, "left_anti").persist()
+        try:
+            fresh.drop("__block").write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            points = fresh.select("partition", F.col("__block").alias("block"), F.col("offset").alias("lo"),
+                                  F.col("offset").alias("hi"))
+            store.write_version_part(merge_intervals(landed.unionByName(points)), index, batch_id + 1, "intervals")
+            store.commit_version(s, index, batch_id + 1)
+        finally:
+            fresh.unpersist()
+
+    return start(raw.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+
+
+def landed_records(spark: SparkSession, target: str) -> DataFrame:
+    """Everything :func:`land_records_by_offset_index` has landed."""
+    return spark.read.parquet(target).select(*RECORD_COLUMNS)
+
+
 # Word count --------------------------------------------------------------------
 
 def word_count_stream(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
@@ -348,7 +414,7 @@ def enriched_purchases(spark: SparkSession, output: str) -> DataFrame:
 
 
 __all__ = [
-    "land_records", "word_count_stream", "word_counts", "bank_balance_stream", "quarantine_transactions",
+    "land_records", "land_records_by_offset_index", "landed_records", "merge_intervals", "word_count_stream", "word_counts", "bank_balance_stream", "quarantine_transactions",
     "balances", "bank_balance_changelog_stream", "user_table_stream", "user_table", "favourite_colour_stream", "colour_counts",
     "enrich_purchases_stream", "enriched_purchases",
 ]
