@@ -280,18 +280,22 @@ def _tx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bank_balance_job(spark, folder):
+    """Run :func:`bank_balance` over the tables in ``folder``."""
     return bank_balance(_tx(spark, folder))
 
 
 def decode_transactions_job(spark, folder):
+    """Run :func:`decode_transactions` over the tables in ``folder``."""
     return decode_transactions(_tx(spark, folder))
 
 
 def transaction_rejects_job(spark, folder):
+    """Run :func:`transaction_rejects` over the tables in ``folder``."""
     return transaction_rejects(_tx(spark, folder))
 
 
 def encode_balances_job(spark, folder):
+    """Run :func:`encode_balances` over the tables in ``folder``."""
     return encode_balances(bank_balance(_tx(spark, folder)))
 
 
@@ -300,40 +304,49 @@ DEFAULT_AS_OF = "2026-02-08T00:00:00Z"
 
 
 def balance_as_of_job(spark, folder, as_of: str = DEFAULT_AS_OF):
+    """Run :func:`balance_as_of` over the tables in ``folder``."""
     return balance_as_of(_tx(spark, folder), as_of)
 
 
 def bank_balance_changelog_job(spark, folder):
+    """Run :func:`bank_balance_changelog` over the tables in ``folder``."""
     return bank_balance_changelog(_tx(spark, folder))
 
 
 def late_transactions_job(spark, folder):
+    """Run :func:`late_transactions` over the tables in ``folder``."""
     return late_transactions(_tx(spark, folder))
 
 
 def repeated_transactions_job(spark, folder):
+    """Run :func:`repeated_transactions` over the tables in ``folder``."""
     return repeated_transactions(_tx(spark, folder))
 
 
 def top_balances_job(spark, folder):
+    """Run :func:`top_balances` over the tables in ``folder``."""
     return top_balances(_tx(spark, folder))
 
 
 def approx_balance_quantiles_job(spark, folder):
+    """Run :func:`approx_balance_quantiles` over the tables in ``folder``."""
     return approx_balance_quantiles(_tx(spark, folder))
 
 
 def overdrawn_accounts_job(spark, folder):
+    """Run :func:`overdrawn_accounts` over the tables in ``folder``."""
     return overdrawn_accounts(_tx(spark, folder))
 
 
 def enrich_balances_job(spark, folder):
+    """Run :func:`enrich_balances` over the tables in ``folder``."""
     from tributary.plans.users import user_table_snapshot
     users = user_table_snapshot(read_records(spark, folder, "user_profiles"))
     return enrich_balances(_tx(spark, folder), users)
 
 
 def event_balances_job(spark, folder):
+    """Run :func:`event_balances` over the tables in ``folder``."""
     return event_balances(read_table(spark, folder, "events"))
 
 

@@ -157,30 +157,37 @@ def _votes(spark, folder):
 
 
 def favourite_colour_counts_job(spark, folder):
+    """Run :func:`favourite_colour_counts` over the tables in ``folder``."""
     return favourite_colour_counts(_votes(spark, folder))
 
 
 def colour_vote_stream_job(spark, folder):
+    """Run :func:`colour_vote_stream` over the tables in ``folder``."""
     return colour_vote_stream(_votes(spark, folder))
 
 
 def user_colour_table_job(spark, folder):
+    """Run :func:`user_colour_table` over the tables in ``folder``."""
     return user_colour_table(_votes(spark, folder))
 
 
 def colour_count_deltas_job(spark, folder):
+    """Run :func:`colour_count_deltas` over the tables in ``folder``."""
     return colour_count_deltas(_votes(spark, folder))
 
 
 def favourite_colour_changelog_job(spark, folder):
+    """Run :func:`favourite_colour_changelog` over the tables in ``folder``."""
     return favourite_colour_changelog(_votes(spark, folder))
 
 
 def colour_vote_rejects_job(spark, folder):
+    """Run :func:`colour_vote_rejects` over the tables in ``folder``."""
     return colour_vote_rejects(_votes(spark, folder))
 
 
 def colour_transitions_job(spark, folder):
+    """Run :func:`colour_transitions` over the tables in ``folder``."""
     return colour_transitions(_votes(spark, folder))
 
 
@@ -189,14 +196,17 @@ DEFAULT_AS_OF = "2026-02-08T00:00:00Z"
 
 
 def favourite_colour_counts_as_of_job(spark, folder, as_of: str = DEFAULT_AS_OF):
+    """Run :func:`favourite_colour_counts_as_of` over the tables in ``folder``."""
     return favourite_colour_counts_as_of(_votes(spark, folder), as_of)
 
 
 def encode_colour_counts_job(spark, folder):
+    """Run :func:`encode_colour_counts` over the tables in ``folder``."""
     return encode_colour_counts(_votes(spark, folder))
 
 
 def event_colour_counts_job(spark, folder):
+    """Run :func:`event_colour_counts` over the tables in ``folder``."""
     return event_colour_counts(read_table(spark, folder, "events"))
 
 

@@ -181,42 +181,52 @@ def _users(spark, folder):
 
 
 def enrich_purchases_inner_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`enrich_purchases` with inner-join semantics over the tables in ``folder``."""
     return enrich_purchases(_purchases(spark, folder), _users(spark, folder), "inner")
 
 
 def enrich_purchases_left_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`enrich_purchases` with left-join semantics over the tables in ``folder``."""
     return enrich_purchases(_purchases(spark, folder), _users(spark, folder), "left")
 
 
 def purchase_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`purchase_enrichment` over the tables in ``folder``."""
     return purchase_enrichment(_purchases(spark, folder), _users(spark, folder))
 
 
 def enrich_purchases_as_of_inner_job(spark, folder):
+    """Run :func:`enrich_purchases_as_of`, dropping misses, over the tables in ``folder``."""
     return enrich_purchases_as_of(_purchases(spark, folder), _users(spark, folder), "inner")
 
 
 def enrich_purchases_as_of_left_job(spark, folder):
+    """Run :func:`enrich_purchases_as_of`, keeping misses, over the tables in ``folder``."""
     return enrich_purchases_as_of(_purchases(spark, folder), _users(spark, folder), "left")
 
 
 def unmatched_purchases_job(spark, folder):
+    """Run :func:`unmatched_purchases` over the tables in ``folder``."""
     return unmatched_purchases(_purchases(spark, folder), _users(spark, folder))
 
 
 def purchases_per_user_job(spark, folder):
+    """Run :func:`purchases_per_user` over the tables in ``folder``."""
     return purchases_per_user(_purchases(spark, folder))
 
 
 def order_enrichment_inner_job(spark, folder):
+    """Run :func:`order_enrichment` with inner-join semantics over the tables in ``folder``."""
     return order_enrichment(read_table(spark, folder, "orders"), read_table(spark, folder, "customer"), "inner")
 
 
 def order_enrichment_left_job(spark, folder):
+    """Run :func:`order_enrichment` with left-join semantics over the tables in ``folder``."""
     return order_enrichment(read_table(spark, folder, "orders"), read_table(spark, folder, "customer"), "left")
 
 
 def event_enrich_as_of_job(spark, folder):
+    """Run :func:`event_enrich_as_of` over the tables in ``folder``."""
     return event_enrich_as_of(read_table(spark, folder, "events"))
 
 

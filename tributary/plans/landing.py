@@ -37,6 +37,7 @@ DEFAULT_TOPIC = "bank_transactions"
 
 
 def partition_offsets_job(spark, folder, topic: str = DEFAULT_TOPIC):
+    """Run :func:`partition_offsets` over the tables in ``folder``."""
     return partition_offsets(read_records(spark, folder, topic))
 
 

@@ -75,18 +75,22 @@ def _req(spark, folder):
 
 
 def lookup_user_info_job(spark, folder):
+    """Run :func:`lookup_user_info` over the tables in ``folder``."""
     return lookup_user_info(_req(spark, folder), user_table_snapshot(read_records(spark, folder, "user_profiles")))
 
 
 def lookup_balance_job(spark, folder):
+    """Run :func:`lookup_balance` over the tables in ``folder``."""
     return lookup_balance(_req(spark, folder), bank_balance(read_records(spark, folder, "bank_transactions")))
 
 
 def lookup_colour_count_job(spark, folder):
+    """Run :func:`lookup_colour_count` over the tables in ``folder``."""
     return lookup_colour_count(_req(spark, folder), favourite_colour_counts(read_records(spark, folder, "colour_votes")))
 
 
 def serve_lookups_job(spark, folder):
+    """Run :func:`serve_lookups` over the tables in ``folder``."""
     return serve_lookups(_req(spark, folder),
                          user_table_snapshot(read_records(spark, folder, "user_profiles")),
                          bank_balance(read_records(spark, folder, "bank_transactions")),

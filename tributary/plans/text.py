@@ -116,38 +116,47 @@ def word_count_changelog(lines: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PE
 # Jobs over a folder of tables -------------------------------------------------
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`word_count` over the tables in ``folder``."""
     return word_count(read_records(spark, folder, TEXT_LINES))
 
 
 def line_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`line_tokens` over the tables in ``folder``."""
     return line_tokens(read_records(spark, folder, TEXT_LINES))
 
 
 def top_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`top_words` over the tables in ``folder``."""
     return top_words(read_records(spark, folder, TEXT_LINES))
 
 
 def approx_distinct_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`approx_distinct_words` over the tables in ``folder``."""
     return approx_distinct_words(read_records(spark, folder, TEXT_LINES))
 
 
 def approx_top_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`approx_top_words` over the tables in ``folder``."""
     return approx_top_words(read_records(spark, folder, TEXT_LINES))
 
 
 def encode_word_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`encode_word_counts` over the tables in ``folder``."""
     return encode_word_counts(read_records(spark, folder, TEXT_LINES))
 
 
 def document_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`document_word_count` over the tables in ``folder``."""
     return document_word_count(read_table(spark, folder, "documents"))
 
 
 def text_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`text_line_rejects` over the tables in ``folder``."""
     return text_line_rejects(read_records(spark, folder, TEXT_LINES))
 
 
 def word_count_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`word_count_changelog` over the tables in ``folder``."""
     return word_count_changelog(read_records(spark, folder, TEXT_LINES))
 
 

@@ -113,6 +113,7 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_table_snapshot_job(spark, folder):
+    """Run :func:`user_table_snapshot` over the tables in ``folder``."""
     return user_table_snapshot(_changes(spark, folder))
 
 
@@ -121,14 +122,17 @@ DEFAULT_AS_OF = "2026-02-08T00:00:00Z"
 
 
 def user_table_as_of_job(spark, folder, as_of: str = DEFAULT_AS_OF):
+    """Run :func:`user_table_as_of` over the tables in ``folder``."""
     return user_table_as_of(_changes(spark, folder), as_of)
 
 
 def live_users_per_tier_job(spark, folder):
+    """Run :func:`live_users_per_tier` over the tables in ``folder``."""
     return live_users_per_tier(_changes(spark, folder))
 
 
 def deleted_users_job(spark, folder):
+    """Run :func:`deleted_users` over the tables in ``folder``."""
     return deleted_users(_changes(spark, folder))
 
 
