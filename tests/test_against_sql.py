@@ -60,6 +60,7 @@ CASES = {
     "lookup_balance": (lookups.lookup_balance_job, LOOKUPS["lookup_balance"]),
     "lookup_colour_count": (lookups.lookup_colour_count_job, LOOKUPS["lookup_colour_count"]),
     "serve_lookups": (lookups.serve_lookups_job, LOOKUPS["serve_lookups"]),
+    "lookups_as_requested": (lookups.lookups_as_requested_job, LOOKUPS["lookups_as_requested"]),
     "partition_offsets": (landing.partition_offsets_job, landing.PARTITION_OFFSETS_SQL),
 }
 

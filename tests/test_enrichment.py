@@ -118,3 +118,28 @@ def test_broadcast_limit_follows_the_session(spark, records):
         assert "broadcast" in plan.lower()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lookups_see_each_store_as_it_stood(spark, records):
+    from datetime import datetime
+
+    # made-up users, transactions and votes for the test
+    users_log = records([("u1", "Ann", 0, 0, at(0)), ("u1", None, 0, 1, at(10))])
+    tx_log = records([("u1", '{"amount":5,"time":"2026-02-01T00:00:01Z"}', 0, 0, at(1)),
+                      ("u1", '{"amount":2,"time":"2026-02-01T00:00:03Z"}', 0, 1, at(3))])
+    votes_log = records([(None, "ann,red", 0, 0, at(2)), (None, "ann,blue", 0, 1, at(4))])
+
+    def when(i):
+        return datetime.fromisoformat(at(i))
+
+    requests = spark.createDataFrame([
+        (1, "user-profiles", "u1", when(5)), (2, "user-profiles", "u1", when(10)),
+        (3, "account-balances", "u1", when(2)), (4, "account-balances", "u1", when(0)),
+        (5, "colour-counts", "red", when(3)), (6, "colour-counts", "red", when(4)),
+        (7, "colour-counts", "blue", when(3)), (8, "session-cache", "u1", when(9)), (9, "user-profiles", None, when(9)),
+    ], "request_id long, store string, key string, requested_at timestamp")
+    got = {r.request_id: (r.found, r.value)
+           for r in lookups.lookups_as_requested(requests, users_log, tx_log, votes_log).collect()}
+    assert got == {1: (True, "Ann"), 2: (False, None),
+                   3: (True, '{"count":1,"balance":5,"time":"2026-02-01T00:00:01Z"}'), 4: (False, None),
+                   5: (True, "1"), 6: (True, "0"), 7: (False, None), 8: (False, None), 9: (False, None)}

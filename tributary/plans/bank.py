@@ -131,9 +131,11 @@ def balance_as_of(records: DataFrame, as_of) -> DataFrame:
     return bank_balance(records.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp")))
 
 
-def bank_balance_changelog(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+def bank_balance_changelog(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+                           keep_timestamp: bool = False) -> DataFrame:
     """The account's state after every valid transaction, in log order:
-    ``partition, offset, key, count, balance, time``."""
+    ``partition, offset, key, count, balance, time`` (and the record's
+    ``timestamp`` with ``keep_timestamp``)."""
     tx = valid_transactions(records, keep=["timestamp"])
     out = running(tx, ["key"], ["timestamp", "partition", "offset"], {
         "count": Running("sum", F.lit(1)),
@@ -141,7 +143,8 @@ def bank_balance_changelog(records: DataFrame, rows_per_slice: int = DEFAULT_ROW
         "max_time": Running("max", F.col("time")),
     }, rows_per_slice=rows_per_slice)
     return out.select("partition", "offset", "key", F.col("count").cast("bigint"),
-                      F.col("balance").cast("bigint"), F.greatest(F.col("max_time"), epoch()).alias("time"))
+                      F.col("balance").cast("bigint"), F.greatest(F.col("max_time"), epoch()).alias("time"),
+                      *(["timestamp"] if keep_timestamp else []))
 
 
 def late_transactions(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
@@ -435,6 +438,16 @@ WINDOW w AS (PARTITION BY key ORDER BY "timestamp", partition, "offset"
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+BALANCE_CHANGELOG_WITH_TIMESTAMP_SQL = f"""
+SELECT partition, "offset", key, "timestamp",
+       count(*) OVER w::BIGINT AS count,
+       sum(amount) OVER w::BIGINT AS balance,
+       greatest(max(time) OVER w, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS time
+FROM ({DECODED_TRANSACTIONS_SQL}) WHERE valid AND key IS NOT NULL
+WINDOW w AS (PARTITION BY key ORDER BY "timestamp", partition, "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 LATE_TRANSACTIONS_SQL = f"""
 WITH r AS (
   SELECT partition, "offset", key, time,

@@ -101,9 +101,11 @@ def colour_count_deltas(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER
                          F.col("delta").cast("int"))
 
 
-def favourite_colour_changelog(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+def favourite_colour_changelog(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+                               keep_timestamp: bool = False) -> DataFrame:
     """The per-vote change stream of the counts: ``partition, offset, seq,
-    colour, count`` — the count after each signed change, in log order.
+    colour, count`` — the count after each signed change, in log order (and
+    the vote's ``timestamp`` with ``keep_timestamp``).
 
     There are only three colours, so a plain window per colour would run on
     three tasks; once a colour has more than ``rows_per_slice`` changes,
@@ -113,7 +115,8 @@ def favourite_colour_changelog(votes: DataFrame, rows_per_slice: int = DEFAULT_R
                             previous="previous", current="colour", group="colour")
     out = running(deltas, ["colour"], [*LOG_ORDER, "seq"], {"count": Running("sum", F.col("delta"))},
                   rows_per_slice=rows_per_slice)
-    return out.select("partition", "offset", F.col("seq").cast("int"), "colour", F.col("count").cast("bigint"))
+    return out.select("partition", "offset", F.col("seq").cast("int"), "colour", F.col("count").cast("bigint"),
+                      *(["timestamp"] if keep_timestamp else []))
 
 
 def colour_transitions(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
@@ -267,6 +270,20 @@ SELECT partition, "offset", seq::INTEGER AS seq, colour,
 FROM d
 """
 
+COLOUR_CHANGELOG_WITH_TIMESTAMP_SQL = f"""
+WITH d AS (
+  SELECT p."timestamp", p.partition, p."offset", 0 AS seq, p.previous AS colour, -1 AS delta
+  FROM ({PREVIOUS_COLOURS_SQL}) p WHERE p.previous IS NOT NULL
+  UNION ALL
+  SELECT p."timestamp", p.partition, p."offset", CASE WHEN p.previous IS NULL THEN 0 ELSE 1 END, p.colour, 1
+  FROM ({PREVIOUS_COLOURS_SQL}) p
+)
+SELECT partition, "offset", "timestamp", seq, colour,
+       sum(delta) OVER (PARTITION BY colour ORDER BY "timestamp", partition, "offset", seq
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS count
+FROM d
+"""
+
 COLOUR_TRANSITIONS_SQL = f"""
 SELECT previous AS from_colour, colour AS to_colour, count(*)::BIGINT AS changes,
        count(DISTINCT "user")::BIGINT AS users

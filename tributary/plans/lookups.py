@@ -68,6 +68,51 @@ def serve_lookups(requests: DataFrame, users: DataFrame, balances: DataFrame, co
                          F.when(found, F.col("__v")).alias("value"))
 
 
+def lookups_as_requested(requests: DataFrame, user_changes: DataFrame, transactions: DataFrame,
+                         votes: DataFrame) -> DataFrame:
+    """Every request answered from its store *as it stood at* ``requested_at``:
+    ``request_id, store, key, found, value``.
+
+    Each store's history is a changelog keyed by (store, key): user records
+    (a tombstone makes the key absent), the balance after every transaction
+    (its JSON value) and the colour count after every change (as decimal
+    text). One as-of scan over the requests and all three changelogs picks,
+    per request, the newest entry logged at or before the request; an entry
+    logged at the same instant counts as earlier. Unknown stores and null
+    keys find nothing.
+    """
+    from tributary.operators.joins import enrich_as_of
+    from tributary.plans.bank import bank_balance_changelog
+    from tributary.plans.colours import favourite_colour_changelog
+    from tributary.sources.records import distinct_records
+
+    def entries(df: DataFrame, store: str, key, value, seq) -> DataFrame:
+        return df.select(F.struct(F.lit(store).alias("store"), key.alias("key")).alias("__sk"),
+                         "timestamp", F.lit(0).alias("__rank"), "partition", "offset", seq.cast("int").alias("seq"),
+                         value.cast("string").alias("value"))
+
+    users = distinct_records(user_changes.where(F.col("key").isNotNull())
+                             .select("key", "value", "timestamp", "partition", "offset"))
+    balances = bank_balance_changelog(transactions, keep_timestamp=True)
+    counts = favourite_colour_changelog(votes, keep_timestamp=True)
+    history = (entries(users, USER_STORE, F.col("key"), F.col("value"), F.lit(0))
+               .unionByName(entries(balances, BALANCE_STORE, F.col("key"),
+                                    encode_balance_value(F.col("count"), F.col("balance"), F.col("time")), F.lit(0)))
+               .unionByName(entries(counts, COLOUR_STORE, F.col("colour"), F.col("count"), F.col("seq"))))
+    asks = requests.where(F.col("key").isNotNull()).select(
+        "request_id", F.struct(F.col("store"), F.col("key")).alias("__sk"), F.col("requested_at").alias("timestamp"),
+        F.lit(1).alias("__rank"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("seq"))
+    # Entries logged at the request's instant count as earlier: rank 0 before 1.
+    order = ["timestamp", "__rank", "partition", "offset", "seq"]
+    answered = enrich_as_of(asks, history, "__sk", order, value="value", event_rank=1, update_rank=0,
+                            found="found")
+    got = answered.select("request_id", "found", F.col("user_value").alias("__value"))
+    joined = requests.join(got, "request_id", "left")
+    found = F.coalesce(F.col("found"), F.lit(False))
+    return joined.select("request_id", "store", "key", found.alias("found"), F.when(found, F.col("__value")).alias("value"))
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 def _req(spark, folder):
@@ -89,6 +134,13 @@ def lookup_colour_count_job(spark, folder):
     return lookup_colour_count(_req(spark, folder), favourite_colour_counts(read_records(spark, folder, "colour_votes")))
 
 
+def lookups_as_requested_job(spark, folder):
+    """Run :func:`lookups_as_requested` over the tables in ``folder``."""
+    return lookups_as_requested(_req(spark, folder), read_records(spark, folder, "user_profiles"),
+                                read_records(spark, folder, "bank_transactions"),
+                                read_records(spark, folder, "colour_votes"))
+
+
 def serve_lookups_job(spark, folder):
     """Run :func:`serve_lookups` over the tables in ``folder``."""
     return serve_lookups(_req(spark, folder),
@@ -109,8 +161,8 @@ LEFT JOIN ({table_sql}) t ON t.key = r.key
 
 def lookup_sql() -> dict[str, str]:
     """SQL of the lookup results, keyed by result name."""
-    from tributary.plans.bank import BANK_BALANCE_SQL, ENCODE_BALANCES_SQL
-    from tributary.plans.colours import FAVOURITE_COLOUR_COUNTS_SQL
+    from tributary.plans.bank import BALANCE_CHANGELOG_WITH_TIMESTAMP_SQL, BANK_BALANCE_SQL, ENCODE_BALANCES_SQL
+    from tributary.plans.colours import COLOUR_CHANGELOG_WITH_TIMESTAMP_SQL, FAVOURITE_COLOUR_COUNTS_SQL
     from tributary.plans.users import USER_TABLE_SNAPSHOT_SQL
     colour_table = f"SELECT colour AS key, count FROM ({FAVOURITE_COLOUR_COUNTS_SQL})"
     serve = f"""
@@ -121,8 +173,34 @@ WITH s AS (
 )
 SELECT r.request_id, r.store, r.key, s.key IS NOT NULL AS found, s.value
 FROM key_lookups r LEFT JOIN s ON s.store = r.store AND s.key = r.key
+"""
+    as_requested = f"""
+WITH u AS (SELECT DISTINCT key, value, "timestamp", partition, "offset" FROM user_profiles WHERE key IS NOT NULL),
+b AS (
+  SELECT key, "timestamp", partition, "offset",
+         '{{"count":' || count || ',"balance":' || balance || ',"time":"'
+         || strftime(time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_ms(time) % 1000 = 0 THEN '' ELSE '.' || lpad((((epoch_ms(time) % 1000) + 1000) % 1000)::VARCHAR, 3, '0') END
+         || 'Z"}}' AS value
+  FROM ({BALANCE_CHANGELOG_WITH_TIMESTAMP_SQL})
+),
+c AS ({COLOUR_CHANGELOG_WITH_TIMESTAMP_SQL}),
+h AS (
+  SELECT 'user-profiles' AS store, key, "timestamp", partition, "offset", 0 AS seq, value FROM u
+  UNION ALL SELECT 'account-balances', key, "timestamp", partition, "offset", 0, value FROM b
+  UNION ALL SELECT 'colour-counts', colour, "timestamp", partition, "offset", seq, count::VARCHAR FROM c
+),
+a AS (
+  SELECT r.request_id, r.store, r.key,
+         (SELECT struct_pack(v := h.value) FROM h
+          WHERE h.store = r.store AND h.key = r.key AND h."timestamp" <= r.requested_at
+          ORDER BY h."timestamp" DESC, h.partition DESC, h."offset" DESC, h.seq DESC LIMIT 1) AS hit
+  FROM key_lookups r
+)
+SELECT request_id, store, key, coalesce(hit.v IS NOT NULL, false) AS found, hit.v AS value FROM a
 """
     return {
+        "lookups_as_requested": as_requested,
         "lookup_user_info": _store_lookup_sql("user-profiles", USER_TABLE_SNAPSHOT_SQL, "t.value"),
         "lookup_balance": _store_lookup_sql("account-balances", BANK_BALANCE_SQL, "t.count, t.balance, t.time"),
         "lookup_colour_count": _store_lookup_sql("colour-counts", colour_table, "t.count"),
