@@ -158,3 +158,13 @@ def test_amounts_agree_with_the_model_on_random_values(spark, records):
     log = records([("u", tx(a, "2026-02-01T00:00:00Z"), 0, i, at(0)) for i, a in enumerate(amounts)])
     got = {r.offset: r.amount for r in bank.decode_transactions(log).collect()}
     assert all(got[i] == lenient_int(a) for i, a in enumerate(amounts))
+
+
+def test_sliced_changelog_equals_one_window_on_skewed_data(spark, data_dir):
+    """The busiest account holds about a tenth of the rows; cutting every
+    account into slices of 200 rows must not change a single state."""
+    log = bank.read_records(spark, f"{data_dir}/sf0.01", "bank_transactions")
+    sliced = bank.bank_balance_changelog(log, rows_per_slice=200)
+    whole = bank.bank_balance_changelog(log, rows_per_slice=10**9)
+    assert sliced.exceptAll(whole).count() == 0 and whole.exceptAll(sliced).count() == 0
+    assert sliced.count() == whole.count()
