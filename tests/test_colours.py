@@ -73,3 +73,11 @@ def test_counts_as_of_before_and_after(spark, records):
 def test_encoded_zero_count(spark, records):
     enc = {r.key: bytes(r.value) for r in colours.encode_colour_counts(votes(records)).collect()}
     assert enc["blue"] == bytes(8) and enc["red"] == bytes([0] * 7 + [2])
+
+
+def test_sliced_colour_changelog_equals_one_window(spark, data_dir):
+    """Three colours carry every change; slicing them finely must not change a count."""
+    v = colours.read_records(spark, f"{data_dir}/sf0.01", "colour_votes")
+    sliced = colours.favourite_colour_changelog(v, rows_per_slice=100)
+    whole = colours.favourite_colour_changelog(v, rows_per_slice=10**9)
+    assert sliced.exceptAll(whole).count() == 0 and whole.exceptAll(sliced).count() == 0
