@@ -97,8 +97,10 @@ def resampling_keys(documents: DataFrame, labels: DataFrame, weight: str = "log_
     good = bounded_sample(labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct(),
                           "doc_id", labelled_rows)
     target = materialize(texts(documents).join(F.broadcast(good), "doc_id", "left_semi"))
-    ratios = log_ratios(ngram_counts(target), ngram_counts(documents))
-    lowest = with_keys(target, ratios, "weight", "key").agg(
+    # One in five tells how low the keys of good documents go that the model hasn't seen.
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(5)) == 0
+    ratios = log_ratios(ngram_counts(target.where(~unseen)), ngram_counts(documents))
+    lowest = with_keys(target.where(unseen), ratios, "weight", "key").agg(
         F.percentile_approx("key", lost_share, 100_000)).first()[0]
     if lowest is None:
         ratios, lowest = np.zeros_like(ratios), float("-inf")
