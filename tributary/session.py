@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import atexit
+import os
+import re
+import shutil
+import tempfile
+import uuid
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for instants, ANSI errors for bad casts
 # (untrusted values go through try_* functions), and adaptive execution so
@@ -43,30 +51,25 @@ def build_session(master: str | None = None, app_name: str = "tributary",
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    if checkpoint and checkpoint_dir(spark) is None:
+    if checkpoint and not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(checkpoint)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that the cluster names for checkpoints.
+
+    A session on one machine may leave it unset; then it gets a temporary
+    folder. On a cluster, executors couldn't see that, so the setting is
+    required.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) only have the setting.
-        return None
-
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Like :func:`checkpoint_dir`, but fail clearly when none is set."""
-    d = checkpoint_dir(spark)
-    if not d:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return d
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 _SHIPPED: set[int] = set()
@@ -80,10 +83,6 @@ def ship_package(spark: SparkSession) -> None:
     usually ships it with ``--py-files``; this adds a zip of the installed
     package through ``SparkContext.addPyFile`` otherwise.
     """
-    import os
-    import shutil
-    import tempfile
-
     try:
         sc = spark.sparkContext
     except Exception:
@@ -99,25 +98,35 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage where the cluster allows it.
+_TABLES: dict[str, str] = {}
+
+
+def tables_dir(spark: SparkSession) -> str:
+    """This application's own folder for intermediate tables, deleted when Python ends."""
+    context = spark.sparkContext
+    if context.applicationId not in _TABLES:
+        path = f"{checkpoint_dir(spark).rstrip('/')}/tributary-tables-{uuid.uuid4().hex}"
+        _TABLES[context.applicationId] = path
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        atexit.register(_delete, files, folder)
+    return _TABLES[context.applicationId]
+
+
+def _delete(files, folder) -> None:
+    try:
+        files.delete(folder, True)
+    except (Py4JError, OSError):
+        pass  # the JVM has gone before
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder configured, the rows are written there as a
-    Parquet table and read back, so a lost executor re-reads them instead of
-    recomputing the inputs (and Parquet is far cheaper to write than a
-    serialised RDD checkpoint). Without one they are persisted in executor
-    memory and disk.
+    The rows are written as a Parquet table under the checkpoint folder and
+    read back, so a lost executor costs a re-read instead of a recomputation,
+    and joins know the table's real size.
     """
-    import uuid
-
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        path = f"{folder.rstrip('/')}/tributary-tables/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    path = f"{tables_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
