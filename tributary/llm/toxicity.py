@@ -30,7 +30,9 @@ from tributary.session import materialize
 
 LABELLED_ROWS = 20_000
 # A marker must stand in as many places as this share of the toxic training documents, and be this sure.
-MARKER_SHARE, MARKER_PRECISION = 0.005, 0.6
+MARKER_SHARE, MARKER_PRECISION = 0.005, 0.7
+# Places added to each marker's count at the average share of toxic documents, so that few places prove little.
+DOUBT = 5
 CANDIDATES = 20_000
 
 # Letters that a digit or sign may stand for.
@@ -151,6 +153,34 @@ def features(text: str) -> dict[str, str]:
     return found
 
 
+def precision(toxic, clean, base: float):
+    """How surely a feature that stands in so many toxic and clean places tells toxic text."""
+    return (toxic + DOUBT * base) / (toxic + clean + DOUBT)
+
+
+def choose_markers(places: dict[str, tuple[int, int]], least: int, base: float) -> dict[str, float]:
+    """Features that hold by themselves, with their precision.
+
+    Longest first, a word beginning must still be sure enough without the
+    places that chosen longer ones explain: "lose-" isn't, given "loser".
+    """
+    chosen: dict[str, float] = {}
+    outermost: dict[str, tuple[int, int]] = {}
+    for feature in sorted(places, key=lambda f: (-len(f.rstrip("-")), f[-1] == "-", f)):
+        toxic, clean = places[feature]
+        if feature[-1] == "-":
+            inside = [f for f in outermost if f.startswith(feature[:-1])]
+            toxic -= sum(outermost[f][0] for f in inside)
+            clean -= sum(outermost[f][1] for f in inside)
+            if toxic < least or precision(toxic, clean, base) < MARKER_PRECISION:
+                continue
+            for f in inside:
+                del outermost[f]
+        chosen[feature] = precision(toxic, clean, base)
+        outermost[feature] = places[feature]
+    return chosen
+
+
 def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> tuple[np.ndarray, dict[str, float], float]:
     """Character model, markers with their precision, and the rate of toxic documents without one.
 
@@ -174,16 +204,17 @@ def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_R
         restorer, toxic, clean = Restorer(shared.value), Counter(), Counter()
         for batch in batches:
             for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                (toxic if is_toxic else clean).update(features(restorer.restore(text)))
+                (toxic if is_toxic else clean).update(features(restorer.restore(text)).keys())
         names = list(toxic.keys() | clean.keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), pa.array([toxic[f] for f in names], pa.int64()),
              pa.array([clean[f] for f in names], pa.int64())], ["feature", "toxic", "clean"])
 
+    base = n_toxic / (n_toxic + n_clean)
+
     def precise(counts: DataFrame) -> DataFrame:
-        precision = (F.col("toxic") + n_toxic / (n_toxic + n_clean)) / (F.col("toxic") + F.col("clean") + 1)
-        return counts.withColumn("precision", precision).where(
-            (F.col("toxic") >= least) & (F.col("precision") >= MARKER_PRECISION))
+        return counts.where((F.col("toxic") >= least)
+                            & (precision(F.col("toxic"), F.col("clean"), base) >= MARKER_PRECISION))
 
     by_document = precise(sample.mapInArrow(count, "feature string, toxic long, clean long")
                           .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -201,7 +232,7 @@ def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_R
 
     by_place = precise(sample.mapInArrow(places, "feature string, place string, toxic int").distinct()
                        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
-    markers = {r["feature"]: r["precision"] for r in by_place.collect()}
+    markers = choose_markers({r["feature"]: (r["toxic"], r["clean"]) for r in by_place.collect()}, least, base)
     scored = toxicity_scores(sample.select(F.lit(0).alias("doc_id"), "text").where("toxic = 1"), model, markers, 0.0)
     missed = scored.where("score = 0").count()
     return model, markers, missed / max(1, missed + n_clean)
