@@ -152,7 +152,8 @@ def near_duplicate_links(documents: DataFrame, families: DataFrame, shingle_word
                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
     cells = cells.select("member", "family", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
     cells = cells.groupBy("member").agg(F.collect_list(F.struct("family", "row", "column")).alias("cells"))
-    placed = texts(documents).join(materialize(cells), F.col("doc_id") == F.col("member")).select(
+    # The members grow with the corpus, so they are never broadcast, however few they are in a small one.
+    placed = texts(documents).join(materialize(cells).hint("merge"), F.col("doc_id") == F.col("member")).select(
         "doc_id", "text", F.explode("cells").alias("cell")).select("doc_id", "text", "cell.*")
 
     def compare(table: pa.Table) -> pa.Table:

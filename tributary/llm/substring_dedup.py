@@ -29,7 +29,7 @@ from tributary.llm.tables import read_table, texts
 WINDOW_WORDS = 20
 GROUP_WORDS = 3
 # Packed strings that a task gathers before it sends them off.
-HELD_BYTES = 64_000_000
+HELD_BYTES = 24_000_000
 # Buckets for each shuffle partition, so that hashing spreads them evenly.
 BUCKETS_EACH = 16
 
