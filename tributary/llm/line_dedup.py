@@ -131,8 +131,8 @@ def without_repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WO
 
     Earlier means in a document with a smaller doc_id, or before in the same
     one. Every repeated run of whole lines with at least ``sure_words`` words
-    is found, and none with fewer than ``passage_words``; blank lines between
-    count for nothing. All columns stay as they are, but for text, and two more
+    is found, and none with fewer than ``passage_words``; blank lines don't
+    count, and those inside a run go with it. All columns stay as they are, but for text, and two more
     come: n_lines and n_removed. Null texts stay null, with no lines. Rows that
     repeat a doc_id with the same text count as one document; rows without
     doc_id stay whole.
