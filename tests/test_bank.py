@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import at
@@ -109,6 +110,47 @@ def test_merge_upserts_once_and_reruns_change_nothing(spark, records, tmp_path):
     assert sorted(map(tuple, again.collect())) == expected
 
 
+def test_merge_counts_records_that_land_late(spark, records, tmp_path):
+    rows = [("a", tx(amount, "2026-02-01T00:00:00Z"), 0, offset, at(offset)) for amount, offset in ((1, 5), (10, 2))]
+    table = str(tmp_path / "balances")
+    bank.merge_balances(spark, table, records(rows[:1]))
+    for _ in range(2):
+        merged = bank.merge_balances(spark, table, records(rows[1:])).first()
+        assert (merged["count"], merged["balance"]) == (2, 11)
+
+
+def test_merge_fails_if_committed_balances_are_missing(spark, records, tmp_path):
+    row = ("a", tx(100, "2026-02-01T00:00:00Z"), 0, 0, at(0))
+    bank.merge_balances(spark, str(tmp_path / "balances"), records([row]))
+    (tmp_path / "balances/v=1/balances").rename(tmp_path / "elsewhere")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        bank.merge_balances(spark, str(tmp_path / "balances"), records([row]))
+
+
+# Values that are made up to be broken.
+@pytest.mark.parametrize("value", [
+    '{"amount":1,"time":"2026-02-01T00:00:00Z"}garbage',
+    '{"amount":1,"time":"2026-02-01T00:00:00Z"}{"x":1}',
+    '{"amount":1,"time":"2026-02-01T00:00:00Z"},{"x":1}',
+    '{"amount":1,"time":"2026-02-01T00:00:00Z"}]{}',
+    '{"amount":1,"amount":2,"time":"2026-02-01T00:00:00Z"}',
+])
+def test_only_one_whole_object_is_good_json(spark, records, value):
+    assert bank.decode_transactions(records([("a", value, 0, 0, at(0))])).first()["reason"] == bank.BAD_JSON
+
+
+def test_a_time_ends_with_its_z(spark, records):
+    value = json.dumps({"amount": 1, "time": "2026-02-01T00:00:00Z\n"})
+    assert bank.decode_transactions(records([("a", value, 0, 0, at(0))])).first()["reason"] == bank.BAD_TIME
+
+
+@pytest.mark.parametrize(("amount", "expected"), [
+    ("12d", 0), ("12f", 0), ("9007199254740993.5", 9007199254740993), (99999999999999999999, 0), ("-40.9", -40)])
+def test_amounts_are_exact_or_nothing(spark, records, amount, expected):
+    value = json.dumps({"amount": amount, "time": "2026-02-01T00:00:00Z"})
+    assert bank.decode_transactions(records([("a", value, 0, 0, at(0))])).first()["amount"] == expected
+
+
 def test_balance_as_of_the_last_record_is_the_balance(spark, data_dir):
     log = bank.read_records(spark, f"{data_dir}/sf0.001", "bank_transactions")
     last = log.agg(F.max("timestamp")).first()[0]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import at
+from tributary.operators import ranges
 from tributary.plans import bank, colours, text, users
 from tributary.streaming import jobs
 from tributary.streaming.runner import run_to_end
@@ -227,5 +228,5 @@ def test_offset_index_landing_keeps_one_copy_and_survives_replay(spark, records,
 def test_merge_intervals_joins_touching_ranges(spark):
     pts = spark.createDataFrame([(0, 0, 5, 9), (0, 0, 1, 3), (0, 0, 4, 4), (0, 0, 11, 12), (0, 1, 0, 0),
                                  (0, 0, 7, 8)], "partition int, block bigint, lo bigint, hi bigint")
-    got = sorted(tuple(r) for r in jobs.merge_intervals(pts).select("partition", "block", "lo", "hi").collect())
+    got = sorted(tuple(r) for r in ranges.merge_intervals(pts).select("partition", "block", "lo", "hi").collect())
     assert got == [(0, 0, 1, 9), (0, 0, 11, 12), (0, 1, 0, 0)]

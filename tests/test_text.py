@@ -1,5 +1,7 @@
 """Tokens, word counts and the per-occurrence changelog."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ def test_split_drops_only_trailing_empty_fields(spark, value, delim, expected):
     assert got == expected
 
 
+def test_a_line_of_many_inner_spaces_is_split_quickly(spark):
+    line = "a" + " " * 60_000 + "b"
+    started = time.monotonic()
+    got = spark.createDataFrame([(line,)], "v string").select(F.size(split_like_java(F.col("v"), " "))).first()[0]
+    assert got == 60_001
+    assert time.monotonic() - started < 20
+
+
 def test_split_of_null_is_null(spark):
     got = spark.createDataFrame([(None,)], "v string").select(split_like_java(F.col("v"), " ")).first()[0]
     assert got is None

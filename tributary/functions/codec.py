@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 # An ISO-8601 instant in UTC: date, 'T', time with seconds, an optional
 # fraction, and a closing 'Z'. Offsets other than Z and zoneless times are
 # not instants.
-UTC_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+UTC_INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
+# Text that is a decimal number and nothing else but spaces.
+NUMBER_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def epoch() -> Column:
@@ -22,12 +24,18 @@ def coerce_int(member: Column) -> Column:
 
     A JSON integer is taken as it is; a fractional number or numeric text is
     truncated toward zero; true is 1 and false 0; anything else (other text,
-    null, an array, an object) and an absent member give 0. The result is
-    64-bit and never wraps.
+    null, an array, an object) and an absent member give 0, as does a number
+    beyond 64 bits. Nothing wraps or is rounded.
     """
     as_long = F.try_variant_get(member, "$", "bigint")
-    as_double = F.try_variant_get(member, "$", "double")
-    return F.coalesce(as_long, as_double.try_cast("bigint"), F.lit(0).cast("bigint"))
+    as_decimal = F.try_variant_get(member, "$", "decimal(38,9)").try_cast("bigint")
+    as_double = F.try_variant_get(member, "$", "double").try_cast("bigint")
+    text = F.try_variant_get(member, "$", "string")
+    from_text = F.when(text.rlike(NUMBER_PATTERN), F.coalesce(
+        text.try_cast("decimal(38,9)").try_cast("bigint"), text.try_cast("double").try_cast("bigint")))
+    number = F.when(F.schema_of_variant(member) == "STRING", from_text).otherwise(
+        F.coalesce(as_long, as_decimal, as_double))
+    return F.coalesce(number, F.lit(0).cast("bigint"))
 
 
 def is_utc_instant_text(text: Column) -> Column:

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 def parse_json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is a JSON object, else null.
 
-    Unparseable text, empty text and JSON that is not an object (an array,
-    a string, a number) all give null. Valid JSON that opens with ``{`` after
-    whitespace is an object, so the text is checked first and parsed once.
+    Unparseable text, empty text, JSON that is not an object (an array, a
+    string, a number), an object with a repeated member and anything after the
+    object all give null.
     """
     opens_object = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
-    return F.when(opens_object, F.try_parse_json(text))
+    # The parser stops after the first value. As the only item of an array, the
+    # object must be followed by the array's end; text that ends the array
+    # itself can't also stand as a member's value.
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.variant_get(items, "$[1]", "variant").isNull()
+    closes_array = text.rlike(r"\}\s*\]")
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(opens_object & alone & (~closes_array | as_member), F.variant_get(items, "$[0]", "variant"))
 
 
 def json_member(obj: Column, name: str) -> Column:

@@ -22,6 +22,7 @@ from tributary.functions.codec import (coerce_int, epoch, instant_text, parse_ut
                                        truncate_to_millis)
 from tributary.functions.json import json_member, json_text_member, parse_json_object
 from tributary.operators.records import evaluate_once
+from tributary.operators import ranges
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 from tributary.operators.sketches import approx_quantiles
 from tributary.sources import store
@@ -242,10 +243,10 @@ def read_balance_table(spark: SparkSession, table: str) -> DataFrame:
 def merge_balances(spark: SparkSession, table: str, new_records: DataFrame) -> DataFrame:
     """Upsert newly arrived transaction records into the balance table at ``table``.
 
-    The table keeps, beside the balances, the highest merged offset of every
-    log partition. Offsets rise along a partition, so records at or below
-    that mark were merged before and are skipped: a rerun on the same input
-    changes nothing. New valid records are folded per key and combined with
+    The table keeps, beside the balances, the ranges of offsets merged so far
+    in every log partition. Records in those ranges are skipped, so a rerun on
+    the same input changes nothing, while a record that lands late, below
+    others already merged, still counts. New valid records are folded per key and combined with
     the existing rows (counts and balances add, the time takes the later
     value); keys without new records are carried over unchanged. The result
     is written as a new version, and the version becomes current only when
@@ -253,11 +254,10 @@ def merge_balances(spark: SparkSession, table: str, new_records: DataFrame) -> D
     """
     v = store.latest_version(spark, table)
     existing = read_balance_table(spark, table)
-    positions = store.read_version(spark, table, v, "positions")
-    if positions is None:
-        positions = spark.createDataFrame([], "partition int, merged_offset bigint")
-    fresh = new_records.join(F.broadcast(positions), "partition", "left").where(
-        F.col("merged_offset").isNull() | (F.col("offset") > F.col("merged_offset"))).drop("merged_offset")
+    merged_before = store.read_version(spark, table, v, "offsets")
+    if merged_before is None:
+        merged_before = spark.createDataFrame([], ranges.RANGES)
+    fresh = ranges.outside(new_records, merged_before)
     fresh = fresh.persist()
     delta = fold_balances(valid_transactions(fresh)).select(
         "key", F.col("count").alias("__c"), F.col("balance").alias("__b"), F.col("time").alias("__t"))
@@ -266,11 +266,9 @@ def merge_balances(spark: SparkSession, table: str, new_records: DataFrame) -> D
         (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("__c"), F.lit(0))).cast("bigint").alias("count"),
         (F.coalesce(F.col("balance"), F.lit(0)) + F.coalesce(F.col("__b"), F.lit(0))).cast("bigint").alias("balance"),
         F.greatest(F.col("time"), F.col("__t")).alias("time"))
-    new_positions = (positions.unionByName(fresh.groupBy("partition").agg(F.max("offset").alias("merged_offset")))
-                     .groupBy("partition").agg(F.max("merged_offset").alias("merged_offset")))
     nxt = v + 1
     store.write_version_part(merged, table, nxt, "balances")
-    store.write_version_part(new_positions, table, nxt, "positions")
+    store.write_version_part(ranges.with_offsets_of(merged_before, fresh), table, nxt, "offsets")
     fresh.unpersist()
     store.commit_version(spark, table, nxt)
     return read_balance_table(spark, table)

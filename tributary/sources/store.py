@@ -41,9 +41,12 @@ def write_batch(changes: DataFrame, store: str, batch_id: int) -> None:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder; other faults are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -54,17 +57,17 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 def committed_changes(spark: SparkSession, store: str, schema, after: int | None = None,
                       upto: int | None = None) -> DataFrame:
     """Change rows of committed batches (ids in ``(after, upto]``), with ``batch_id``."""
-    changes = _read_or_none(spark, f"{store}/{CHANGES}")
     commits = _read_or_none(spark, f"{store}/{COMMITS}")
-    if changes is None or commits is None:
+    if commits is None:
         return _empty(spark, schema)
+    changes = spark.read.parquet(f"{store}/{CHANGES}")
     done = commits.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
     rows = changes.select(*[F.col(f.name) for f in schema.fields], F.col("batch_id").cast("bigint"))
     if after is not None:
         rows, done = rows.where(F.col("batch_id") > after), done.where(F.col("batch_id") > after)
     if upto is not None:
         rows, done = rows.where(F.col("batch_id") <= upto), done.where(F.col("batch_id") <= upto)
-    return rows.join(F.broadcast(done), "batch_id", "left_semi")
+    return rows.join(done, "batch_id", "left_semi")
 
 
 def latest_snapshot(spark: SparkSession, store: str) -> int | None:
@@ -83,8 +86,7 @@ def current(spark: SparkSession, store: str, key: list[str], schema,
     ``deleted`` names a column whose null marks the key as deleted. Reading
     starts from the newest committed snapshot, if any. The newest row is
     picked with ``max`` over (batch_id, row), which Spark combines on the map
-    side, so a frequently changed key is cheap. The commit list is one row
-    per batch and is broadcast.
+    side, so a frequently changed key is cheap.
     """
     snap = latest_snapshot(spark, store)
     if upto is not None and snap is not None and snap > upto:
@@ -155,10 +157,12 @@ def latest_version(spark: SparkSession, table: str, at_most: int | None = None)
 
 
 def read_version(spark: SparkSession, table: str, version: int, part: str) -> DataFrame | None:
-    """One part of a committed version, or None when it does not exist."""
+    """One part of a committed version, or None for version 0, before any commit.
+
+    A committed part that is missing is an error, never an empty table."""
     if version <= 0:
         return None
-    return _read_or_none(spark, f"{table}/v={version}/{part}")
+    return spark.read.parquet( f"{table}/v={version}/{part}")
 
 
 def write_version_part(df: DataFrame, table: str, version: int, part: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from tributary.plans.bank import decode_transaction_values, encode_balance_value
 from tributary.plans.colours import parse_votes
 from tributary.plans.enrichment import joined_value
+from tributary.operators import ranges
 from tributary.operators.records import evaluate_once
 from tributary.plans.text import line_words
 from tributary.sources import store
@@ -67,27 +68,6 @@ def land_records(spark: SparkSession, source: str, target: str, checkpoint: str,
                  checkpoint, trigger)
 
 
-# Offsets of a log partition are grouped in blocks of this many, so one busy
-# partition's index is spread over many tasks.
-OFFSET_BLOCK = 1 << 20
-
-_INTERVALS = "partition int, block bigint, lo bigint, hi bigint"
-
-
-def merge_intervals(points: DataFrame) -> DataFrame:
-    """Merge (partition, block, lo, hi) offset ranges into disjoint maximal ranges.
-
-    Within each (partition, block), ranges sorted by ``lo`` start a new run
-    when they neither overlap nor touch the ranges before them (a windowed
-    running maximum); each run becomes one range."""
-    w = Window.partitionBy("partition", "block").orderBy("lo", "hi")
-    before = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = points.withColumn("__new", F.when(before.isNull() | (F.col("lo") > before + 1), 1).otherwise(0))
-    runs = starts.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("partition", "block", "__run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")) \
-               .drop("__run")
-
-
 def land_records_by_offset_index(spark: SparkSession, source: str, target: str, index: str, checkpoint: str,
                                  glob: str | None = None, max_files: int | None = None,
                                  trigger: str | None = "available_now") -> StreamingQuery:
@@ -110,17 +90,11 @@ def land_records_by_offset_index(spark: SparkSession, source: str, target: str,
         before = store.latest_version(s, index, at_most=batch_id)
         landed = store.read_version(s, index, before, "intervals")
         if landed is None:
-            landed = s.createDataFrame([], _INTERVALS)
-        rows = batch.dropDuplicates(RECORD_ID).withColumn(
-            "__block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("bigint"))
-        seen = ((rows["partition"] == landed["partition"]) & (rows["__block"] == landed["block"])
-                & rows["offset"].between(landed["lo"], landed["hi"]))
-        fresh = rows.join(landed, seen, "left_anti").persist()
+            landed = s.createDataFrame([], ranges.RANGES)
+        fresh = ranges.outside(batch.dropDuplicates(RECORD_ID), landed).persist()
         try:
-            fresh.drop("__block").write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-            points = fresh.select("partition", F.col("__block").alias("block"), F.col("offset").alias("lo"),
-                                  F.col("offset").alias("hi"))
-            store.write_version_part(merge_intervals(landed.unionByName(points)), index, batch_id + 1, "intervals")
+            fresh.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            store.write_version_part(ranges.with_offsets_of(landed, fresh), index, batch_id + 1, "intervals")
             store.commit_version(s, index, batch_id + 1)
         finally:
             fresh.unpersist()
