@@ -35,7 +35,7 @@ from tributary.session import materialize
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 120_000
 
 # Pre-tokenisation of byte-level BPE vocabularies of this family.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tributary.session import ship_package
 
+BATCH_ROWS = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -14,8 +16,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows at a time to Python, as whole texts may be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def texts(documents: DataFrame) -> DataFrame:
     """Only doc_id (long) and text (string), whatever else the table holds."""
+    small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                             F.col("text").cast("string").alias("text"))
 

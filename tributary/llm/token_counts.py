@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tributary.llm.tables import read_table, texts
 
 # Words and prefixes remembered by a task before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 _SPACE = "▁"
 
 
