@@ -14,11 +14,15 @@ such words, so common words and long texts never reach a shuffle.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.tables import read_table, texts
+from tributary.operators.records import evaluate_once
+from tributary.session import materialize
 
 # Phrases that name a licence by themselves, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -45,19 +49,23 @@ TEMPLATES = [
 # Words indexed for each template, and the share of their weight that a match needs.
 RAREST_WORDS, LEAST_SHARE = 6, 0.6
 
-# Runs of ASCII letters and digits and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Everything in ASCII but digits and lower-case letters. Splitting takes linear time; extracting
+# all matches copies the text for each one.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The only characters beyond ASCII whose lower case has an ASCII letter: the Kelvin sign and I with a dot.
+_LOWERED_TO_ASCII = ("\u212a", "\u0130")
 
 
 def _words(text: Column) -> Column:
-    """The words of a text with A-Z lower-cased, and nothing else."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
+    """The words of a text in lower case; none becomes an ASCII word that wasn't one before."""
+    for character in _LOWERED_TO_ASCII:
+        text = F.replace(text, F.lit(character), F.lit("\u00df"))
+    return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
 
 
-def _may_have(phrases) -> Column:
-    """Whether a text may have one of the phrases, from one scan and without splitting it."""
-    return F.col("text").rlike("(?i)" + "|".join("[^a-z0-9]+".join(p.split()) for p in phrases))
+def _has_words_of(phrases) -> Column:
+    """Whether ``known``, the distinct known words of a document, holds all words of one of the phrases."""
+    return reduce(or_, (reduce(and_, (F.array_contains("known", w) for w in p.split())) for p in phrases))
 
 
 def _starts(words: Column, phrase: str) -> Column:
@@ -79,25 +87,32 @@ def _places(phrase: str, label: str) -> Column:
                        lambda at: F.struct(F.lit(label).alias("label"), at.cast("long").alias("at")))
 
 
-def phrase_places(documents: DataFrame) -> DataFrame:
-    """doc_id, n_words, words (only where a phrase may stand) and base: an array of (phrase label, word position)."""
-    found = texts(documents).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(_may_have(PHRASES), _words(F.col("text"))).alias("words"))
-    return found.withColumn("base", F.concat(*(_places(phrase, label) for phrase, label in PHRASES.items())))
+def scan_words(documents: DataFrame) -> DataFrame:
+    """The one pass over the texts, written as a narrow table.
+
+    Returns doc_id, n_words, base (an array of phrase label and word position),
+    known (the templates' words that the document has) and words (all of them,
+    but only where a template's key phrase may stand).
+    """
+    keys = {key for _, key, _ in TEMPLATES}
+    vocabulary = sorted({w for notice in [*PHRASES, *keys, *(t[2] for t in TEMPLATES)] for w in notice.split()})
+    split = evaluate_once(texts(documents).select(
+        "doc_id", _words(F.coalesce("text", F.lit(""))).alias("words")))
+    split = evaluate_once(split.withColumn("known", F.array_intersect("words", F.array(*map(F.lit, vocabulary)))))
+    places = F.concat(*(_places(phrase, label) for phrase, label in PHRASES.items()))
+    return materialize(split.select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.when(_has_words_of(PHRASES), places).alias("base"),
+        "known", F.when(_has_words_of(keys), F.col("words")).alias("words")))
 
 
-def template_index(documents: DataFrame) -> DataFrame:
-    """The rarest words of each template: label, word, place, weight and share of the template's weight.
+def template_index(scanned: DataFrame) -> DataFrame:
+    """The rarest words of each template: label, key phrase, word, place and share of the template's weight.
 
     Weights are the words' IDF over all documents. The result has at most
     ``RAREST_WORDS`` rows a template.
     """
-    vocabulary = sorted({w for _, _, notice in TEMPLATES for w in notice.split()})
-    known = F.array(*map(F.lit, vocabulary))
-    n = documents.count()
-    having = dict(texts(documents).select(F.explode(F.array_intersect(_words(F.col("text")), known)).alias("word"))
-                  .groupBy("word").count().collect())  # at most the templates' vocabulary
+    n = scanned.count()
+    having = dict(scanned.select(F.explode("known").alias("word")).groupBy("word").count().collect())  # known words only
     rows = []
     for label, key, notice in TEMPLATES:
         weighed = [(math.log((n + 1) / (having.get(w, 0) + 1)) + 1, place, w) for place, w in enumerate(notice.split())]
@@ -105,15 +120,15 @@ def template_index(documents: DataFrame) -> DataFrame:
         total = sum(x[0] for x in rarest)
         rows += [F.struct(F.lit(label).alias("label"), F.lit(key).alias("key"), F.lit(w).alias("word"),
                           F.lit(place).alias("place"), F.lit(idf / total).alias("share")) for idf, place, w in rarest]
-    return documents.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    return scanned.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
-def template_matches(documents: DataFrame, index: DataFrame) -> DataFrame:
+def template_matches(scanned: DataFrame, index: DataFrame) -> DataFrame:
     """doc_id, labels (sorted) and share of the best match, for documents that match a template."""
-    keys = sorted({key for _, key, _ in TEMPLATES})
-    near = texts(documents).where(_may_have(keys)).select("doc_id", _words(F.col("text")).alias("words"))
-    near = near.withColumn("keys", F.filter(F.array(*map(F.lit, keys)), lambda key: F.contains(
-        F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), F.concat(F.lit(" "), key, F.lit(" ")))))
+    keys = F.array(*map(F.lit, sorted({key for _, key, _ in TEMPLATES})))
+    spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    near = scanned.where("words is not null").withColumn("keys", F.filter(
+        keys, lambda key: F.contains(spaced, F.concat(F.lit(" "), key, F.lit(" ")))))
     votes = near.select("doc_id", "keys", F.posexplode("words").alias("at", "word")).join(F.broadcast(index), "word")
     return (votes.where(F.array_contains("keys", F.col("key")))
             .groupBy("doc_id", "label", (F.col("at") - F.col("place")).alias("start")).agg(F.sum("share").alias("share"))
@@ -131,10 +146,10 @@ def license_report(documents: DataFrame) -> DataFrame:
     was found, else 0. Null texts have no words. Repeated rows are reported
     each; a row without doc_id gets no template labels.
     """
-    matches = template_matches(documents, template_index(documents)).withColumnRenamed("doc_id", "matched_id")
-    places = phrase_places(documents).drop("words")
+    scanned = scan_words(documents)
+    matches = template_matches(scanned, template_index(scanned)).withColumnRenamed("doc_id", "matched_id")
     base = F.coalesce(F.col("base"), F.expr("cast(array() as array<struct<label: string, at: bigint>>)"))
-    joined = places.withColumn("base", base).join(matches, F.col("doc_id") == F.col("matched_id"), "left")
+    joined = scanned.select("doc_id", "n_words", base.alias("base")).join(matches, F.col("doc_id") == F.col("matched_id"), "left")
     own = F.array_sort(F.array_distinct(F.col("base")["label"]))
     every = F.array_sort(F.array_union(own, F.coalesce("labels", F.array().cast("array<string>"))))
     return joined.select(
