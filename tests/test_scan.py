@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tributary.operators.scan import Running, adaptive_slices, number_slice, running
+from tributary.operators.scan import SLICE, Running, cut_into_slices, running
 
 
 def rows(seed: int, n: int = 400):
@@ -21,9 +21,7 @@ def rows(seed: int, n: int = 400):
 
 
 def test_running_matches_brute_force(spark):
-    # explicit widths, and adaptive slicing with a few rows per slice
-    for seed, slicing in [(1, {"slice_expr": number_slice("pos", 7)}), (2, {"slice_expr": number_slice("pos", 50)}),
-                          (3, {"rows_per_slice": 5}), (4, {"rows_per_slice": 40}), (5, {})]:
+    for seed, slicing in [(1, {"rows_per_slice": 5}), (2, {"rows_per_slice": 40}), (3, {})]:
         df = spark.createDataFrame(rows(seed), "key string, pos long, v long")
         aggs = {"s": Running("sum", F.col("v")), "m": Running("max", F.col("v")),
                 "l": Running("last", F.col("v"))}
@@ -41,15 +39,17 @@ def test_running_matches_brute_force(spark):
             assert g == e, (seed, slicing, inclusive)
 
 
-def test_running_plan_shuffles_rows_once(spark):
-    df = spark.createDataFrame(rows(4), "key string, pos long, v long")
-    got = running(df, ["key"], ["pos"], {"s": Running("sum", F.col("v"))}, rows_per_slice=10)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "Window" in plan
+def test_a_hot_key_is_cut_evenly_despite_bursts_and_outliers(spark):
+    # One key; nine in ten rows at one instant, and one row far in the future.
+    log = [("hot", 5 if i % 10 else i, i) for i in range(20_000)] + [("hot", 10**12, 0)]
+    df = spark.createDataFrame(log, "key string, t long, i long")
+    slices = cut_into_slices(df, ["key"], ["t", "i"], rows_per_slice=500).groupBy(SLICE).agg(
+        F.count("*").alias("n"), F.min(F.struct("t", "i")).alias("first"), F.max(F.struct("t", "i")).alias("last"))
+    found = slices.orderBy(SLICE).collect()
+    assert max(r.n for r in found) <= 1500
+    assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
 
 
-def test_adaptive_slices_cut_only_when_a_key_is_busy(spark):
-    df = spark.createDataFrame(rows(6), "key string, pos long, v long")
-    assert adaptive_slices(df, ["key"], "pos", rows_per_slice=10_000) is None
-    many = df.select(adaptive_slices(df, ["key"], "pos", rows_per_slice=10).alias("s")).distinct().count()
-    assert many > 10
+def test_running_over_no_rows_is_empty(spark):
+    df = spark.createDataFrame([], "key string, pos long, v long")
+    assert running(df, ["key"], ["pos"], {"s": Running("sum", F.col("v"))}).collect() == []

@@ -6,7 +6,7 @@ emits when nothing is cached: after each record, the key's new count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.scan import Running, running
@@ -16,12 +16,6 @@ def running_counts(events: DataFrame, key: str, order: list[str], count: str = "
                    **slicing) -> DataFrame:
     """Every event with ``count``: how many events of its key came up to and
     including it in ``order``. The key's last row carries its total.
-    ``slicing`` passes ``slice_on`` / ``rows_per_slice`` to :func:`running`."""
+    ``slicing`` passes ``rows_per_slice`` to :func:`running`."""
     return running(events, [key], order, {count: Running("sum", F.lit(1))}, **slicing).withColumn(
         count, F.col(count).cast("bigint"))
-
-
-def running_totals(events: DataFrame, key: str, order: list[str], totals: dict[str, Column],
-                   **slicing) -> DataFrame:
-    """Every event with running sums of the ``totals`` columns per key."""
-    return running(events, [key], order, {n: Running("sum", c) for n, c in totals.items()}, **slicing)

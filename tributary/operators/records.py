@@ -1,8 +1,4 @@
-"""Stateless record operators: filter, map, flat-map and re-key.
-
-Each keeps the other columns (including ``partition``, ``offset`` and
-``timestamp``, which carry log order) untouched, so operators compose.
-"""
+"""Record operators beyond plain ``where``, ``withColumn`` and ``select``."""
 
 from __future__ import annotations
 
@@ -10,22 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_records(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep the records for which ``predicate`` is true."""
-    return df.where(predicate)
-
-
-def map_values(df: DataFrame, expr: Column, value: str = "value") -> DataFrame:
-    """Replace the value and keep the key."""
-    return df.withColumn(value, expr)
-
-
-def select_key(df: DataFrame, expr: Column, key: str = "key") -> DataFrame:
-    """Derive a new key and keep the value. No repartition happens here; the
-    next keyed operator shuffles on the new key."""
-    return df.withColumn(key, expr)
-
-
 def flat_map_values(df: DataFrame, values: Column, value: str = "value",
                     position: str = "position") -> DataFrame:
     """Emit one record per element of the array ``values``, in array order.

@@ -2,11 +2,9 @@
 
 A plain window ``partitionBy(key).orderBy(order)`` sends every record of a key
 to one task; with one account or word holding a third of all rows that task
-holds a third of the data. Here each key's records are cut into *slices* of
-consecutive order (a time range, an id range), so one key spreads over many
-tasks. The slice width is chosen from the data: just fine enough that the
-busiest key holds about ``rows_per_slice`` rows per slice, so small inputs
-run as one slice per key and a hot key at scale is cut as finely as needed.
+holds a third of the data. Here all rows are range-partitioned by key and order
+into *slices* with about equal numbers of rows. A busy key spreads over as many
+slices as its rows need, whatever its times look like, and small keys share one.
 
 1. Summarise every (key, slice): sum, max, or newest non-null value.
 2. Run a small window over the summaries to get what each slice inherits from
@@ -44,44 +42,17 @@ class Running:
 DEFAULT_ROWS_PER_SLICE = 1_000_000
 
 
-def _position(df: DataFrame, column: str) -> Column:
-    """A column as a whole number that grows along the order (micros for times)."""
-    kind = df.schema[column].dataType.typeName()
-    if kind in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(F.col(column).cast("timestamp"))
-    return F.col(column).cast("bigint")
+def cut_into_slices(df: DataFrame, keys: list[str], order: list[str],
+                    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+    """The rows with their slice number, which never falls along a key's order.
 
-
-def adaptive_slices(df: DataFrame, keys: list[str], slice_on: str,
-                    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> Column | None:
-    """Slice numbers for :func:`running`, from one small statistics job.
-
-    The job finds the largest number of rows any key has and the range of
-    ``slice_on``; that range is cut into equal slices, as many as the busiest
-    key needs to hold about ``rows_per_slice`` rows per slice. One number per
-    statistic comes back to the driver. None means one slice is enough: no
-    key is too big for one task.
+    A slice has about ``rows_per_slice`` rows, or fewer if there would be fewer
+    slices than cores. Both steps are written tables: the range bounds come from
+    a sample of the rows, which must not be computed anew for it.
     """
-    pos = _position(df, slice_on)
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(pos).alias("lo"), F.max(pos).alias("hi"))
-    stats = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if stats is None or stats["n"] is None or stats["n"] <= rows_per_slice:
-        return None
-    slices = -(-int(stats["n"]) // rows_per_slice)
-    width = max(1, -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // slices))
-    return F.floor((pos - F.lit(int(stats["lo"]))) / F.lit(width)).cast("bigint")
-
-
-def time_slice(ts: str | Column, seconds: int) -> Column:
-    """Slice number of a timestamp: whole multiples of ``seconds`` since the epoch."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("bigint")
-
-
-def number_slice(n: str | Column, width: int) -> Column:
-    """Slice number of an ordered integer column in ranges of ``width``."""
-    c = F.col(n) if isinstance(n, str) else n
-    return F.floor(c / F.lit(width)).cast("bigint")
+    df = materialize(df)
+    slices = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_slice))
+    return materialize(df.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def _slice_summary(kind: str, expr: Column, order: Column) -> Column:
@@ -100,53 +71,16 @@ def _combine(kind: str, column: Column, window) -> Column:
     return F.max(column).over(window)
 
 
-def _plain_running(df: DataFrame, keys: list[str], order: list[str], aggregates: dict[str, Running],
-                   inclusive: bool) -> DataFrame:
-    """One window per key, for inputs where no key is too big for one task."""
-    order_struct = F.struct(*[F.col(c) for c in order])
-    end = Window.currentRow if inclusive else -1
-    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    out = df
-    for name, a in aggregates.items():
-        if a.kind == "sum":
-            value = F.coalesce(F.sum(a.expr).over(frame), F.lit(0))
-        elif a.kind == "max":
-            value = F.max(a.expr).over(frame)
-        else:
-            value = F.max(F.when(a.expr.isNotNull(),
-                                 F.struct(order_struct.alias("o"), a.expr.alias("v")))).over(frame).getField("v")
-        out = out.withColumn(name, value)
-    return out
-
-
 def running(df: DataFrame, keys: list[str], order: list[str], aggregates: dict[str, Running],
-            slice_on: str | None = None, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-            inclusive: bool = True, compute_input_once: bool = True,
-            slice_expr: Column | None = None) -> DataFrame:
+            rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, inclusive: bool = True) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``keys`` must not be null. ``order`` must be a total order within a key.
-    Slices are cut along ``slice_on`` (by default the first order column),
-    which must never decrease along the order; see :func:`adaptive_slices`.
-    An explicit ``slice_expr`` (such as :func:`time_slice`) replaces the
-    adaptive choice. With ``inclusive`` the frame ends at the current row,
-    else just before it. Running sums start at 0; a max or last over an empty
-    frame is null.
-
-    The input is read twice (for the slice summaries and for the rows), and
-    Spark does not share work between the two branches, so by default it is
-    computed once up front with :func:`~tributary.session.materialize`
-    (a reliable checkpoint when the cluster names a checkpoint folder). Pass
-    ``compute_input_once=False`` when the input is a cheap scan.
+    With ``inclusive`` the frame ends at the current row, else just before it.
+    Running sums start at 0; a max or last over an empty frame is null.
     """
     order_struct = F.struct(*[F.col(c) for c in order])
-    if compute_input_once:
-        df = materialize(df)
-    if slice_expr is None:
-        slice_expr = adaptive_slices(df, keys, slice_on or order[0], rows_per_slice)
-        if slice_expr is None:
-            return _plain_running(df, keys, order, aggregates, inclusive)
-    rows = df.withColumn(SLICE, slice_expr)
+    rows = cut_into_slices(df, keys, order, rows_per_slice)
     summaries = rows.groupBy(*keys, SLICE).agg(
         *[_slice_summary(a.kind, a.expr, order_struct).alias(name) for name, a in aggregates.items()])
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

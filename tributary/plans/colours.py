@@ -108,8 +108,8 @@ def favourite_colour_changelog(votes: DataFrame, rows_per_slice: int = DEFAULT_R
     the vote's ``timestamp`` with ``keep_timestamp``).
 
     There are only three colours, so a plain window per colour would run on
-    three tasks; once a colour has more than ``rows_per_slice`` changes,
-    time slices spread them over many."""
+    three tasks; slices of about ``rows_per_slice`` changes spread them over
+    many."""
     prev = _previous_colours(votes, rows_per_slice)
     deltas = regroup_deltas(prev.select("partition", "offset", "timestamp", "user", "previous", "colour"),
                             previous="previous", current="colour", group="colour")

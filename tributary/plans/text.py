@@ -104,7 +104,7 @@ def word_count_changelog(lines: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PE
     """One update per token occurrence, in log order: ``partition, offset,
     position, word, count`` where count is the word's running total.
 
-    A very frequent word's occurrences are cut into time slices so it is
+    A very frequent word's occurrences are cut into slices so it is
     counted by many tasks (see :mod:`~tributary.operators.scan`).
     """
     toks = tokens(lines, keep=["timestamp"])

@@ -40,11 +40,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def conform(df: DataFrame) -> DataFrame:
-    """Project a landed log onto the fixed record schema."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
-
-
 def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch scan of log ``name`` with the fixed record schema (replay)."""
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, name))
@@ -107,12 +102,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def log_order_struct(*extra: str | Column) -> Column:
-    """A struct that sorts records in log order; ``max`` of it is the newest."""
-    cols = [F.col(c) for c in LOG_ORDER] + [F.col(e) if isinstance(e, str) else e for e in extra]
-    return F.struct(*cols)
-
-
 def write_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write keyed records (``key``, ``value`` and any extra columns) to a folder."""
     df.write.mode(mode).parquet(path)
