@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -83,6 +84,17 @@ def test_disguised_words_are_restored():
     assert restorer.restore("nothing to see in 2024") == "nothing to see in 2024"
 
 
+def test_disguises_are_found_in_linear_time_wherever_they_stand():
+    def found(text):
+        return [m[0] for m in toxicity._DISGUISED.finditer(text)]
+
+    assert found("an 1d10t, l0ser26x; s.c.u.m _aaa1@1b") == ["1d10t", "l0ser26x", "s.c.u.m", "_aaa1", "@1b"]
+    for unbroken in ("ab" * 500_000, "0" * 1_000_000, "4b2" * 300_000, "a_" * 500_000):
+        start = time.process_time()
+        found(unbroken)
+        assert time.process_time() - start < 5
+
+
 def test_odd_rows(documents, odd):
     labels = documents([(4, ""), (7, "")]).select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
     assert quality.keep_good(odd, labels).columns == odd.columns

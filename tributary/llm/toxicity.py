@@ -41,12 +41,14 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "
 # Log probability of each liberty that a reading takes.
 SUBSTITUTED, SHORTENED, JOINED, LITERAL = -1.0, -0.5, -0.5, -3.0
 
-# Letters joined to digits or signs; a letter three times or more; single letters in a row.
+# Single letters in a row; letters joined to digits or signs; a letter three times or more.
+# A search starts only where a run of characters does, so that long unbroken ones take linear time.
 _SIGNS = "".join(map(re.escape, DISGUISES))
+_PLAIN = rf"[^\W_{_SIGNS}]"
 _DISGUISED = re.compile(
     rf"(?<![^\W_])[^\W\d_](?:[ ._*-][^\W_]){{3,}}(?![^\W_])"
-    rf"|[^\W_{_SIGNS}]*(?:(?<=[^\W\d_])[{_SIGNS}]+(?=[^\W\d_])|[{_SIGNS}]+(?=[^\W\d_]))[\w{_SIGNS}]*"
-    rf"|\w*([^\W\d_])\1\1\w*")
+    rf"|(?:(?<!{_PLAIN}){_PLAIN}++|(?<!{_PLAIN})(?<![{_SIGNS}])|(?<=\w)(?!\w))[{_SIGNS}]++(?=[^\W\d_])[\w{_SIGNS}]*"
+    rf"|(?<!\w)\w*([^\W\d_])\1\1\w*")
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Five-bit symbols of the character model: 1-26 for a-z, 27-31 for bytes of other letters, 0 for the rest.
@@ -192,8 +194,17 @@ def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_R
     shared = spark.sparkContext.broadcast(model)
     chosen = bounded_sample(labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
                             .agg(F.max("toxic").alias("toxic")), "doc_id", labelled_rows)
+
+    def restore(batches):
+        restorer = Restorer(shared.value)
+        for batch in batches:
+            restored = pa.array([restorer.restore(text.as_py()) for text in batch["text"]], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["text"], restored, batch["toxic"]], ["text", "restored", "toxic"])
+
     sample = materialize(texts(documents).where("text is not null").join(F.broadcast(chosen), "doc_id")
-                         .groupBy("text").agg(F.max("toxic").alias("toxic")))
+                         .groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+                         .mapInArrow(restore, "text string, restored string, toxic int"))
+    restored = sample.select("restored", "toxic")
     sizes = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic:
@@ -201,10 +212,10 @@ def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_R
     least = max(3, math.ceil(MARKER_SHARE * n_toxic))
 
     def count(batches):
-        restorer, toxic, clean = Restorer(shared.value), Counter(), Counter()
+        toxic, clean = Counter(), Counter()
         for batch in batches:
-            for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                (toxic if is_toxic else clean).update(features(restorer.restore(text)).keys())
+            for text, is_toxic in zip(*batch.to_pydict().values(), strict=True):
+                (toxic if is_toxic else clean).update(features(text).keys())
         names = list(toxic.keys() | clean.keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), pa.array([toxic[f] for f in names], pa.int64()),
@@ -216,21 +227,20 @@ def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_R
         return counts.where((F.col("toxic") >= least)
                             & (precision(F.col("toxic"), F.col("clean"), base) >= MARKER_PRECISION))
 
-    by_document = precise(sample.mapInArrow(count, "feature string, toxic long, clean long")
+    by_document = precise(restored.mapInArrow(count, "feature string, toxic long, clean long")
                           .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     candidates = spark.sparkContext.broadcast(
         {r["feature"] for r in by_document.orderBy(F.desc("toxic"), "feature").limit(CANDIDATES).collect()})
 
     def places(batches):
-        restorer = Restorer(shared.value)
         for batch in batches:
             rows = [(f, place, is_toxic) for text, is_toxic in zip(*batch.to_pydict().values(), strict=True)
-                    for f, place in features(restorer.restore(text)).items() if f in candidates.value]
+                    for f, place in features(text).items() if f in candidates.value]
             columns = list(zip(*rows, strict=True)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
                                               pa.array(columns[2], pa.int32())], ["feature", "place", "toxic"])
 
-    by_place = precise(sample.mapInArrow(places, "feature string, place string, toxic int").distinct()
+    by_place = precise(restored.mapInArrow(places, "feature string, place string, toxic int").distinct()
                        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     markers = choose_markers({r["feature"]: (r["toxic"], r["clean"]) for r in by_place.collect()}, least, base)
     scored = toxicity_scores(sample.select(F.lit(0).alias("doc_id"), "text").where("toxic = 1"), model, markers, 0.0)
