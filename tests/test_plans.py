@@ -2,7 +2,7 @@
 
 import pytest
 
-from tributary.plans import bank, colours, enrichment, text, users
+from tributary.plans import bank, colours, enrichment, lookups, text, users
 
 
 def plan_of(df) -> str:
@@ -26,6 +26,21 @@ def test_word_count_reads_only_what_it_needs(spark, data_dir):
     assert "partial_count" in plan
 
 
+def test_word_count_shuffles_counts_but_no_text(spark, data_dir):
+    df = text.word_count_job(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    exchanges = [line for line in final.splitlines() if " Exchange " in line]
+    assert exchanges and all("hashpartitioning(word" in line for line in exchanges)
+    assert final.count("split(") == 1
+
+
+def test_lookups_decode_only_the_balances_asked_for(spark, data_dir):
+    plan = lookups.lookup_balance_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    below_decoding = plan[plan.index("parse_json"):] if "parse_json" in plan else plan
+    assert "LeftSemi" in below_decoding
+
+
 def test_balance_pushes_the_key_filter_to_the_scan(spark, data_dir):
     plan = plan_of(bank.bank_balance_job(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(key)]" in plan

@@ -26,6 +26,11 @@ def _requests(requests: DataFrame, store: str) -> DataFrame:
     return requests.where(F.col("store") == store).select("request_id", "key")
 
 
+def asked_for(records: DataFrame, requests: DataFrame, store: str) -> DataFrame:
+    """The log records whose key some request to ``store`` names, so that no others are decoded and folded."""
+    return records.join(_requests(requests, store).select("key"), "key", "left_semi")
+
+
 def lookup_user_info(requests: DataFrame, users: DataFrame) -> DataFrame:
     """``request_id, key, found, value`` for user-profile requests."""
     got = lookup(_requests(requests, USER_STORE), users.select(F.col("key").alias("__k"), F.col("value")),
@@ -119,14 +124,22 @@ def _req(spark, folder):
     return read_table(spark, folder, "key_lookups")
 
 
+def _users(spark, folder):
+    return user_table_snapshot(asked_for(read_records(spark, folder, "user_profiles"), _req(spark, folder), USER_STORE))
+
+
+def _balances(spark, folder):
+    return bank_balance(asked_for(read_records(spark, folder, "bank_transactions"), _req(spark, folder), BALANCE_STORE))
+
+
 def lookup_user_info_job(spark, folder):
     """Run :func:`lookup_user_info` over the tables in ``folder``."""
-    return lookup_user_info(_req(spark, folder), user_table_snapshot(read_records(spark, folder, "user_profiles")))
+    return lookup_user_info(_req(spark, folder), _users(spark, folder))
 
 
 def lookup_balance_job(spark, folder):
     """Run :func:`lookup_balance` over the tables in ``folder``."""
-    return lookup_balance(_req(spark, folder), bank_balance(read_records(spark, folder, "bank_transactions")))
+    return lookup_balance(_req(spark, folder), _balances(spark, folder))
 
 
 def lookup_colour_count_job(spark, folder):
@@ -143,9 +156,7 @@ def lookups_as_requested_job(spark, folder):
 
 def serve_lookups_job(spark, folder):
     """Run :func:`serve_lookups` over the tables in ``folder``."""
-    return serve_lookups(_req(spark, folder),
-                         user_table_snapshot(read_records(spark, folder, "user_profiles")),
-                         bank_balance(read_records(spark, folder, "bank_transactions")),
+    return serve_lookups(_req(spark, folder), _users(spark, folder), _balances(spark, folder),
                          favourite_colour_counts(read_records(spark, folder, "colour_votes")))
 
 

@@ -18,11 +18,12 @@ from pyspark.sql.window import Window
 from tributary.functions.codec import long_to_bytes
 from tributary.functions.text import split_like_java
 from tributary.operators.aggregates import count_by_key
-from tributary.operators.records import flat_map_values
+from tributary.operators.records import evaluate_once, flat_map_values
 from tributary.operators.changelog import running_counts
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
 from tributary.operators.sketches import approx_distinct, heavy_hitters
-from tributary.sources.records import distinct_records, read_records, read_table, spread
+from tributary.sources.records import (RECORD_ID, distinct_records, read_records, read_table,
+                                       repeated_records, spread)
 
 TEXT_LINES = "text_lines"
 
@@ -32,22 +33,39 @@ def line_words(text) -> F.Column:
     return split_like_java(F.lower(text), " ")
 
 
+def split_lines(records: DataFrame) -> DataFrame:
+    """One row per token of each line in ``value``: ``position`` and ``word``, with the other columns.
+
+    The fence keeps Catalyst from splitting each line again in a filter."""
+    split = evaluate_once(records.withColumn("value", line_words(F.col("value"))))
+    return flat_map_values(split, F.col("value"), value="word", position="position")
+
+
 def tokens(lines: DataFrame, keep: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per token occurrence: ``partition, offset, position, word``
-    (plus ``keep`` columns). Null lines give nothing."""
+    (plus ``keep`` columns). Null lines give nothing. Only the tokens of
+    redelivered records are shuffled to drop copies, never whole lines."""
     keep = keep or []
-    cols = ["partition", "offset", *keep, "value"]
-    records = lines.where(F.col("value").isNotNull()).select(*cols)
+    records = lines.where(F.col("value").isNotNull()).select(*RECORD_ID, *keep, "value")
     if dedupe:
-        records = distinct_records(records)
-    exploded = flat_map_values(records.withColumn("value", line_words(F.col("value"))),
-                               F.col("value"), value="word", position="position")
-    return exploded.select("partition", "offset", *keep, F.col("position").cast("int"), "word")
+        repeated = repeated_records(records)
+        once = split_lines(records.join(repeated, RECORD_ID, "left_anti"))
+        found = once.unionByName(split_lines(records.join(repeated, RECORD_ID, "left_semi")).distinct())
+    else:
+        found = split_lines(records)
+    return found.select(*RECORD_ID, *keep, F.col("position").cast("int"), "word")
 
 
 def word_count(lines: DataFrame) -> DataFrame:
-    """``word, count``: occurrences of every token over all lines."""
-    return count_by_key(tokens(lines).select("word"), key="word", count="count")
+    """``word, count``: occurrences of every token over all lines.
+
+    All copies of a redelivered record are counted, apart from other records
+    by their number, and the sum is divided by it. So only partial counts are
+    shuffled, never text."""
+    records = lines.where(F.col("value").isNotNull()).select(*RECORD_ID, "value")
+    marked = records.join(repeated_records(records), RECORD_ID, "left").select("value", "copies")
+    counts = split_lines(marked).groupBy("word", "copies").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("word").agg(F.sum(F.expr("n div coalesce(copies, 1)")).alias("count"))
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:

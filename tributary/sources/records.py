@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from tributary.session import materialize
+
 RECORD_SCHEMA = StructType([
     StructField("key", StringType(), True),
     StructField("value", StringType(), True),
@@ -102,6 +104,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def repeated_records(df: DataFrame) -> DataFrame:
+    """``partition, offset, copies`` of the records that were delivered more than once.
+
+    Found from the two id columns alone, and kept as a table, so that a join
+    knows its size: while that is small, the records needn't be shuffled.
+    """
+    return materialize(df.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+
+
 def write_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write keyed records (``key``, ``value`` and any extra columns) to a folder."""
     df.write.mode(mode).parquet(path)
