@@ -88,6 +88,33 @@ def test_later_runs_of_lines_go(documents):
     assert got == {1: f"x\n{long}", 2: "y", 3: "z"}
 
 
+def test_every_repeated_run_of_lines_goes_whatever_followed_its_passage_before(documents):
+    rng = random.Random(3)
+    lines = [" ".join(f"{x}{i}" for i in range(rng.choice((3, 8, 12, 25)))) for x in "abcdefgh"]
+    rows = [(i, "\n".join(rng.choices([*lines, ""], k=rng.randint(1, 7)) + [f"own {i}"])) for i in range(150)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        full = [(n, line) for n, line in enumerate(text.split("\n")) if line]
+        gone = set()
+        for a, b in itertools.combinations(range(len(full) + 1), 2):
+            run = tuple(line for _, line in full[a:b])
+            if sum(len(line.split()) for line in run) >= 20:
+                if run in seen:
+                    gone.update(range(full[a][0], full[b - 1][0] + 1))
+                seen.add(run)
+        expected[doc_id] = gone
+    found = {i: set() for i in expected}
+    for r in line_dedup.repeated_lines(documents(rows), passage_words=20).collect():
+        found[r.doc_id].update(range(r.start, r.end))
+    assert found == expected
+
+    x, y, z = (" ".join(f"{c}{i}" for i in range(12)) for c in "xyz")
+    for first, second in ((y, z), (z, y)):
+        rows = [(1, f"{x}\n{first}"), (2, f"{x}\n{second}\ntwo"), (3, f"{x}\n{second}\nthree")]
+        got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+        assert got == {1: rows[0][1], 2: f"{second}\ntwo", 3: "three"}
+
+
 def test_odd_rows(documents, odd):
     kept = substring_dedup.without_repeats(odd).collect()
     assert len(kept) == odd.count()

@@ -8,6 +8,10 @@ words in whole lines repeats, both places select the same fingerprint in it.
 Each fingerprint is joined with its earliest place in the corpus, and the match
 is extended line by line in both directions. The later run goes.
 
+What follows a fingerprint at its earliest place may differ from what two later
+documents share there. So every stretch is also looked up as a whole, and goes
+wherever it isn't the first of its kind.
+
 Only the hashes of lines are shuffled for this, and a fingerprint that very
 many documents share is reduced to its earliest place before it travels.
 """
@@ -16,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm import spans
@@ -50,8 +54,29 @@ def fingerprints(words: np.ndarray, hashes: np.ndarray, passage_words: int, sure
     return at, passages[at]
 
 
+def stretches(words: np.ndarray, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end lines of the shortest runs with ``sure_words`` words, from each line on and up to each line.
+
+    Long lines count alone and with a neighbour. So in any run of lines with
+    enough words, each line, and each two neighbours, lie in a stretch inside it.
+    """
+    n = len(words)
+    before = np.concatenate([[0], np.cumsum(words)])
+    lines = np.arange(n)
+    long = lines[words >= sure_words]
+    ends = np.maximum(np.searchsorted(before, before[:-1] + sure_words), lines + 2)
+    starts = np.minimum(np.searchsorted(before, before[1:] - sure_words, "right") - 1, lines - 1)
+    onward, back = ends <= n, starts >= 0
+    found = np.unique(np.concatenate([long * (n + 1) + long + 1, lines[onward] * (n + 1) + ends[onward],
+                                      starts[back] * (n + 1) + lines[back] + 1]))
+    return found // (n + 1), found % (n + 1)
+
+
 def document_lines(documents: DataFrame, passage_words: int, sure_words: int) -> DataFrame:
-    """doc_id, and for lines with words: numbers, hashes; and the selected passages' first lines and hashes."""
+    """doc_id, and for lines with words: numbers, hashes; and the selected passages' first lines and hashes.
+
+    Then the hashes of all stretches, with the line numbers where they start and end.
+    """
     def read(batches):
         for batch in batches:
             ids = batch["doc_id"]
@@ -63,22 +88,25 @@ def document_lines(documents: DataFrame, passage_words: int, sure_words: int) ->
                 # Numbers count every line, blank ones too.
                 breaks = np.flatnonzero(data == 10)
                 number = np.searchsorted(breaks, starts)
-                columns = [[], [], [], []]
+                columns = [[], [], [], [], [], [], []]
                 for i in range(end - row):
                     lines = slice(first_line[i], first_line[i + 1])
                     full = words[lines] > 0
                     h = hashes[lines][full]
                     at, found = fingerprints(words[lines][full], h, passage_words, sure_words)
-                    offset = np.searchsorted(breaks, bounds[i])
-                    for column, values in zip(columns, (number[lines][full] - offset, h.view(np.int64), at,
-                                                        found.view(np.int64)), strict=True):
+                    numbers = number[lines][full] - np.searchsorted(breaks, bounds[i])
+                    first, last = stretches(words[lines][full], sure_words)
+                    for column, values in zip(columns, (numbers, h.view(np.int64), at, found.view(np.int64),
+                                                        spans.hash_runs(h, first, last).view(np.int64),
+                                                        numbers[first], numbers[last - 1] + 1), strict=True):
                         column.append(values)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(row, end - row), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
-                    ["doc_id", "numbers", "hashes", "places", "prints"])
+                    ["doc_id", "numbers", "hashes", "places", "prints", "stretches", "starts", "ends"])
 
     return texts(documents).where("doc_id is not null").mapInArrow(
-        read, "doc_id long, numbers array<long>, hashes array<long>, places array<long>, prints array<long>")
+        read, "doc_id long, numbers array<long>, hashes array<long>, places array<long>, prints array<long>, "
+              "stretches array<long>, starts array<long>, ends array<long>")
 
 
 def _extend(batches):
@@ -109,20 +137,36 @@ def _extend(batches):
                                           pa.array(ends, pa.int64())], ["doc_id", "start", "end"])
 
 
+def _later(prints: DataFrame) -> DataFrame:
+    """The rows whose print stood earlier, with its earliest place; ``prints`` has print, doc_id and place."""
+    earliest = materialize(prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+                           .where("n > 1").select("print", F.col("first.doc_id").alias("earlier_id"),
+                                                  F.col("first.place").alias("earlier_place")))
+    return prints.join(earliest, "print").where("doc_id != earlier_id or place != earlier_place")
+
+
+def _joined(runs: DataFrame) -> DataFrame:
+    """The runs of each document, those that overlap or touch as one."""
+    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
+    before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (runs.withColumn("opens", F.when(before >= F.col("start"), 0).otherwise(1))
+            .withColumn("run", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run"))
+
+
 def repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
-    """doc_id, start and end (line numbers from 0) of runs that stood earlier; runs may overlap."""
+    """doc_id, start and end (line numbers from 0) of runs that stood earlier."""
     lines = materialize(document_lines(documents, passage_words, sure_words))
     prints = lines.select("doc_id", F.explode(F.arrays_zip("prints", "places")).alias("at")).select(
         "doc_id", F.col("at.prints").alias("print"), F.col("at.places").alias("place"))
-    earliest = materialize(prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-                           .where("n > 1").select("print", F.col("first.doc_id").alias("earlier_id"),
-                                                  F.col("first.place").alias("earlier_place")))
-    later = (prints.join(earliest, "print").where("doc_id != earlier_id or place != earlier_place")
-             .groupBy("doc_id", "earlier_id").agg(F.collect_list(F.struct("place", "earlier_place")).alias("matches")))
-    later = materialize(later)
+    later = materialize(_later(prints).groupBy("doc_id", "earlier_id").agg(
+        F.collect_list(F.struct("place", "earlier_place")).alias("matches")))
     earlier = lines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier_hashes"))
-    return (materialize(later.join(lines.select("doc_id", "numbers", "hashes"), "doc_id"))
-            .join(earlier, "earlier_id").mapInArrow(_extend, "doc_id long, start long, end long"))
+    extended = (materialize(later.join(lines.select("doc_id", "numbers", "hashes"), "doc_id"))
+                .join(earlier, "earlier_id").mapInArrow(_extend, "doc_id long, start long, end long"))
+    whole = lines.select("doc_id", F.explode(F.arrays_zip("stretches", "starts", "ends")).alias("at")).select(
+        "doc_id", F.col("at.stretches").alias("print"), F.col("at.starts").alias("place"), F.col("at.ends").alias("end"))
+    return _joined(extended.unionByName(_later(whole).select("doc_id", F.col("place").alias("start"), "end")))
 
 
 def without_repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WORDS,
