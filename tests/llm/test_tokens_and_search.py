@@ -78,3 +78,12 @@ def test_search_gives_the_best_of_all(spark):
         expected += [(q, rank, i, int(scores[i])) for rank, i in enumerate(best, 1)]
     assert [tuple(r) for r in got] == expected
     assert top_k_search.top_k(quantised.limit(0), quantised).count() == 0
+
+
+def test_search_is_exact_with_many_dimensions():
+    vectors = np.random.default_rng(6).integers(-60, 60, (1500, 400))
+    index = top_k_search.ImpactIndex(np.arange(1500), vectors)
+    for q in range(0, 1500, 50):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(1500), -scores)).tolist() if i != q][:9]
+        assert index.search(vectors[q], 9, q)[0].tolist() == best

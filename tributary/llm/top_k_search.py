@@ -58,6 +58,7 @@ class ImpactIndex:
             sample = np.sort((self.values[:, ::max(1, n // 64)] * query[:, None]).ravel())[::-1]
             gathered = np.zeros(n)
             taken = np.zeros(d, np.int64)
+            factor = 1 << d.bit_length()
             for share in STEPS:
                 level = int(sample[int(share * len(sample))])
                 rows, impacts = [], []
@@ -72,14 +73,14 @@ class ImpactIndex:
                         part = slice(n - end, n - taken[i])
                     if end > taken[i]:
                         rows.append(self.order[i, part])
-                        impacts.append(values[part] * (q * 256) + 1)
+                        impacts.append(values[part] * (q * factor) + 1)
                         taken[i] = end
                 if not rows:
                     continue
-                # One sum holds the impacts times 256 and how many dimensions have come up.
+                # One sum holds the impacts times a factor above d and how many dimensions have come up.
                 gathered += np.bincount(np.concatenate(rows), np.concatenate(impacts), n)
-                seen = gathered % 256
-                score = (gathered - seen) / 256
+                seen = gathered % factor
+                score = (gathered - seen) / factor
                 # Dimensions where the query is 0 add nothing.
                 bound = score + (np.count_nonzero(query) - seen) * level
                 likely = np.argpartition(-bound, 4 * k)[:4 * k]
