@@ -61,6 +61,11 @@ def test_a_plan_without_perfect_pairs_is_still_full():
     assert {sequence for _, _, sequence, _ in lines} <= {0, 1, 2, 3}
 
 
+def test_pieces_that_belong_together_are_fixed_even_if_they_leave_room():
+    lines = packing.plan_packing({17: 1, 16: 1, 9: 1, 7: 1, 5: 2}, capacity=30)
+    assert {sequence for _, _, sequence, _ in lines} == {0, 1}
+
+
 def test_search_gives_the_best_of_all(spark):
     rng = np.random.default_rng(5)
     vectors = np.round(rng.normal(0, 0.2, (1500, 16)), 1)  # rounded, so that scores tie

@@ -6,10 +6,10 @@ cut. The pieces are then packed into as few sequences as possible.
 
 There are only ``capacity`` different piece lengths, so the packing is planned
 on the number of pieces of each length, whatever the number of documents. The
-plan first makes Martello and Toth's dominance reduction: where a piece and
-another one fill a sequence exactly, some best packing keeps these two
-together, so they are fixed and leave the problem. Best fit by falling length
-packs the rest. A plan line says "the pieces of length n ranked a to b go to
+plan first makes Martello and Toth's dominance reduction: where a piece alone,
+or with one or two others, uses a sequence as well as any set with that piece
+can, some best packing keeps these together, so they are fixed and leave the
+problem. Best fit by falling length packs the rest. A plan line says "the pieces of length n ranked a to b go to
 sequences s, s+1, ... at offset o"; ranks are made in slices, so a length that
 a third of all pieces share is spread over many tasks.
 """
@@ -20,7 +20,7 @@ import os
 import re
 import zlib
 from array import array
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from functools import lru_cache
 
 import numpy as np
@@ -159,6 +159,45 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQU
     return texts(documents).mapInArrow(cut, schema)
 
 
+def dominating_set(length: int, lengths: list[int], left: dict[int, int], capacity: int) -> list[int] | None:
+    """The piece lengths, the given one first, that some best packing puts together, if that is certain.
+
+    ``lengths`` are those with pieces left, sorted. A set is certain if the
+    pieces of any other set with this length fit into the places of its pieces.
+    """
+    room = capacity - length
+
+    def shortest(most: int, start: int = 0) -> list[int]:
+        """So many of the shortest other pieces from a place in ``lengths`` on."""
+        found: list[int] = []
+        for n in lengths[start:start + most + 1]:
+            found += [n] * min(most, left[n] - (n == length))
+        return found[:most]
+
+    def longest(most: int, used: tuple[int, ...] = ()) -> int:
+        """The longest other piece of at most this length that isn't used, or 0."""
+        at = bisect_right(lengths, most)
+        while at and left[lengths[at - 1]] <= (lengths[at - 1] == length) + used.count(lengths[at - 1]):
+            at -= 1
+        return lengths[at - 1] if at else 0
+
+    first = longest(room)
+    if not first:
+        return [length]
+    few = shortest(3)
+    if first == room or len(few) < 2 or sum(few[:2]) > room:
+        return [length, first]
+    if len(few) == 3 and sum(few) <= room:
+        return None
+    # At most two more pieces fit. The longest takes any one's place; the second must take any other's.
+    second = longest(room - first, (first,))
+    if not second:
+        pairs = (n + longest(room - n, (n,)) for n in lengths[:bisect_right(lengths, first)] if left[n] > (n == length))
+        return [length, first] if max(pairs) <= first else None
+    longer = shortest(2, bisect_right(lengths, second))
+    return [length, first, second] if len(longer) < 2 or sum(longer) > room else None
+
+
 def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int]]:
     """Where the pieces of each length go, given how many there are of each.
 
@@ -176,21 +215,20 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
         placed[length] += count
         left[length] -= count
 
-    # Dominance: nothing can use a sequence better than a piece that fills it,
-    # alone or with the other piece of a pair.
-    for length in sorted(left, reverse=True):
-        other = capacity - length
-        if other == 0 or length > other and left.get(other):
-            count = min(left[length], left[other]) if other else left[length]
-            place(length, count, sequences, 0)
-            if other:
-                place(other, count, sequences, length)
-            sequences += count
-        elif length == other and left[length] > 1:
-            count = left[length] // 2
-            place(length, count, sequences, 0)
-            place(length, count, sequences, length)
-            sequences += count
+    # What is fixed leaves fewer ways for the others, so each round may make more sets certain.
+    lengths, reduced = sorted(left), True
+    while reduced:
+        reduced = False
+        for length in lengths[::-1]:
+            while left[length] and (together := dominating_set(length, lengths, left, capacity)):
+                count = min(left[n] // together.count(n) for n in together)
+                offset = 0
+                for n in together:
+                    place(n, count, sequences, offset)
+                    offset += n
+                sequences += count
+                lengths = [n for n in lengths if left[n]]
+                reduced = True
 
     # Best fit by falling length. Sequences with equal room stay together as
     # (room, first sequence, count), sorted by room.
