@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from datetime import date
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -24,7 +26,9 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, date) or hasattr(v, "tzinfo"):
         try:
             ts = pd.Timestamp(v)
             if ts.tzinfo is not None:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import compare, duck
-from tributary.plans import bank, colours, enrichment, landing, lookups, text, users
+from tributary.plans import bank, colours, enrichment, landing, lookups, overview, text, users
 
 LOOKUPS = lookups.lookup_sql()
 
@@ -23,6 +23,7 @@ CASES = {
     "encode_balances": (bank.encode_balances_job, bank.ENCODE_BALANCES_SQL),
     "balance_as_of": (bank.balance_as_of_job, bank.BALANCE_AS_OF_SQL),
     "bank_balance_changelog": (bank.bank_balance_changelog_job, bank.BANK_BALANCE_CHANGELOG_SQL),
+    "account_statements": (bank.account_statements_job, bank.ACCOUNT_STATEMENTS_SQL),
     "late_transactions": (bank.late_transactions_job, bank.LATE_TRANSACTIONS_SQL),
     "repeated_transactions": (bank.repeated_transactions_job, bank.REPEATED_TRANSACTIONS_SQL),
     "event_balances": (bank.event_balances_job, bank.EVENT_BALANCES_SQL),
@@ -32,6 +33,7 @@ CASES = {
     "user_table_snapshot": (users.user_table_snapshot_job, users.USER_TABLE_SNAPSHOT_SQL),
     "user_table_as_of": (users.user_table_as_of_job, users.USER_TABLE_AS_OF_SQL),
     "live_users_per_tier": (users.live_users_per_tier_job, users.LIVE_USERS_PER_TIER_SQL),
+    "user_profile_history": (users.user_profile_history_job, users.USER_PROFILE_HISTORY_SQL),
     "deleted_users": (users.deleted_users_job, users.DELETED_USERS_SQL),
     "favourite_colour_counts": (colours.favourite_colour_counts_job, colours.FAVOURITE_COLOUR_COUNTS_SQL),
     "favourite_colour_changelog": (colours.favourite_colour_changelog_job, colours.FAVOURITE_COLOUR_CHANGELOG_SQL),
@@ -52,6 +54,7 @@ CASES = {
     "enrich_purchases_as_of_left": (enrichment.enrich_purchases_as_of_left_job,
                                     enrichment.ENRICH_PURCHASES_AS_OF_LEFT_SQL),
     "unmatched_purchases": (enrichment.unmatched_purchases_job, enrichment.UNMATCHED_PURCHASES_SQL),
+    "sales_per_tier": (enrichment.sales_per_tier_job, enrichment.SALES_PER_TIER_SQL),
     "purchases_per_user": (enrichment.purchases_per_user_job, enrichment.PURCHASES_PER_USER_SQL),
     "order_enrichment_inner": (enrichment.order_enrichment_inner_job, enrichment.ORDER_ENRICHMENT_INNER_SQL),
     "order_enrichment_left": (enrichment.order_enrichment_left_job, enrichment.ORDER_ENRICHMENT_LEFT_SQL),
@@ -61,6 +64,7 @@ CASES = {
     "lookup_colour_count": (lookups.lookup_colour_count_job, LOOKUPS["lookup_colour_count"]),
     "serve_lookups": (lookups.serve_lookups_job, LOOKUPS["serve_lookups"]),
     "lookups_as_requested": (lookups.lookups_as_requested_job, LOOKUPS["lookups_as_requested"]),
+    "user_overview": (overview.user_overview_job, overview.USER_OVERVIEW_SQL),
     "partition_offsets": (landing.partition_offsets_job, landing.PARTITION_OFFSETS_SQL),
 }
 

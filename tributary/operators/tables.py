@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 from tributary.sources.records import LOG_ORDER
 
 
@@ -42,6 +43,33 @@ def table_as_of(df: DataFrame, as_of, time_col: str = "timestamp", **kwargs) ->
     return latest_by_key(df.where(F.col(time_col) <= F.lit(as_of).cast("timestamp")), **kwargs)
 
 
+def table_history(df: DataFrame, key: str = "key", value: str = "value", time: str = "timestamp",
+                  order: list[str] | None = None, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+    """Every value a key had, with the time span in which it was current.
+
+    Returns ``key, value, valid_from, valid_to``; ``valid_to`` is exclusive and
+    null while the value is current. Of several records at one instant only
+    the last in ``order`` was ever seen. A record that repeats the value starts
+    no new span, and a tombstone ends one. At any instant, the spans around it
+    hold what :func:`table_as_of` returns.
+
+    The value before and the change after each record are carried along with
+    :func:`~tributary.operators.scan.running`, so a key that changes all the
+    time is spread over many tasks.
+    """
+    ties = [c for c in (order or LOG_ORDER) if c != time]
+    last = F.max(F.struct(*ties, F.col(value).alias("v"))).getField("v")
+    seen = df.where(F.col(key).isNotNull()).groupBy(key, F.col(time).alias("valid_from")).agg(last.alias(value))
+    # Wrapped in a struct, so that a tombstone counts as a record.
+    seen = running(seen, [key], ["valid_from"], {"before": Running("last", F.struct(F.col(value).alias("v")))},
+                   rows_per_slice, inclusive=False)
+    changes = seen.where(~F.col("before.v").eqNullSafe(F.col(value))).select(
+        key, value, "valid_from", (-F.unix_micros("valid_from")).alias("backwards"))
+    spans = running(changes, [key], ["backwards"], {"valid_to": Running("last", F.col("valid_from"))},
+                    rows_per_slice, inclusive=False)
+    return spans.where(F.col(value).isNotNull()).select(key, value, "valid_from", "valid_to")
+
+
 def lookup(requests: DataFrame, table: DataFrame, request_key: str | Column,
            table_key: str = "key", found: str = "found") -> DataFrame:
     """Answer point lookups: every request row, with the table row whose key

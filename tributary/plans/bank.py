@@ -148,6 +148,24 @@ def bank_balance_changelog(records: DataFrame, rows_per_slice: int = DEFAULT_ROW
                       *(["timestamp"] if keep_timestamp else []))
 
 
+def account_statements(records: DataFrame) -> DataFrame:
+    """Daily statements: ``key, day, transactions, opening, paid_in, paid_out, closing``.
+
+    A transaction is booked on the UTC day of its log time. Days without any
+    give no row. Only daily sums are ordered, one row per account and day, so
+    a busy account's records are never sorted.
+    """
+    day = F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone()))
+    amount = F.col("amount")
+    daily = valid_transactions(records, keep=["timestamp"]).groupBy("key", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(F.greatest(amount, F.lit(0))).alias("paid_in"),
+        F.sum(F.least(amount, F.lit(0))).alias("paid_out"))
+    closing = F.sum(F.col("paid_in") + F.col("paid_out")).over(Window.partitionBy("key").orderBy("day"))
+    return daily.withColumn("closing", closing).select(
+        "key", "day", "transactions", (F.col("closing") - F.col("paid_in") - F.col("paid_out")).alias("opening"),
+        "paid_in", "paid_out", "closing")
+
+
 def late_transactions(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Valid transactions older than the newest time already seen for their
     account: ``partition, offset, key, time, max_time_before, lag_ms``."""
@@ -314,6 +332,11 @@ def bank_balance_changelog_job(spark, folder):
     return bank_balance_changelog(_tx(spark, folder))
 
 
+def account_statements_job(spark, folder):
+    """Run :func:`account_statements` over the tables in ``folder``."""
+    return account_statements(_tx(spark, folder))
+
+
 def late_transactions_job(spark, folder):
     """Run :func:`late_transactions` over the tables in ``folder``."""
     return late_transactions(_tx(spark, folder))
@@ -436,6 +459,19 @@ WINDOW w AS (PARTITION BY key ORDER BY "timestamp", partition, "offset"
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH daily AS (
+  SELECT key, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS transactions,
+         coalesce(sum(amount) FILTER (amount > 0), 0) AS paid_in, coalesce(sum(amount) FILTER (amount < 0), 0) AS paid_out
+  FROM ({DECODED_TRANSACTIONS_SQL}) WHERE valid AND key IS NOT NULL GROUP BY ALL
+)
+SELECT key, day, transactions, paid_in::BIGINT AS paid_in, paid_out::BIGINT AS paid_out,
+       coalesce(sum(paid_in + paid_out) OVER (PARTITION BY key ORDER BY day
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS opening,
+       (sum(paid_in + paid_out) OVER (PARTITION BY key ORDER BY day))::BIGINT AS closing
+FROM daily
+"""
+
 BALANCE_CHANGELOG_WITH_TIMESTAMP_SQL = f"""
 SELECT partition, "offset", key, "timestamp",
        count(*) OVER w::BIGINT AS count,

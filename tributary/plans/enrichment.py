@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.joins import dimension_table, enrich, enrich_as_of
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
+from tributary.plans.users import profile_tier
 from tributary.sources.records import distinct_records, read_records, read_table
 
 USER_PURCHASES = "user_purchases"
@@ -112,6 +113,38 @@ def enrich_purchases_as_of(purchase_records: DataFrame, user_changes: DataFrame,
                       joined_value(F.col("purchase"), F.col("user_value")).alias("value"))
 
 
+# Decimal digits of a purchase's total: at most 12 before the point, 2 after it.
+TOTAL_PATTERN = r"\A[0-9]{1,12}\.[0-9]{2}\z"
+
+
+def purchase_total(purchase: Column) -> Column:
+    """The ``total=`` part of a purchase such as ``order=7;qty=1;total=9.50``, null unless it is an amount."""
+    text = F.regexp_extract(purchase, "(?:^|;)total=([^;]*)", 1)
+    return F.when(text.rlike(TOTAL_PATTERN), text.cast("decimal(14,2)"))
+
+
+def sales_per_tier(purchase_records: DataFrame, user_changes: DataFrame,
+                   rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+    """``tier, purchases, revenue`` by the tier that each buyer had when buying (null for none).
+
+    A purchase sent again, with equal key and value, counts once, at its first
+    log time. Only keys, digests and totals are shuffled to find those, never
+    the purchase texts; likewise, only tiers of the profiles.
+    """
+    totals = purchase_records.where(F.col("key").isNotNull()).select(
+        "key", F.unhex(F.sha2("value", 256)).alias("digest"), purchase_total(F.col("value")).alias("total"), "timestamp")
+    once = totals.where(F.col("total").isNotNull()).groupBy("key", "digest", "total").agg(F.min("timestamp").alias("timestamp"))
+    tiers = user_changes.where(F.col("key").isNotNull()).select(
+        "key", "timestamp", "partition", "offset", profile_tier(F.col("value")).alias("value"))
+    # The latest record at the purchase's own instant still counts.
+    events = once.withColumns({"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("bigint"), "late": F.lit(1)})
+    order = ["timestamp", "late", "partition", "offset", "digest"]
+    updates = tiers.withColumns({"late": F.lit(0), "digest": F.lit(None).cast("binary")})
+    bought = enrich_as_of(events, updates, "key", order, rows_per_slice=rows_per_slice, out="tier")
+    return bought.groupBy("tier").agg(F.count(F.lit(1)).alias("purchases"),
+                                      F.sum("total").cast("decimal(38,2)").alias("revenue"))
+
+
 def unmatched_purchases(purchase_records: DataFrame, user_changes: DataFrame) -> DataFrame:
     """Purchases whose key has no present user: ``partition, offset, key,
     value, timestamp, deleted`` (true when the user's newest record is a
@@ -210,6 +243,11 @@ def unmatched_purchases_job(spark, folder):
     return unmatched_purchases(_purchases(spark, folder), _users(spark, folder))
 
 
+def sales_per_tier_job(spark, folder):
+    """Run :func:`sales_per_tier` over the tables in ``folder``."""
+    return sales_per_tier(_purchases(spark, folder), _users(spark, folder))
+
+
 def purchases_per_user_job(spark, folder):
     """Run :func:`purchases_per_user` over the tables in ``folder``."""
     return purchases_per_user(_purchases(spark, folder))
@@ -285,6 +323,26 @@ SELECT partition, "offset", key, 'Purchase=' || purchase || ',UserInfo=' || info
 FROM m WHERE info IS NOT NULL
 """
 
+SALES_PER_TIER_SQL = f"""
+WITH parts AS (
+  SELECT *, list_filter(string_split(value, ';'), lambda p: starts_with(p, 'total='))[1] AS part FROM ({PURCHASES_SQL})
+),
+once AS (
+  SELECT key, "timestamp", CAST(substr(part, 7) AS DECIMAL(14, 2)) AS total FROM parts
+  WHERE regexp_full_match(part, 'total=[0-9]{{1,12}}\\.[0-9]{{2}}')
+  QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", partition, "offset") = 1
+),
+bought AS (
+  SELECT total, (SELECT value FROM user_profiles u WHERE u.key = once.key AND u."timestamp" <= once."timestamp"
+                 ORDER BY u."timestamp" DESC, u.partition DESC, u."offset" DESC LIMIT 1) AS profile
+  FROM once
+)
+SELECT CASE WHEN json_valid(profile) AND json_type(profile) = 'OBJECT' AND json_type(profile, '$.tier') = 'VARCHAR'
+            THEN json_extract_string(profile, '$.tier') END AS tier,
+       count(*)::BIGINT AS purchases, sum(total)::DECIMAL(38, 2) AS revenue
+FROM bought GROUP BY 1
+"""
+
 UNMATCHED_PURCHASES_SQL = f"""
 WITH newest AS (
   SELECT key, value FROM (SELECT DISTINCT * FROM user_profiles WHERE key IS NOT NULL)

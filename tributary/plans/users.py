@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.json import json_text_member, parse_json_object
 from tributary.operators.aggregates import count_current
-from tributary.operators.tables import latest_by_key, table_as_of
+from tributary.operators.tables import latest_by_key, table_as_of, table_history
 from tributary.sources import store
 from tributary.sources.records import LOG_ORDER, read_records
 
@@ -33,6 +33,11 @@ def user_table_as_of(changes: DataFrame, as_of) -> DataFrame:
     return table_as_of(changes, as_of, order=LOG_ORDER).select(*SNAPSHOT_COLUMNS)
 
 
+def user_profile_history(changes: DataFrame) -> DataFrame:
+    """Every profile each user had: ``key, value, valid_from, valid_to``, null while it is current."""
+    return table_history(changes)
+
+
 def profile_tier(value) -> F.Column:
     """The ``tier`` member of a JSON object profile when it is text, else null."""
     return json_text_member(parse_json_object(value), "tier")
@@ -126,6 +131,11 @@ def user_table_as_of_job(spark, folder, as_of: str = DEFAULT_AS_OF):
     return user_table_as_of(_changes(spark, folder), as_of)
 
 
+def user_profile_history_job(spark, folder):
+    """Run :func:`user_profile_history` over the tables in ``folder``."""
+    return user_profile_history(_changes(spark, folder))
+
+
 def live_users_per_tier_job(spark, folder):
     """Run :func:`live_users_per_tier` over the tables in ``folder``."""
     return live_users_per_tier(_changes(spark, folder))
@@ -153,6 +163,23 @@ QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, partition
    AND value IS NOT NULL
 """
 
+USER_PROFILE_HISTORY_SQL = """
+WITH seen AS (
+  SELECT key, "timestamp", value FROM user_profiles WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key, "timestamp" ORDER BY partition DESC, "offset" DESC) = 1
+),
+changes AS (
+  SELECT * FROM seen
+  QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY key ORDER BY "timestamp")
+),
+spans AS (
+  SELECT key, value, "timestamp" AS valid_from,
+         lead("timestamp") OVER (PARTITION BY key ORDER BY "timestamp") AS valid_to
+  FROM changes
+)
+SELECT * FROM spans WHERE value IS NOT NULL
+"""
+
 DELETED_USERS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM user_profiles WHERE key IS NOT NULL),
 newest AS (
