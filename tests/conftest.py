@@ -46,3 +46,11 @@ def records(spark):
 def at(i: int) -> str:
     """Log time of the i-th record in a test log: one second apart."""
     return f"2026-02-01T00:{i // 60:02d}:{i % 60:02d}"
+
+
+def undo_last_commit(checkpoint: str) -> None:
+    """As after a crash between writing a batch and recording it: the batch runs again."""
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")

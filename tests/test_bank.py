@@ -119,10 +119,22 @@ def test_merge_counts_records_that_land_late(spark, records, tmp_path):
         assert (merged["count"], merged["balance"]) == (2, 11)
 
 
+def test_merge_writes_only_changed_accounts(spark, records, tmp_path):
+    table = str(tmp_path / "balances")
+    first = [(f"a{i}", tx(1, "2026-02-01T00:00:00Z"), 0, i, at(i)) for i in range(50)]
+    bank.merge_balances(spark, table, records(first))
+    more = [("a7", tx(5, "2026-02-01T00:00:00Z"), 0, 50, at(50)), ("new", tx(2, "2026-02-01T00:00:00Z"), 0, 51, at(51)),
+            ("a8", "{bad", 0, 52, at(52))]
+    for _ in range(2):
+        bank.merge_balances(spark, table, records(more))
+    written = spark.read.parquet(f"{table}/balances/changes")
+    assert {r.batch_id: r["count"] for r in written.groupBy("batch_id").count().collect()} == {0: 50, 1: 2}
+
+
 def test_merge_fails_if_committed_balances_are_missing(spark, records, tmp_path):
     row = ("a", tx(100, "2026-02-01T00:00:00Z"), 0, 0, at(0))
     bank.merge_balances(spark, str(tmp_path / "balances"), records([row]))
-    (tmp_path / "balances/v=1/balances").rename(tmp_path / "elsewhere")
+    (tmp_path / "balances/balances/changes/batch_id=0").rename(tmp_path / "elsewhere")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         bank.merge_balances(spark, str(tmp_path / "balances"), records([row]))
 
@@ -145,12 +157,23 @@ def test_a_time_ends_with_its_z(spark, records):
 
 
 @pytest.mark.parametrize(("amount", "expected"), [
-    ("12d", 0), ("12f", 0), ("9007199254740993.5", 9007199254740993), (99999999999999999999, 0), ("-40.9", -40)])
+    ("12d", 0), ("12f", 0), ("9007199254740993.5", 9007199254740993), (99999999999999999999, 0), ("-40.9", -40),
+    ("12.9999999999", 12), ("-0.9999999999", 0), (9223372036854775808, 0), ("9223372036854775808", 0), ("1.29e1", 12), (" +7 ", 7), (".5", 0)])
 def test_amounts_are_exact_or_nothing(spark, records, amount, expected):
     value = json.dumps({"amount": amount, "time": "2026-02-01T00:00:00Z"})
     assert bank.decode_transactions(records([("a", value, 0, 0, at(0))])).first()["amount"] == expected
 
 
+def test_statements_carry_over_and_end_at_the_balance(spark, data_dir):
+    log = bank.read_records(spark, f"{data_dir}/sf0.001", "bank_transactions")
+    rows = sorted(bank.account_statements(log).collect(), key=lambda r: (r.key, r.day))
+    for before, row in zip([None, *rows], rows):
+        assert row.opening == (before.closing if before and before.key == row.key else 0)
+        assert row.closing == row.opening + row.paid_in + row.paid_out
+    last = {r.key: r.closing for r in rows}
+    assert last == {r.key: r.balance for r in bank.bank_balance(log).collect()}
+
+
 def test_balance_as_of_the_last_record_is_the_balance(spark, data_dir):
     log = bank.read_records(spark, f"{data_dir}/sf0.001", "bank_transactions")
     last = log.agg(F.max("timestamp")).first()[0]

@@ -1,5 +1,8 @@
 """Purchase enrichment against the current table and as of each purchase."""
 
+import random
+from datetime import datetime, timezone
+
 import pytest
 
 from conftest import at
@@ -77,6 +80,29 @@ def test_tiers_fall_to_zero(spark, records):
     assert got == {"gold": 0, "Gold": 0, "silver": 1, None: 1}
 
 
+def test_history_agrees_with_the_table_at_every_instant(spark, records):
+    rng = random.Random(2)
+    log = records([(rng.choice(["u1", "u2", "U1", None]), rng.choice([None, "", "x", "y"]), rng.randrange(2), i, at(i // 3))
+                   for i in range(90)])
+    history = users.user_profile_history(log).collect()
+    for i in range(31):
+        now = datetime.fromisoformat(at(i)).replace(tzinfo=timezone.utc).timestamp()
+        spans = sorted((r.key, r.value) for r in history if r.valid_from.timestamp() <= now and (
+            r.valid_to is None or r.valid_to.timestamp() > now))
+        table = users.user_table_as_of(log, f"{at(i)}Z")
+        assert spans == sorted((r.key, r.value) for r in table.collect())
+    assert all(a.value != b.value for a in history for b in history if a.key == b.key and a.valid_to == b.valid_from)
+
+
+def test_a_purchase_sells_once_to_the_tier_of_its_time(spark, records):
+    profiles = records([("u", '{"tier":"gold"}', 0, 0, at(1)), ("u", '{"tier":"silver"}', 0, 1, at(5)), ("v", "plain text", 0, 2, at(0))])
+    sales = records([("u", "qty=1;total=1.50;total=9.99", 0, 0, at(4)), ("u", "qty=1;total=1.50;total=9.99", 0, 1, at(8)),
+                     ("u", "total=2.00", 0, 2, at(5)), ("u", "total=3.00", 0, 3, at(0)), ("v", "total=4.00", 0, 4, at(3)),
+                     ("u", "total=5.0", 0, 5, at(3)), ("u", "subtotal=6.00", 0, 6, at(3)), (None, "total=7.00", 0, 7, at(3))])
+    got = {r.tier: (r.purchases, str(r.revenue)) for r in enrichment.sales_per_tier(sales, profiles).collect()}
+    assert got == {"gold": (1, "1.50"), "silver": (1, "2.00"), None: (2, "7.00")}
+
+
 def test_merge_user_table_applies_deletes_and_reruns(spark, records, tmp_path):
     rows = [("a", "1", 0, 0, at(0)), ("b", "2", 0, 1, at(1)), ("a", None, 0, 2, at(2)), ("c", "3", 0, 3, at(3))]
     table = str(tmp_path / "users")

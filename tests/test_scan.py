@@ -39,6 +39,18 @@ def test_running_matches_brute_force(spark):
             assert g == e, (seed, slicing, inclusive)
 
 
+def test_a_scan_continues_from_where_another_ended(spark):
+    df = spark.createDataFrame(rows(4), "key string, pos long, v long")
+    aggs = {"s": Running("sum", F.col("v")), "m": Running("max", F.col("v")), "l": Running("last", F.col("v"))}
+    whole = running(df, ["key"], ["pos"], aggs)
+    early = whole.where("pos < 150")
+    opening = early.groupBy("key").agg(*[F.max_by(name, "pos").alias(name) for name in aggs])
+    for inclusive in (True, False):
+        late = running(df.where("pos >= 150"), ["key"], ["pos"], aggs, 30, inclusive, opening)
+        expected = running(df, ["key"], ["pos"], aggs, inclusive=inclusive).where("pos >= 150")
+        assert sorted(map(str, late.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_a_hot_key_is_cut_evenly_despite_bursts_and_outliers(spark):
     # One key; nine in ten rows at one instant, and one row far in the future.
     log = [("hot", 5 if i % 10 else i, i) for i in range(20_000)] + [("hot", 10**12, 0)]

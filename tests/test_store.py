@@ -1,5 +1,7 @@
 """A materialised store reads only committed batches, newest batch first."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tributary.sources import store
@@ -27,6 +29,15 @@ def test_only_committed_batches_count(spark, tmp_path):
     assert store.latest_snapshot(spark, s) == 1
 
 
+def test_a_lost_committed_batch_is_an_error(spark, tmp_path):
+    s = str(tmp_path / "store")
+    for batch, row in enumerate([("a", 1), ("b", 1)]):
+        store.write_batch(spark.createDataFrame([row], SCHEMA), s, batch)
+    (tmp_path / "store/changes/batch_id=0").rename(tmp_path / "elsewhere")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        store.current(spark, s, ["key"], spark.createDataFrame([], SCHEMA).schema)
+
+
 def test_snapshot_keeps_deletions(spark, tmp_path):
     s = str(tmp_path / "users")
     schema_ddl = "key string, value string"

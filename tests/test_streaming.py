@@ -5,10 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import at
+from conftest import at, undo_last_commit
 from tributary.operators import ranges
 from tributary.plans import bank, colours, text, users
-from tributary.streaming import jobs
+from tributary.streaming import changelogs, jobs
 from tributary.streaming.runner import run_to_end
 
 
@@ -26,6 +26,12 @@ def run(queries):
         run_to_end(q)
 
 
+def count_colours(spark, src, base):
+    """Stage one file of votes after the other, and count after each run."""
+    run(changelogs.stage_votes(spark, src, f"{base}/votes", f"{base}/ck-votes", max_files=1))
+    run(jobs.favourite_colour_stream(spark, f"{base}/votes", f"{base}/store", f"{base}/ck"))
+
+
 def test_word_count_stream_survives_restart_and_copies(spark, records, land, tmp_path):
     src, base = str(tmp_path / "src"), str(tmp_path)
     pieces = [[(None, "a b a", 0, 0, at(0)), (None, "B", 0, 1, at(1))],
@@ -38,6 +44,13 @@ def test_word_count_stream_survives_restart_and_copies(spark, records, land, tmp
     got = sorted(tuple(r) for r in jobs.word_counts(spark, f"{base}/store").collect())
     batch = sorted(tuple(r) for r in text.word_count(records([r for p in pieces for r in p])).collect())
     assert got == batch == [("", 2), ("a", 4), ("b", 3), ("c", 2)]
+    saved = jobs.checkpointed_word_counts(spark, f"{base}/ck")
+    assert saved.dtypes == [("word", "string"), ("count", "bigint")]
+    assert sorted(map(tuple, saved.collect())) == got
+    # The stream can go on after its checkpoint was read.
+    land(src, [[(None, "c", 1, 4, at(6))]], start=3)
+    run(jobs.word_count_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
+    assert sorted(map(tuple, jobs.checkpointed_word_counts(spark, f"{base}/ck").collect())) == [("", 2), ("a", 4), ("b", 3), ("c", 3)]
 
 
 def test_colour_counts_fall_across_batches(spark, records, land, tmp_path):
@@ -48,16 +61,17 @@ def test_colour_counts_fall_across_batches(spark, records, land, tmp_path):
     # an older vote by ann arrives last and must not replace her newer one
     pieces.append([(None, "ann,green", 1, 0, at(2))])
     land(src, pieces[:4])
-    run(jobs.favourite_colour_stream(spark, src, f"{base}/store", f"{base}/votes", f"{base}/ck", max_files=1))
+    count_colours(spark, src, base)
     mid = {r.colour: r["count"] for r in jobs.colour_counts(spark, f"{base}/store").collect()}
     assert mid == {"blue": 0, "green": 1, "red": 1}
     land(src, pieces[4:], start=4)
-    run(jobs.favourite_colour_stream(spark, src, f"{base}/store", f"{base}/votes", f"{base}/ck", max_files=1))
+    count_colours(spark, src, base)
     got = {r.colour: r["count"] for r in jobs.colour_counts(spark, f"{base}/store").collect()}
     everything = records([r for p in pieces for r in p])
     assert got == {r.colour: r["count"] for r in colours.favourite_colour_counts(everything).collect()}
     assert got == {"blue": 0, "green": 1, "red": 2}
-    assert spark.read.parquet(f"{base}/votes").count() == colours.colour_vote_stream(everything).count()
+    staged = changelogs.staged_votes(spark.read.parquet(f"{base}/votes"))
+    assert staged.count() == colours.colour_vote_stream(everything).count()
 
 
 def test_user_table_stream_applies_tombstones_in_log_order(spark, records, land, tmp_path):
@@ -83,16 +97,17 @@ def test_bank_balance_stream_store_and_records_agree(spark, records, land, tmp_p
               [("a", tx(5, "2026-02-01T00:00:01Z"), 0, 2, at(2)), ("a", tx(10, "2026-02-01T00:00:05Z"), 0, 0, at(0))],
               [("b", tx("7.5", "2026-02-01T00:00:09.250Z"), 1, 0, at(3))]]
     land(src, pieces[:1])
-    run(jobs.bank_balance_stream(spark, src, f"{base}/store", f"{base}/out", f"{base}/ck", max_files=1))
+    run(jobs.bank_balance_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
     land(src, pieces[1:], start=1)
-    run(jobs.bank_balance_stream(spark, src, f"{base}/store", f"{base}/out", f"{base}/ck", max_files=1))
+    run(jobs.bank_balance_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
     run(jobs.quarantine_transactions(spark, src, f"{base}/rejects", f"{base}/rck", max_files=1))
     got = sorted(tuple(r) for r in jobs.balances(spark, f"{base}/store").collect())
     everything = records([r for p in pieces for r in p])
     assert got == sorted(tuple(r) for r in bank.bank_balance(everything).collect())
     assert [(r[0], r[1], r[2]) for r in got] == [("a", 2, 15), ("b", 1, 7)]
-    out = spark.read.parquet(f"{base}/out")
-    last = {r.key: r.value for r in out.groupBy("key").agg(F.max_by("value", "batch_id").alias("value")).collect()}
+    out = bank.balance_records(spark, f"{base}/store")
+    assert out.count() == 3
+    last = {r.key: r.value for r in out.groupBy("key").agg(F.max("value").alias("value")).collect()}
     assert last["b"] == '{"count":1,"balance":7,"time":"2026-02-01T00:00:09.250Z"}'
     assert spark.read.parquet(f"{base}/rejects").select("offset", "reason").collect()[0] == (1, "bad JSON")
 
@@ -130,21 +145,33 @@ def test_enrichment_stream_sees_table_updates(spark, records, land, tmp_path):
     ]
 
 
+def test_a_replayed_enrichment_reads_the_users_it_read_before(spark, records, land, tmp_path):
+    base = str(tmp_path)
+    land(f"{base}/users-src", [[("u1", "Ann", 0, 0, at(0))]])
+    land(f"{base}/buys-src", [[("u1", "book", 0, 0, at(1)), ("u2", "pen", 0, 1, at(2))]])
+
+    def enrich():
+        run(jobs.enrich_purchases_stream(spark, f"{base}/buys-src", f"{base}/users", f"{base}/out", f"{base}/ck"))
+        return sorted(map(tuple, jobs.enriched_purchases(spark, f"{base}/out").collect()))
+
+    run(jobs.user_table_stream(spark, f"{base}/users-src", f"{base}/users", f"{base}/uck"))
+    before = enrich()
+    land(f"{base}/users-src", [[("u1", "Anna", 0, 1, at(3)), ("u2", "Bob", 0, 2, at(3))]], start=1)
+    run(jobs.user_table_stream(spark, f"{base}/users-src", f"{base}/users", f"{base}/uck"))
+    undo_last_commit(f"{base}/ck")
+    assert enrich() == before
+
+
 def test_a_replayed_batch_does_not_change_the_store(spark, records, land, tmp_path):
     """Drop the last commit from the checkpoint, as a crash after the sink
     wrote but before Spark recorded the batch would; the batch runs again
     under the same id and overwrites its own folder."""
-    import os
-
     src, base = str(tmp_path / "src"), str(tmp_path)
     pieces = [[(None, "x y", 0, 0, at(0))], [(None, "y z", 0, 1, at(1))]]
     land(src, pieces)
     run(jobs.word_count_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
     before = sorted(tuple(r) for r in jobs.word_counts(spark, f"{base}/store").collect())
-    commits = sorted(int(n) for n in os.listdir(f"{base}/ck/commits") if n.isdigit())
-    for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
-        if os.path.exists(f"{base}/ck/commits/{name}"):
-            os.remove(f"{base}/ck/commits/{name}")
+    undo_last_commit(f"{base}/ck")
     run(jobs.word_count_stream(spark, src, f"{base}/store", f"{base}/ck", max_files=1))
     after = sorted(tuple(r) for r in jobs.word_counts(spark, f"{base}/store").collect())
     assert before == after == [("x", 1), ("y", 2), ("z", 1)]
@@ -164,9 +191,9 @@ def test_colour_counts_do_not_depend_on_split_or_arrival_order(spark, records, l
     pieces = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
     src, base = str(tmp_path / "src"), str(tmp_path)
     land(src, pieces[:2])
-    run(jobs.favourite_colour_stream(spark, src, f"{base}/store", f"{base}/votes", f"{base}/ck", max_files=1))
+    count_colours(spark, src, base)
     land(src, pieces[2:], start=2)
-    run(jobs.favourite_colour_stream(spark, src, f"{base}/store", f"{base}/votes", f"{base}/ck", max_files=1))
+    count_colours(spark, src, base)
     got = {r.colour: r["count"] for r in jobs.colour_counts(spark, f"{base}/store").collect()}
     expected = {r.colour: r["count"] for r in colours.favourite_colour_counts(records(rows)).collect()}
     assert got == expected
@@ -195,8 +222,8 @@ def test_per_record_balance_stream_matches_the_batch_changelog(spark, records, l
               [("a", tx(5, "2026-02-01T00:00:09Z"), 0, 2, at(2)), ("a", tx(10, "2026-02-01T00:00:05Z"), 0, 0, at(0)),
                ("b", tx(1, "1969-12-31T23:00:00Z"), 1, 1, at(3))]]
     land(src, pieces)
-    run(jobs.bank_balance_changelog_stream(spark, src, f"{base}/out", f"{base}/ck", max_files=1))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/out").drop("batch_id").collect())
+    run(changelogs.bank_balance_changelog_stream(spark, src, f"{base}/out", f"{base}/ck", max_files=1))
+    got = sorted(tuple(r) for r in changelogs.balance_updates(spark, f"{base}/out").collect())
     everything = records([r for p in pieces for r in p])
     expected = sorted(tuple(r) for r in bank.bank_balance_changelog(everything).collect())
     assert got == expected

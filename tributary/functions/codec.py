@@ -27,14 +27,12 @@ def coerce_int(member: Column) -> Column:
     null, an array, an object) and an absent member give 0, as does a number
     beyond 64 bits. Nothing wraps or is rounded.
     """
-    as_long = F.try_variant_get(member, "$", "bigint")
-    as_decimal = F.try_variant_get(member, "$", "decimal(38,9)").try_cast("bigint")
-    as_double = F.try_variant_get(member, "$", "double").try_cast("bigint")
     text = F.try_variant_get(member, "$", "string")
-    from_text = F.when(text.rlike(NUMBER_PATTERN), F.coalesce(
-        text.try_cast("decimal(38,9)").try_cast("bigint"), text.try_cast("double").try_cast("bigint")))
-    number = F.when(F.schema_of_variant(member) == "STRING", from_text).otherwise(
-        F.coalesce(as_long, as_decimal, as_double))
+    # Only the digits before the point are cast, as a cast to decimal may round up.
+    whole = F.regexp_extract(text, r"\A\s*([+-]?\d*)", 1).try_cast("bigint")
+    with_exponent = text.try_cast("decimal(38,18)").try_cast("bigint")
+    from_text = F.when(text.rlike(NUMBER_PATTERN), F.when(text.rlike("[eE]"), with_exponent).otherwise(whole))
+    number = F.when(F.schema_of_variant(member) == "STRING", from_text).otherwise(F.try_variant_get(member, "$", "bigint"))
     return F.coalesce(number, F.lit(0).cast("bigint"))
 
 

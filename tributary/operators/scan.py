@@ -71,13 +71,29 @@ def _combine(kind: str, column: Column, window) -> Column:
     return F.max(column).over(window)
 
 
+def _continued(kind: str, opening: Column, carried: Column, order: list[str], rows: DataFrame) -> Column:
+    """What a slice inherits from the slices before it and from an earlier scan."""
+    if kind == "sum":
+        return F.when(opening.isNull(), carried).otherwise(opening + F.coalesce(carried, F.lit(0)))
+    if kind == "max":
+        return F.greatest(opening, carried)
+    # An opening value is older than all rows, and null sorts first.
+    oldest = F.struct(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in order])
+    return F.coalesce(carried, F.when(opening.isNotNull(), F.struct(oldest.alias("o"), opening.alias("v"))))
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggregates: dict[str, Running],
-            rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, inclusive: bool = True) -> DataFrame:
+            rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, inclusive: bool = True,
+            opening: DataFrame | None = None) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``keys`` must not be null. ``order`` must be a total order within a key.
     With ``inclusive`` the frame ends at the current row, else just before it.
     Running sums start at 0; a max or last over an empty frame is null.
+
+    ``opening`` continues an earlier scan: it has one row for each key seen
+    there, with the value that each aggregate ended with, under its name. It
+    is joined to the slices' summaries, never to the rows.
     """
     order_struct = F.struct(*[F.col(c) for c in order])
     rows = cut_into_slices(df, keys, order, rows_per_slice)
@@ -87,6 +103,10 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggregates: dict[s
     carry = summaries.select(
         *keys, SLICE,
         *[_combine(a.kind, F.col(name), before).alias(f"__carry_{name}") for name, a in aggregates.items()])
+    if opening is not None:
+        carry = carry.join(opening.select(*keys, *[F.col(n).alias(f"__open_{n}") for n in aggregates]), keys, "left").select(
+            *keys, SLICE, *[_continued(a.kind, F.col(f"__open_{n}"), F.col(f"__carry_{n}"), order, rows).alias(f"__carry_{n}")
+                            for n, a in aggregates.items()])
     joined = rows.join(carry, on=[*keys, SLICE], how="inner")
     end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

@@ -22,10 +22,10 @@ from tributary.functions.codec import (coerce_int, epoch, instant_text, parse_ut
                                        truncate_to_millis)
 from tributary.functions.json import json_member, json_text_member, parse_json_object
 from tributary.operators.records import evaluate_once
-from tributary.operators import ranges
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 from tributary.operators.sketches import approx_quantiles
-from tributary.sources import store
+from tributary.session import materialize
+from tributary.sources.kept import Batch, Table, apply_batch, read_kept
 from tributary.sources.records import distinct_records, read_records, read_table, spread
 
 BANK_TRANSACTIONS = "bank_transactions"
@@ -133,16 +133,19 @@ def balance_as_of(records: DataFrame, as_of) -> DataFrame:
 
 
 def bank_balance_changelog(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-                           keep_timestamp: bool = False) -> DataFrame:
+                           keep_timestamp: bool = False, opening: DataFrame | None = None) -> DataFrame:
     """The account's state after every valid transaction, in log order:
     ``partition, offset, key, count, balance, time`` (and the record's
-    ``timestamp`` with ``keep_timestamp``)."""
+    ``timestamp`` with ``keep_timestamp``). Accounts continue from the
+    balances in ``opening``, if given."""
     tx = valid_transactions(records, keep=["timestamp"])
+    if opening is not None:
+        opening = opening.withColumnRenamed("time", "max_time")
     out = running(tx, ["key"], ["timestamp", "partition", "offset"], {
         "count": Running("sum", F.lit(1)),
         "balance": Running("sum", F.col("amount")),
         "max_time": Running("max", F.col("time")),
-    }, rows_per_slice=rows_per_slice)
+    }, rows_per_slice=rows_per_slice, opening=opening)
     return out.select("partition", "offset", "key", F.col("count").cast("bigint"),
                       F.col("balance").cast("bigint"), F.greatest(F.col("max_time"), epoch()).alias("time"),
                       *(["timestamp"] if keep_timestamp else []))
@@ -250,45 +253,39 @@ def event_balances(events: DataFrame) -> DataFrame:
 
 # Incremental upsert ------------------------------------------------------------
 
+def _changed_balances(batch: Batch) -> DataFrame:
+    """Balances with a batch's transactions added: counts and amounts add, the time takes the later value."""
+    new = materialize(fold_balances(valid_transactions(batch.fresh)))
+    return batch.before("balances", new).unionByName(new).groupBy("key").agg(
+        F.sum("count").alias("count"), F.sum("balance").alias("balance"), F.max("time").alias("time"))
+
+
+BALANCE_TABLES = {
+    "balances": Table("key string, count bigint, balance bigint, time timestamp", "key", _changed_balances),
+    # Every changed balance as an output record.
+    "records": Table("key string, value string", None, lambda batch: encode_balances(batch.written("balances"))),
+}
+
+
 def read_balance_table(spark: SparkSession, table: str) -> DataFrame:
-    """The balance table at its latest committed version (empty at version 0)."""
-    df = store.read_version(spark, table, store.latest_version(spark, table), "balances")
-    if df is None:
-        return spark.createDataFrame([], "key string, count bigint, balance bigint, time timestamp")
-    return df.select(*BALANCE_COLUMNS)
+    """The current balances of a table kept by :func:`merge_balances` or a stream (empty before any batch)."""
+    return read_kept(spark, table, "balances", BALANCE_TABLES["balances"])
+
+
+def balance_records(spark: SparkSession, table: str) -> DataFrame:
+    """Every output record written so far: one for each balance that a batch changed."""
+    return read_kept(spark, table, "records", BALANCE_TABLES["records"])
 
 
-def merge_balances(spark: SparkSession, table: str, new_records: DataFrame) -> DataFrame:
+def merge_balances(spark: SparkSession, table: str, new_records: DataFrame, compact_every: int | None = 20) -> DataFrame:
     """Upsert newly arrived transaction records into the balance table at ``table``.
 
-    The table keeps, beside the balances, the ranges of offsets merged so far
-    in every log partition. Records in those ranges are skipped, so a rerun on
-    the same input changes nothing, while a record that lands late, below
-    others already merged, still counts. New valid records are folded per key and combined with
-    the existing rows (counts and balances add, the time takes the later
-    value); keys without new records are carried over unchanged. The result
-    is written as a new version, and the version becomes current only when
-    its commit marker is written.
+    Only the accounts with new records are looked up and written. The table
+    keeps the ranges of offsets merged so far. Records in those are skipped,
+    so a rerun on the same input changes nothing, while a record that lands
+    late, below others already merged, still counts.
     """
-    v = store.latest_version(spark, table)
-    existing = read_balance_table(spark, table)
-    merged_before = store.read_version(spark, table, v, "offsets")
-    if merged_before is None:
-        merged_before = spark.createDataFrame([], ranges.RANGES)
-    fresh = ranges.outside(new_records, merged_before)
-    fresh = fresh.persist()
-    delta = fold_balances(valid_transactions(fresh)).select(
-        "key", F.col("count").alias("__c"), F.col("balance").alias("__b"), F.col("time").alias("__t"))
-    merged = existing.join(delta, "key", "full_outer").select(
-        "key",
-        (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("__c"), F.lit(0))).cast("bigint").alias("count"),
-        (F.coalesce(F.col("balance"), F.lit(0)) + F.coalesce(F.col("__b"), F.lit(0))).cast("bigint").alias("balance"),
-        F.greatest(F.col("time"), F.col("__t")).alias("time"))
-    nxt = v + 1
-    store.write_version_part(merged, table, nxt, "balances")
-    store.write_version_part(ranges.with_offsets_of(merged_before, fresh), table, nxt, "offsets")
-    fresh.unpersist()
-    store.commit_version(spark, table, nxt)
+    apply_batch(new_records, table, BALANCE_TABLES, compact_every=compact_every)
     return read_balance_table(spark, table)
 
 

@@ -83,18 +83,19 @@ def favourite_colour_counts_as_of(votes: DataFrame, as_of) -> DataFrame:
     return favourite_colour_counts(votes.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp")))
 
 
-def _previous_colours(votes: DataFrame, rows_per_slice: int) -> DataFrame:
-    """Kept votes with ``previous``: the user's colour before the vote."""
-    kept = colour_vote_stream(votes)
+def _previous_colours(kept: DataFrame, rows_per_slice: int, users: DataFrame | None = None) -> DataFrame:
+    """Kept votes with ``previous``: the user's colour before the vote. ``users`` has those before all votes."""
+    if users is not None:
+        users = users.withColumnRenamed("colour", "previous")
     return running(kept, ["user"], LOG_ORDER, {"previous": Running("last", F.col("colour"))},
-                   rows_per_slice=rows_per_slice, inclusive=False)
+                   rows_per_slice=rows_per_slice, inclusive=False, opening=users)
 
 
 def colour_count_deltas(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Signed changes per kept vote: ``partition, offset, seq, user, colour,
     delta`` — (old colour, -1, seq 0) when the user had one, then (new
     colour, +1) with seq 1 after a retraction, else seq 0."""
-    prev = _previous_colours(votes, rows_per_slice)
+    prev = _previous_colours(colour_vote_stream(votes), rows_per_slice)
     deltas = regroup_deltas(prev.select("partition", "offset", "timestamp", "user", "previous", "colour"),
                             previous="previous", current="colour", group="colour")
     return deltas.select("partition", "offset", F.col("seq").cast("int"), "user", "colour",
@@ -110,11 +111,20 @@ def favourite_colour_changelog(votes: DataFrame, rows_per_slice: int = DEFAULT_R
     There are only three colours, so a plain window per colour would run on
     three tasks; slices of about ``rows_per_slice`` changes spread them over
     many."""
-    prev = _previous_colours(votes, rows_per_slice)
+    return count_votes(colour_vote_stream(votes), rows_per_slice, keep_timestamp)
+
+
+def count_votes(kept: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, keep_timestamp: bool = False,
+                users: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
+    """:func:`favourite_colour_changelog` from votes that are parsed already.
+
+    It continues from the colours that ``users`` (``user, colour``) had and the
+    ``counts`` (``colour, count``) before these votes, if given."""
+    prev = _previous_colours(kept, rows_per_slice, users)
     deltas = regroup_deltas(prev.select("partition", "offset", "timestamp", "user", "previous", "colour"),
                             previous="previous", current="colour", group="colour")
     out = running(deltas, ["colour"], [*LOG_ORDER, "seq"], {"count": Running("sum", F.col("delta"))},
-                  rows_per_slice=rows_per_slice)
+                  rows_per_slice=rows_per_slice, opening=counts)
     return out.select("partition", "offset", F.col("seq").cast("int"), "colour", F.col("count").cast("bigint"),
                       *(["timestamp"] if keep_timestamp else []))
 
@@ -122,7 +132,7 @@ def favourite_colour_changelog(votes: DataFrame, rows_per_slice: int = DEFAULT_R
 def colour_transitions(votes: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """``from_colour, to_colour, changes, users``: how often users moved
     between colours (repeats of the same colour included)."""
-    prev = _previous_colours(votes, rows_per_slice).where(F.col("previous").isNotNull())
+    prev = _previous_colours(colour_vote_stream(votes), rows_per_slice).where(F.col("previous").isNotNull())
     return prev.groupBy(F.col("previous").alias("from_colour"), F.col("colour").alias("to_colour")).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("user").alias("users"))
 

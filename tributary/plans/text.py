@@ -118,16 +118,18 @@ def text_line_rejects(lines: DataFrame) -> DataFrame:
     return distinct_records(bad).withColumn("reason", F.lit("null value"))
 
 
-def word_count_changelog(lines: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+def word_count_changelog(lines: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+                         opening: DataFrame | None = None) -> DataFrame:
     """One update per token occurrence, in log order: ``partition, offset,
     position, word, count`` where count is the word's running total.
 
     A very frequent word's occurrences are cut into slices so it is
-    counted by many tasks (see :mod:`~tributary.operators.scan`).
+    counted by many tasks (see :mod:`~tributary.operators.scan`). Counts
+    continue from ``opening`` (``word, count``), if given.
     """
     toks = tokens(lines, keep=["timestamp"])
     out = running_counts(toks, "word", ["timestamp", "partition", "offset", "position"],
-                         rows_per_slice=rows_per_slice)
+                         rows_per_slice=rows_per_slice, opening=opening)
     return out.select("partition", "offset", "position", "word", "count")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tributary.functions.json import json_text_member, parse_json_object
 from tributary.operators.aggregates import count_current
 from tributary.operators.tables import latest_by_key, table_as_of, table_history
-from tributary.sources import store
+from tributary.sources.kept import Batch, Table, apply_batch, read_kept
 from tributary.sources.records import LOG_ORDER, read_records
 
 USER_PROFILES = "user_profiles"
@@ -68,46 +68,34 @@ def deleted_users(changes: DataFrame) -> DataFrame:
 
 # Incremental upsert ------------------------------------------------------------
 
-def _read_user_rows(spark: SparkSession, table: str) -> DataFrame:
-    df = store.read_version(spark, table, store.latest_version(spark, table), "users")
-    if df is not None:
-        return df.select(*SNAPSHOT_COLUMNS)
-    return spark.createDataFrame(
-        [], "key string, value string, partition int, offset bigint, timestamp timestamp")
+def _changed_users(batch: Batch) -> DataFrame:
+    """Users whose newest record is in this batch; an older one that arrives late loses against the table."""
+    new = batch.fresh.where("key is not null").select(*SNAPSHOT_COLUMNS)
+    both = new.unionByName(batch.before("users", new))
+    return latest_by_key(both, order=LOG_ORDER, keep_tombstones=True).select(*SNAPSHOT_COLUMNS)
 
 
-def read_user_table(spark: SparkSession, table: str) -> DataFrame:
-    """The user table at its latest committed version (empty before any).
-
-    The stored version also keeps each deleted key's tombstone, so that a
-    late, older record can never bring a deleted user back; those rows are
-    left out here."""
-    return _read_user_rows(spark, table).where(F.col("value").isNotNull())
+# Deleted users stay as tombstones, so that a late, older record can't bring them back.
+USER_TABLES = {
+    "users": Table("key string, value string, partition int, offset bigint, timestamp timestamp", "key", _changed_users,
+                   deleted="value"),
+}
 
 
-def _as_versioned_rows(df: DataFrame) -> DataFrame:
-    return df.select("key", F.struct(*[F.col(c) for c in LOG_ORDER], F.col("value").alias("v")).alias("r"))
+def read_user_table(spark: SparkSession, table: str) -> DataFrame:
+    """The present users of a table kept by :func:`merge_user_table` (empty before any batch)."""
+    return read_kept(spark, table, "users", USER_TABLES["users"])
 
 
-def merge_user_table(spark: SparkSession, table: str, new_changes: DataFrame) -> DataFrame:
+def merge_user_table(spark: SparkSession, table: str, new_changes: DataFrame, compact_every: int | None = 20) -> DataFrame:
     """Merge newly arrived user changes into the user table at ``table``.
 
     Per key the newest new record wins if it is newer in log order than the
-    row in the table: a value updates or inserts, a tombstone deletes. Keys
-    without new records are untouched, and a rerun on the same input leaves
-    the table unchanged, because a record is never newer than itself. The
-    new version becomes current when its commit marker is written.
+    row in the table: a value updates or inserts, a tombstone deletes. Only
+    users with new records are looked up and written. A rerun on the same input
+    changes nothing.
     """
-    v = store.latest_version(spark, table)
-    existing = _read_user_rows(spark, table)
-    newest = latest_by_key(new_changes, order=LOG_ORDER, keep_tombstones=True).select(*SNAPSHOT_COLUMNS)
-    both = _as_versioned_rows(existing).unionByName(_as_versioned_rows(newest))
-    winner = both.groupBy("key").agg(F.max("r").alias("r"))
-    merged = winner.select(
-        "key", F.col("r.v").alias("value"), *[F.col(f"r.{c}").alias(c) for c in LOG_ORDER])
-    nxt = v + 1
-    store.write_version_part(merged.select(*SNAPSHOT_COLUMNS), table, nxt, "users")
-    store.commit_version(spark, table, nxt)
+    apply_batch(new_changes, table, USER_TABLES, compact_every=compact_every)
     return read_user_table(spark, table)
 
 

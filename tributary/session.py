@@ -7,7 +7,9 @@ import os
 import re
 import shutil
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +122,28 @@ def _delete(files, folder) -> None:
         pass  # the JVM has gone before
 
 
+_IN_BLOCK = threading.local()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete the tables that :func:`materialize` writes inside this block when it ends.
+
+    For work that repeats for as long as a session lives, such as a stream's
+    micro-batches. Nothing computed inside may be read lazily afterwards.
+    """
+    before, made = getattr(_IN_BLOCK, "made", None), []
+    _IN_BLOCK.made = made
+    try:
+        yield
+    finally:
+        _IN_BLOCK.made = before
+        context = spark.sparkContext
+        for path in made:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            _delete(folder.getFileSystem(context._jsc.hadoopConfiguration()), folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
@@ -128,5 +152,7 @@ def materialize(df: DataFrame) -> DataFrame:
     and joins know the table's real size.
     """
     path = f"{tables_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    if getattr(_IN_BLOCK, "made", None) is not None:
+        _IN_BLOCK.made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

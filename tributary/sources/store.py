@@ -56,18 +56,29 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 def committed_changes(spark: SparkSession, store: str, schema, after: int | None = None,
                       upto: int | None = None) -> DataFrame:
-    """Change rows of committed batches (ids in ``(after, upto]``), with ``batch_id``."""
+    """Change rows of committed batches (ids in ``(after, upto]``), with ``batch_id``.
+
+    Each committed batch is read by its own path, so one whose folder is
+    missing is an error, never a gap in the table.
+    """
     commits = _read_or_none(spark, f"{store}/{COMMITS}")
     if commits is None:
         return _empty(spark, schema)
-    changes = spark.read.parquet(f"{store}/{CHANGES}")
-    done = commits.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
-    rows = changes.select(*[F.col(f.name) for f in schema.fields], F.col("batch_id").cast("bigint"))
+    done = commits.select(F.col("batch_id").cast("bigint")).distinct()
     if after is not None:
-        rows, done = rows.where(F.col("batch_id") > after), done.where(F.col("batch_id") > after)
+        done = done.where(F.col("batch_id") > after)
     if upto is not None:
-        rows, done = rows.where(F.col("batch_id") <= upto), done.where(F.col("batch_id") <= upto)
-    return rows.join(done, "batch_id", "left_semi")
+        done = done.where(F.col("batch_id") <= upto)
+    folders = [f"{store}/{CHANGES}/batch_id={batch}" for batch, in done.collect()]  # one row for each batch
+    if not folders:
+        return _empty(spark, schema)
+    changes = spark.read.option("basePath", f"{store}/{CHANGES}").parquet(*folders)
+    return changes.select(*[F.col(f.name) for f in schema.fields], F.col("batch_id").cast("bigint"))
+
+
+def read_batch(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """The changed rows of one batch."""
+    return spark.read.parquet(f"{store}/{CHANGES}/batch_id={batch_id}")
 
 
 def latest_snapshot(spark: SparkSession, store: str) -> int | None:
@@ -80,10 +91,12 @@ def latest_snapshot(spark: SparkSession, store: str) -> int | None:
 
 
 def current(spark: SparkSession, store: str, key: list[str], schema,
-            deleted: str | None = None, upto: int | None = None) -> DataFrame:
+            deleted: str | None = None, upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """The store's current table: per key, the row of the newest committed batch.
 
-    ``deleted`` names a column whose null marks the key as deleted. Reading
+    ``deleted`` names a column whose null marks the key as deleted. With
+    ``only``, a table of keys, just their rows are looked up, and the rest of
+    the store is filtered out as it is read. Reading
     starts from the newest committed snapshot, if any. The newest row is
     picked with ``max`` over (batch_id, row), which Spark combines on the map
     side, so a frequently changed key is cheap.
@@ -95,6 +108,8 @@ def current(spark: SparkSession, store: str, key: list[str], schema,
     if snap is not None:
         base = spark.read.schema(schema).parquet(f"{store}/{SNAPSHOTS}/batch_id={snap}")
         rows = rows.unionByName(base.withColumn("batch_id", F.lit(snap).cast("bigint")))
+    if only is not None:
+        rows = rows.join(only.select(*key).distinct(), key, "left_semi")
     value_cols = [f.name for f in schema.fields if f.name not in key]
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in value_cols])).alias("__w")
     out = rows.groupBy(*key).agg(newest).select(*key, *[F.col(f"__w.{c}").alias(c) for c in value_cols])

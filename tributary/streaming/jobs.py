@@ -2,57 +2,33 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tributary.plans.bank import decode_transaction_values, encode_balance_value
-from tributary.plans.colours import parse_votes
-from tributary.plans.enrichment import joined_value
 from tributary.operators import ranges
+from tributary.operators.aggregates import count_table, regroup_deltas
+from tributary.operators.joins import enrich
 from tributary.operators.records import evaluate_once
+from tributary.operators.tables import latest_by_key
+from tributary.plans.bank import BALANCE_TABLES, decode_transaction_values, read_balance_table
+from tributary.plans.enrichment import joined_value, purchases
 from tributary.plans.text import line_words
+from tributary.plans.users import USER_TABLES, read_user_table
 from tributary.sources import store
+from tributary.sources.kept import Batch, Table, read_kept
 from tributary.sources.records import RECORD_COLUMNS, RECORD_ID, read_record_stream
-from tributary.operators.joins import enrich
-from tributary.session import ship_package
-from tributary.streaming.runner import fan_out, start
-
-BALANCE_SCHEMA = StructType([
-    StructField("key", StringType()), StructField("count", LongType()),
-    StructField("balance", LongType()), StructField("time", TimestampType())])
+from tributary.streaming.changelogs import staged_votes
+from tributary.streaming.runner import keep_tables, start
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
 
-COLOUR_COUNT_SCHEMA = StructType([StructField("colour", StringType()), StructField("count", LongType())])
-
-USER_TABLE_SCHEMA = StructType([
-    StructField("key", StringType()), StructField("value", StringType()),
-    StructField("partition", IntegerType()), StructField("offset", LongType()),
-    StructField("timestamp", TimestampType())])
-
 
 def _source(spark: SparkSession, folder: str, glob: str | None, max_files: int | None) -> DataFrame:
     return read_record_stream(spark, folder, glob=glob, max_files_per_trigger=max_files)
 
 
-def _store_writer(store_dir: str, key: list[str], schema: StructType, deleted: str | None = None,
-                  compact_every: int | None = None):
-    """``foreachBatch`` writer into a store, compacting it every ``compact_every`` batches
-    so that readers of the store only read one snapshot plus recent batches."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, store_dir, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            store.compact(batch.sparkSession, store_dir, key, schema, deleted=deleted)
-    return write
-
-
 # Landing -----------------------------------------------------------------------
 
 def land_records(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -120,7 +96,12 @@ def word_count_stream(spark: SparkSession, source: str, store_dir: str, checkpoi
              .dropDuplicates(RECORD_ID))
     counts = (lines.select(F.explode(line_words(F.col("value"))).alias("word"))
                    .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    write = _store_writer(store_dir, ["word"], WORD_COUNT_SCHEMA, compact_every=compact_every)
+
+    def write(batch: DataFrame, number: int) -> None:
+        store.write_batch(batch, store_dir, number)
+        if compact_every and number % compact_every == compact_every - 1:
+            store.compact(batch.sparkSession, store_dir, ["word"], WORD_COUNT_SCHEMA)
+
     return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
@@ -129,93 +110,30 @@ def word_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return store.current(spark, store_dir, ["word"], WORD_COUNT_SCHEMA)
 
 
+def checkpointed_word_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``word, count`` as a stopped word-count stream saved them in its checkpoint.
+
+    For when its store is lost. Reading leaves the checkpoint as it is, and the
+    stream can go on from it.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where("operatorName = 'stateStoreSave'").first()
+    state = spark.read.format("statestore").option("operatorId", counting.operatorId).load(checkpoint)
+    return state.select("key.word", "value.count")
+
+
 # Bank balance ------------------------------------------------------------------
 
-def bank_balance_stream(spark: SparkSession, source: str, store_dir: str, output: str, checkpoint: str,
+def bank_balance_stream(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
                         glob: str | None = None, max_files: int | None = None,
                         trigger: str | None = "available_now", compact_every: int | None = None) -> StreamingQuery:
-    """Running balances kept as a store, with every changed balance also
-    written as an output record (``key``, JSON ``value``) per micro-batch.
+    """Running balances kept as a store (:func:`balances`), with every changed balance also
+    written as an output record per micro-batch (:func:`~tributary.plans.bank.balance_records`).
 
-    Records are decoded before the de-duplication state, so the state keeps
-    only narrow (partition, offset) rows. Late transactions are never
-    dropped and no watermark is set: state lives as long as the account.
-    """
-    decoded = decode_transaction_values(
-        _source(spark, source, glob, max_files).where(F.col("key").isNotNull())
-        .select("partition", "offset", "key", "value"))
-    valid = (evaluate_once(decoded.select("partition", "offset", "key", "amount", "time", "valid"))
-             .where(F.col("valid")).drop("valid").dropDuplicates(RECORD_ID))
-    balances = valid.groupBy("key").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("balance"),
-        F.max("time").alias("time"))
-
-    def write_records(batch: DataFrame, batch_id: int) -> None:
-        batch.select("key", encode_balance_value(F.col("count"), F.col("balance"), F.col("time"))
-                     .alias("value")).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    sink = fan_out(write_records, _store_writer(store_dir, ["key"], BALANCE_SCHEMA, compact_every=compact_every))
-    return start(balances.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: sink(fold_balances_output(batch), batch_id)), checkpoint, trigger)
-
-
-def fold_balances_output(state_rows: DataFrame) -> DataFrame:
-    """Clamp the stream's running rows to the balance columns and rules."""
-    return state_rows.select("key", F.col("count").cast("bigint").alias("count"), "balance",
-                             F.greatest(F.col("time"), F.timestamp_micros(F.lit(0))).alias("time"))
-
-
-_STEP_SCHEMA = "partition int, offset bigint, key string, count bigint, balance bigint, time_us bigint"
-_BALANCE_STATE = StructType([
-    StructField("count", LongType()), StructField("balance", LongType()), StructField("time_us", LongType())])
-
-
-def _apply_transactions(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keyed state of one account: apply this batch's transactions in log
-    order and emit the account's state after each one."""
-    frames = [c for c in chunks if len(c)]
-    if not frames:
-        return
-    batch = pd.concat(frames, ignore_index=True)
-    batch = batch.sort_values(["ts_us", "partition", "offset"], kind="mergesort")
-    count, balance, newest = state.get if state.exists else (0, 0, 0)
-    counts = count + pd.Series(range(1, len(batch) + 1), index=batch.index)
-    balances = balance + batch["amount"].cumsum()
-    times = batch["time_us"].cummax().clip(lower=newest)
-    state.update((int(counts.iloc[-1]), int(balances.iloc[-1]), int(times.iloc[-1])))
-    yield pd.DataFrame({"partition": batch["partition"], "offset": batch["offset"], "key": batch["key"],
-                        "count": counts, "balance": balances, "time_us": times})
-
-
-def bank_balance_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                  glob: str | None = None, max_files: int | None = None,
-                                  trigger: str | None = "available_now") -> StreamingQuery:
-    """One output row per valid transaction: the account's state right after
-    it, as a store with caching off emits it. Within a micro-batch an
-    account's transactions apply in log order; batches apply in arrival
-    order, so each account's last row always equals its balance.
-
-    Per-record output needs keyed state and gives up map-side combining: a
-    busy account's transactions of one batch are applied by one task. The
-    coalesced :func:`bank_balance_stream` has neither cost.
+    Late transactions are never dropped. Nothing is kept for each record or
+    in Spark's state: a batch looks up the accounts it changes.
     """
-    ship_package(spark)
-    decoded = decode_transaction_values(
-        _source(spark, source, glob, max_files).where(F.col("key").isNotNull())
-        .select("partition", "offset", "key", "timestamp", "value"))
-    valid = (evaluate_once(decoded.select("partition", "offset", "key", "timestamp", "amount", "time", "valid"))
-             .where(F.col("valid")).drop("valid").dropDuplicates(RECORD_ID))
-    narrow = valid.select("key", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), "amount",
-                          F.unix_micros("time").alias("time_us"))
-    steps = narrow.groupBy("key").applyInPandasWithState(
-        _apply_transactions, _STEP_SCHEMA, _BALANCE_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("partition", "offset", "key", "count", "balance",
-                     F.timestamp_micros("time_us").alias("time")).write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}")
-
-    return start(steps.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    return keep_tables(_source(spark, source, glob, max_files), store_dir, checkpoint, BALANCE_TABLES, trigger, compact_every)
 
 
 def quarantine_transactions(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -233,7 +151,7 @@ def quarantine_transactions(spark: SparkSession, source: str, target: str, check
 
 def balances(spark: SparkSession, store_dir: str) -> DataFrame:
     """The balance store's current table."""
-    return store.current(spark, store_dir, ["key"], BALANCE_SCHEMA)
+    return read_balance_table(spark, store_dir)
 
 
 # User table --------------------------------------------------------------------
@@ -241,154 +159,99 @@ def balances(spark: SparkSession, store_dir: str) -> DataFrame:
 def user_table_stream(spark: SparkSession, source: str, store_dir: str, checkpoint: str,
                       glob: str | None = None, max_files: int | None = None,
                       trigger: str | None = "available_now", compact_every: int | None = None) -> StreamingQuery:
-    """Maintain the user table from its change stream. Each key's newest
-    record in log order is kept with ``max`` over a log-order struct, so a
-    copy or an older record arriving late never replaces a newer one, and
-    tombstones are stored as rows with a null value."""
-    changes = _source(spark, source, glob, max_files).where(F.col("key").isNotNull())
-    newest = changes.groupBy("key").agg(
-        F.max(F.struct("timestamp", "partition", "offset", "value")).alias("w"))
-
-    write_store = _store_writer(store_dir, ["key"], USER_TABLE_SCHEMA, deleted="value", compact_every=compact_every)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("key", F.col("w.value").alias("value"), F.col("w.partition").alias("partition"),
-                            F.col("w.offset").alias("offset"), F.col("w.timestamp").alias("timestamp"))
-        write_store(rows, batch_id)
-
-    return start(newest.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    """Maintain the user table from its change stream. A copy or an older record
+    that arrives late never replaces a newer one, and tombstones delete."""
+    return keep_tables(_source(spark, source, glob, max_files), store_dir, checkpoint, USER_TABLES, trigger, compact_every)
 
 
 def user_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The user table store's current table, deletions applied."""
-    return store.current(spark, store_dir, ["key"], USER_TABLE_SCHEMA, deleted="value")
+    return read_user_table(spark, store_dir)
 
 
 # Favourite colours ---------------------------------------------------------------
 
-_VOTE_SCHEMA = "user string, colour string, ts_us bigint, partition int, offset bigint"
-_DELTA_SCHEMA = "colour string, delta bigint"
-_STATE_SCHEMA = StructType([
-    StructField("colour", StringType()), StructField("ts_us", LongType()),
-    StructField("partition", IntegerType()), StructField("offset", LongType())])
-
-_ORDER = ["ts_us", "partition", "offset"]
-
-
-def _newest_vote_per_user(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: keep only each user's newest vote of this input
-    partition, so a user who votes constantly reaches the state store as one
-    row per partition instead of all of their votes."""
-    newest = None
-    for chunk in chunks:
-        if not len(chunk):
-            continue
-        both = chunk if newest is None else pd.concat([newest, chunk], ignore_index=True)
-        newest = both.sort_values(_ORDER, kind="mergesort").drop_duplicates("user", keep="last")
-    if newest is not None:
-        yield newest
-
-
-def _apply_votes(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keyed state of one user: their current colour and its log position.
-
-    A vote newer in log order than the current one replaces it; the net
-    change is emitted as signed deltas (-1 for the old colour, +1 for the
-    new). Copies and older votes change nothing."""
-    newest = None
-    for chunk in chunks:
-        if len(chunk):
-            top = chunk.sort_values(_ORDER, kind="mergesort").iloc[-1]
-            if newest is None or tuple(top[_ORDER]) > tuple(newest[_ORDER]):
-                newest = top
-    if newest is None:
-        return
-    if state.exists:
-        colour, ts_us, partition, offset = state.get
-        if (int(newest["ts_us"]), int(newest["partition"]), int(newest["offset"])) <= (ts_us, partition, offset):
-            return
-        deltas = [(colour, -1), (newest["colour"], 1)]
-    else:
-        deltas = [(newest["colour"], 1)]
-    state.update((newest["colour"], int(newest["ts_us"]), int(newest["partition"]), int(newest["offset"])))
-    yield pd.DataFrame(deltas, columns=["colour", "delta"])
-
-
-def favourite_colour_stream(spark: SparkSession, source: str, store_dir: str, votes_dir: str,
-                            checkpoint: str, glob: str | None = None, max_files: int | None = None,
-                            trigger: str | None = "available_now",
-                            compact_every: int | None = None) -> list[StreamingQuery]:
-    """Favourite colour counts whose counts fall when users switch.
-
-    Two queries share the source: one appends the kept user,colour votes to
-    ``votes_dir`` (the intermediate log keyed by user), the other keeps each
-    user's current colour as keyed state, emits signed deltas and sums them
-    per colour into the count store, so a colour whose last user left stays
-    at 0. Checkpoints go to ``checkpoint``/votes and ``checkpoint``/counts.
+def _newest_votes(batch: Batch) -> DataFrame:
+    """Each voter's newest vote, of this batch or of those before."""
+    votes = staged_votes(batch.fresh)
+    return latest_by_key(votes.unionByName(batch.before("users", votes)), key="user", value="colour")
+
+
+def _colour_changes(batch: Batch) -> DataFrame:
+    """Counts of the colours that a batch names, and of those that its voters left."""
+    votes = staged_votes(batch.fresh)
+    now = batch.written("users")
+    old = batch.before("users", votes).select("user", F.col("colour").alias("old"))
+    # A vote that is older than its user's newest one only keeps its colour listed.
+    named = votes.select("colour", F.lit(0).alias("delta"))
+    moved = regroup_deltas(now.select("user", "colour").join(old, "user", "left"), "old", "colour", group="colour")
+    before = batch.before("counts").withColumnRenamed("count", "delta")
+    return count_table(before.unionByName(named).unionByName(moved.select("colour", "delta")), group="colour")
+
+
+FAVOURITE_TABLES = {
+    "users": Table("user string, colour string, timestamp timestamp, partition int, offset bigint", "user", _newest_votes),
+    "counts": Table("colour string, count bigint", "colour", _colour_changes),
+}
+
+
+def favourite_colour_stream(spark: SparkSession, log: str, store_dir: str, checkpoint: str,
+                            trigger: str | None = "available_now", compact_every: int | None = None) -> StreamingQuery:
+    """Favourite colour counts that fall when users switch, in any order of arrival.
+
+    Reads the log of kept votes that :func:`~tributary.streaming.changelogs.stage_votes`
+    writes. A colour whose last user left stays at 0.
     """
-    ship_package(spark)
-    raw = _source(spark, source, glob, max_files).select("partition", "offset", "timestamp", "value")
-    kept = parse_votes(raw).where(F.col("colour").isNotNull())
-    log = kept.select("partition", "offset", "timestamp", "user", "colour").dropDuplicates(RECORD_ID)
-    votes_q = start(log.writeStream.format("parquet").option("path", votes_dir).outputMode("append"),
-                    f"{checkpoint}/votes", trigger)
-    narrow = kept.select("user", "colour", F.unix_micros("timestamp").alias("ts_us"), "partition", "offset")
-    combined = narrow.mapInPandas(_newest_vote_per_user, _VOTE_SCHEMA)
-    deltas = combined.groupBy("user").applyInPandasWithState(
-        _apply_votes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    # Every kept vote names its colour, even one that is older than the
-    # user's current vote and changes nothing: a zero delta keeps that colour
-    # listed (at 0 if nobody holds it). Partial aggregation folds these to one
-    # row per colour and task.
-    named = kept.select("colour", F.lit(0).cast("bigint").alias("delta"))
-    counts = (deltas.unionByName(named)
-              .groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count")))
-    write = _store_writer(store_dir, ["colour"], COLOUR_COUNT_SCHEMA, compact_every=compact_every)
-    counts_q = start(counts.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/counts", trigger)
-    return [votes_q, counts_q]
+    return keep_tables(read_record_stream(spark, log), store_dir, checkpoint, FAVOURITE_TABLES, trigger, compact_every)
 
 
 def colour_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """The colour count store's current table."""
-    return store.current(spark, store_dir, ["colour"], COLOUR_COUNT_SCHEMA)
+    return read_kept(spark, store_dir, "counts", FAVOURITE_TABLES["counts"])
 
 
 # Purchase enrichment -------------------------------------------------------------
 
+INNER, LEFT = "inner-join-output", "left-join-output"
+
+
+def _enrichment_tables(user_store: str) -> dict[str, Table]:
+    def users_read(batch: Batch) -> DataFrame:
+        """Which batch of the user table this one sees; when it runs again, the same."""
+        seen = store.committed_changes(batch.spark, f"{batch.folder}/users-read", StructType.fromDDL("upto bigint"),
+                                       after=batch.number - 1, upto=batch.number).first()
+        upto = seen.upto if seen else store.latest_committed_batch(batch.spark, f"{user_store}/users")
+        return batch.spark.createDataFrame([(upto,)], "upto bigint")
+
+    def joined(batch: Batch) -> DataFrame:
+        bought = purchases(batch.fresh)
+        upto = batch.written("users-read").first().upto
+        # Before the user table's first batch, nobody is known.
+        table = store.current(batch.spark, f"{user_store}/users", ["key"], StructType.fromDDL(USER_TABLES["users"].schema),
+                              deleted="value", upto=-1 if upto is None else upto, only=bought)
+        rows = enrich(bought, table.select("key", "value"), F.col("key"), how="left", found="found")
+        return rows.select("partition", "offset", "key", joined_value(F.col("value"), F.col("user_value")).alias("value"), "found")
+
+    columns = "partition int, offset bigint, key string, value string"
+    return {"users-read": Table("upto bigint", None, users_read),
+            LEFT: Table(f"{columns}, found boolean", None, joined),
+            INNER: Table(columns, None, lambda batch: batch.written(LEFT).where("found").drop("found"))}
+
+
 def enrich_purchases_stream(spark: SparkSession, source: str, user_store: str, output: str,
                             checkpoint: str, glob: str | None = None, max_files: int | None = None,
                             trigger: str | None = "available_now") -> StreamingQuery:
     """Enrich arriving purchases against the user table store, which another
-    job keeps changing. Every micro-batch re-reads the store's current table
-    (so it sees updates committed since the last batch), joins once with left
-    semantics and writes both outputs, ``inner-join-output`` and
-    ``left-join-output``, under ``output``/batch_id=N. Copies of a purchase
-    already processed are dropped."""
-    purchases = (_source(spark, source, glob, max_files)
-                 .where(F.col("key").isNotNull() & F.col("value").isNotNull())
-                 .select("partition", "offset", "key", "value", "timestamp")
-                 .dropDuplicates(RECORD_ID))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table = user_table(spark, user_store).select("key", "value")
-        left = enrich(batch, table, F.col("key"), how="left", found="found")
-        rows = left.select(
-            F.explode(F.when(F.col("found"), F.array(F.lit("inner-join-output"), F.lit("left-join-output")))
-                      .otherwise(F.array(F.lit("left-join-output")))).alias("output"),
-            "partition", "offset", "key", joined_value(F.col("value"), F.col("user_value")).alias("value"))
-        rows.write.mode("overwrite").partitionBy("output").parquet(f"{output}/batch_id={batch_id}")
-
-    return start(purchases.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    job keeps changing. Every micro-batch looks its buyers up in the store as it
+    stands, joins once with left semantics and writes both outputs. It notes
+    which batch of the store it read, so that a batch that runs again after
+    users have changed gives the same rows."""
+    return keep_tables(_source(spark, source, glob, max_files), output, checkpoint, _enrichment_tables(user_store), trigger)
 
 
 def enriched_purchases(spark: SparkSession, output: str) -> DataFrame:
     """Everything the enrichment stream wrote: ``output, partition, offset, key, value``."""
-    rows = spark.read.parquet(output)
-    return rows.select("output", "partition", "offset", "key", "value")
-
-
-__all__ = [
-    "land_records", "land_records_by_offset_index", "landed_records", "merge_intervals", "word_count_stream", "word_counts", "bank_balance_stream", "quarantine_transactions",
-    "balances", "bank_balance_changelog_stream", "user_table_stream", "user_table", "favourite_colour_stream", "colour_counts",
-    "enrich_purchases_stream", "enriched_purchases",
-]
+    tables = _enrichment_tables("")
+    inner, left = (read_kept(spark, output, name, tables[name]).select(
+        F.lit(name).alias("output"), "partition", "offset", "key", "value") for name in (INNER, LEFT))
+    return inner.unionByName(left)

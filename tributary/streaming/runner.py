@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tributary.sources.kept import Table, apply_batch
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = "available_now",
           name: str | None = None) -> StreamingQuery:
@@ -25,26 +28,18 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = "avai
     return w.start()
 
 
+def keep_tables(records: DataFrame, folder: str, checkpoint: str, tables: dict[str, Table],
+                trigger: str | None = "available_now", compact_every: int | None = None) -> StreamingQuery:
+    """Keep tables in ``folder`` current from a stream of records (see :mod:`tributary.sources.kept`)."""
+    def write(batch: DataFrame, number: int) -> None:
+        apply_batch(batch, folder, tables, number, compact_every)
+
+    return start(records.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``available_now`` query to finish and surface its error."""
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def fan_out(*writers):
-    """A ``foreachBatch`` function that feeds one micro-batch to several writers.
-
-    The batch is persisted once, so its source is read once, and each writer
-    ``(batch_df, batch_id)`` sees every row. Writers should overwrite a folder
-    named by the batch id, so a retried batch replaces its own output.
-    """
-    def run(batch, batch_id: int) -> None:
-        kept = batch.persist()
-        try:
-            for write in writers:
-                write(kept, batch_id)
-        finally:
-            kept.unpersist()
-    return run
