@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import at
 from tributary.functions.text import split_like_java
 from tributary.plans import text
+from tributary.session import materialize
 
 SPLITS = [
     ("a  b", " ", ["a", "", "b"]),
@@ -128,3 +129,22 @@ def test_split_agrees_with_the_model_on_random_text(spark):
         "i", split_like_java(F.col("v"), " ").alias("space"), split_like_java(F.col("v"), ",").alias("comma")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == (java_split(t, " "), java_split(t, ",")), repr(t)
+
+
+def test_counting_shuffles_no_line_but_repeated_ones(spark, records):
+    rows = [(None, f"common w{i % 7}", 0, i, at(i)) for i in range(200)]
+    rows += rows[3:5] + rows[3:4]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1b"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        counts = text.word_count(materialize(records(rows)))
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        got = {r.word: r["count"] for r in counts.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "might_contain" in plan
+    assert got["common"] == 200 and got["w3"] == 29

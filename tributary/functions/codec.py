@@ -27,13 +27,14 @@ def coerce_int(member: Column) -> Column:
     null, an array, an object) and an absent member give 0, as does a number
     beyond 64 bits. Nothing wraps or is rounded.
     """
+    # This truncates numbers and reads whole numbers in text; the rest is for other texts.
+    number = F.try_variant_get(member, "$", "bigint")
     text = F.try_variant_get(member, "$", "string")
     # Only the digits before the point are cast, as a cast to decimal may round up.
     whole = F.regexp_extract(text, r"\A\s*([+-]?\d*)", 1).try_cast("bigint")
     with_exponent = text.try_cast("decimal(38,18)").try_cast("bigint")
     from_text = F.when(text.rlike(NUMBER_PATTERN), F.when(text.rlike("[eE]"), with_exponent).otherwise(whole))
-    number = F.when(F.schema_of_variant(member) == "STRING", from_text).otherwise(F.try_variant_get(member, "$", "bigint"))
-    return F.coalesce(number, F.lit(0).cast("bigint"))
+    return F.coalesce(number, from_text, F.lit(0).cast("bigint"))
 
 
 def is_utc_instant_text(text: Column) -> Column:

@@ -16,6 +16,6 @@ def running_counts(events: DataFrame, key: str, order: list[str], count: str = "
                    **slicing) -> DataFrame:
     """Every event with ``count``: how many events of its key came up to and
     including it in ``order``. The key's last row carries its total.
-    ``slicing`` passes ``rows_per_slice`` and ``opening`` to :func:`running`."""
+    ``slicing`` passes further options to :func:`running`."""
     return running(events, [key], order, {count: Running("sum", F.lit(1))}, **slicing).withColumn(
         count, F.col(count).cast("bigint"))

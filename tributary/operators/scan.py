@@ -43,16 +43,19 @@ DEFAULT_ROWS_PER_SLICE = 1_000_000
 
 
 def cut_into_slices(df: DataFrame, keys: list[str], order: list[str],
-                    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+                    rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, distinct: bool = False) -> DataFrame:
     """The rows with their slice number, which never falls along a key's order.
 
     A slice has about ``rows_per_slice`` rows, or fewer if there would be fewer
     slices than cores. Both steps are written tables: the range bounds come from
-    a sample of the rows, which must not be computed anew for it.
+    a sample of the rows, which must not be computed anew for it. With
+    ``distinct``, equal rows are one; they lie in the same slice, so that takes
+    no further shuffle.
     """
     df = materialize(df)
     slices = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_slice))
-    return materialize(df.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    dealt = df.repartitionByRange(slices, *keys, *order)
+    return materialize((dealt.distinct() if distinct else dealt).withColumn(SLICE, F.spark_partition_id()))
 
 
 def _slice_summary(kind: str, expr: Column, order: Column) -> Column:
@@ -84,7 +87,7 @@ def _continued(kind: str, opening: Column, carried: Column, order: list[str], ro
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggregates: dict[str, Running],
             rows_per_slice: int = DEFAULT_ROWS_PER_SLICE, inclusive: bool = True,
-            opening: DataFrame | None = None) -> DataFrame:
+            opening: DataFrame | None = None, distinct: bool = False) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``keys`` must not be null. ``order`` must be a total order within a key.
@@ -93,10 +96,11 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggregates: dict[s
 
     ``opening`` continues an earlier scan: it has one row for each key seen
     there, with the value that each aggregate ended with, under its name. It
-    is joined to the slices' summaries, never to the rows.
+    is joined to the slices' summaries, never to the rows. With ``distinct``,
+    rows that are equal in every column count once, and only one is returned.
     """
     order_struct = F.struct(*[F.col(c) for c in order])
-    rows = cut_into_slices(df, keys, order, rows_per_slice)
+    rows = cut_into_slices(df, keys, order, rows_per_slice, distinct)
     summaries = rows.groupBy(*keys, SLICE).agg(
         *[_slice_summary(a.kind, a.expr, order_struct).alias(name) for name, a in aggregates.items()])
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

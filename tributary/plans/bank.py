@@ -52,7 +52,8 @@ def decode_transaction_values(records: DataFrame) -> DataFrame:
     obj = F.col("__obj")
     amount_member = json_member(obj, "amount")
     time_member = json_member(obj, "time")
-    instant = parse_utc_instant(json_text_member(obj, "time"))
+    # No other JSON value than text reads as an instant.
+    instant = parse_utc_instant(F.try_variant_get(time_member, "$", "string"))
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(obj.isNull(), F.lit(BAD_JSON))
               .when(amount_member.isNull(), F.lit(MISSING_AMOUNT))
@@ -88,15 +89,16 @@ def transaction_rejects(records: DataFrame) -> DataFrame:
     return distinct_records(checked.where(~F.col("valid")).drop("valid"))
 
 
-def valid_transactions(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def valid_transactions(records: DataFrame, keep: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Distinct valid records with a key: ``partition, offset, key, amount,
-    time`` (plus ``keep``). Decoding happens before the de-duplication
+    time`` (plus ``keep``). With ``dedupe`` off, redelivered copies stay. Decoding happens before the de-duplication
     shuffle, so only these narrow columns cross the network."""
     keep = keep or []
     decoded = decode_transaction_values(
         spread(records.where(F.col("key").isNotNull()).select("partition", "offset", "key", *keep, "value")))
     narrow = evaluate_once(decoded.select("partition", "offset", "key", *keep, "amount", "time", "valid"))
-    return distinct_records(narrow.where(F.col("valid")).drop("valid"))
+    valid = narrow.where(F.col("valid")).drop("valid")
+    return distinct_records(valid) if dedupe else valid
 
 
 def fold_balances(transactions: DataFrame) -> DataFrame:
@@ -138,14 +140,14 @@ def bank_balance_changelog(records: DataFrame, rows_per_slice: int = DEFAULT_ROW
     ``partition, offset, key, count, balance, time`` (and the record's
     ``timestamp`` with ``keep_timestamp``). Accounts continue from the
     balances in ``opening``, if given."""
-    tx = valid_transactions(records, keep=["timestamp"])
+    tx = valid_transactions(records, keep=["timestamp"], dedupe=False)
     if opening is not None:
         opening = opening.withColumnRenamed("time", "max_time")
     out = running(tx, ["key"], ["timestamp", "partition", "offset"], {
         "count": Running("sum", F.lit(1)),
         "balance": Running("sum", F.col("amount")),
         "max_time": Running("max", F.col("time")),
-    }, rows_per_slice=rows_per_slice, opening=opening)
+    }, rows_per_slice=rows_per_slice, opening=opening, distinct=True)
     return out.select("partition", "offset", "key", F.col("count").cast("bigint"),
                       F.col("balance").cast("bigint"), F.greatest(F.col("max_time"), epoch()).alias("time"),
                       *(["timestamp"] if keep_timestamp else []))
@@ -172,10 +174,10 @@ def account_statements(records: DataFrame) -> DataFrame:
 def late_transactions(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Valid transactions older than the newest time already seen for their
     account: ``partition, offset, key, time, max_time_before, lag_ms``."""
-    tx = valid_transactions(records, keep=["timestamp"])
+    tx = valid_transactions(records, keep=["timestamp"], dedupe=False)
     out = running(tx, ["key"], ["timestamp", "partition", "offset"],
                   {"max_time_before": Running("max", F.col("time"))}, rows_per_slice=rows_per_slice,
-                  inclusive=False)
+                  inclusive=False, distinct=True)
     late = out.where(F.col("time") < F.col("max_time_before"))
     return late.select("partition", "offset", "key", "time", "max_time_before",
                        (F.unix_millis("max_time_before") - F.unix_millis("time")).alias("lag_ms"))
@@ -296,23 +298,23 @@ def _tx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bank_balance_job(spark, folder):
-    """Run :func:`bank_balance` over the tables in ``folder``."""
-    return bank_balance(_tx(spark, folder))
+    """Write the result of :func:`bank_balance` over the tables in ``folder``."""
+    return materialize(bank_balance(_tx(spark, folder)))
 
 
 def decode_transactions_job(spark, folder):
-    """Run :func:`decode_transactions` over the tables in ``folder``."""
-    return decode_transactions(_tx(spark, folder))
+    """Write the result of :func:`decode_transactions` over the tables in ``folder``."""
+    return materialize(decode_transactions(_tx(spark, folder)))
 
 
 def transaction_rejects_job(spark, folder):
-    """Run :func:`transaction_rejects` over the tables in ``folder``."""
-    return transaction_rejects(_tx(spark, folder))
+    """Write the result of :func:`transaction_rejects` over the tables in ``folder``."""
+    return materialize(transaction_rejects(_tx(spark, folder)))
 
 
 def encode_balances_job(spark, folder):
-    """Run :func:`encode_balances` over the tables in ``folder``."""
-    return encode_balances(bank_balance(_tx(spark, folder)))
+    """Write the result of :func:`encode_balances` over the tables in ``folder``."""
+    return materialize(encode_balances(bank_balance(_tx(spark, folder))))
 
 
 # Audit instant used when no other is given: midway through the two logged weeks.

@@ -22,6 +22,7 @@ from tributary.functions.text import split_like_java
 from tributary.operators.aggregates import count_current, regroup_deltas
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 from tributary.operators.tables import latest_by_key
+from tributary.session import materialize
 from tributary.sources.records import LOG_ORDER, distinct_records, read_records, read_table
 
 COLOUR_VOTES = "colour_votes"
@@ -71,8 +72,10 @@ def user_colour_table(votes: DataFrame) -> DataFrame:
 
 def favourite_colour_counts(votes: DataFrame) -> DataFrame:
     """``colour, count``: users whose current colour it is, for every colour
-    named by a kept vote (0 when none now)."""
+    named by a kept vote (0 when none now). The kept votes are written to an
+    intermediate table first, so that the raw log is read once."""
     kept = parse_votes(votes.select("partition", "offset", "timestamp", "value")).where(F.col("colour").isNotNull())
+    kept = materialize(kept.select("user", "colour", *LOG_ORDER))
     table = latest_by_key(kept, key="user", value="colour", order=LOG_ORDER)
     universe = kept.select("colour")
     return count_current(table.select("colour"), "colour", universe, count="count")
@@ -170,13 +173,13 @@ def _votes(spark, folder):
 
 
 def favourite_colour_counts_job(spark, folder):
-    """Run :func:`favourite_colour_counts` over the tables in ``folder``."""
-    return favourite_colour_counts(_votes(spark, folder))
+    """Write the result of :func:`favourite_colour_counts` over the tables in ``folder``."""
+    return materialize(favourite_colour_counts(_votes(spark, folder)))
 
 
 def colour_vote_stream_job(spark, folder):
-    """Run :func:`colour_vote_stream` over the tables in ``folder``."""
-    return colour_vote_stream(_votes(spark, folder))
+    """Write the result of :func:`colour_vote_stream` over the tables in ``folder``."""
+    return materialize(colour_vote_stream(_votes(spark, folder)))
 
 
 def user_colour_table_job(spark, folder):
@@ -195,8 +198,8 @@ def favourite_colour_changelog_job(spark, folder):
 
 
 def colour_vote_rejects_job(spark, folder):
-    """Run :func:`colour_vote_rejects` over the tables in ``folder``."""
-    return colour_vote_rejects(_votes(spark, folder))
+    """Write the result of :func:`colour_vote_rejects` over the tables in ``folder``."""
+    return materialize(colour_vote_rejects(_votes(spark, folder)))
 
 
 def colour_transitions_job(spark, folder):
@@ -214,8 +217,8 @@ def favourite_colour_counts_as_of_job(spark, folder, as_of: str = DEFAULT_AS_OF)
 
 
 def encode_colour_counts_job(spark, folder):
-    """Run :func:`encode_colour_counts` over the tables in ``folder``."""
-    return encode_colour_counts(_votes(spark, folder))
+    """Write the result of :func:`encode_colour_counts` over the tables in ``folder``."""
+    return materialize(encode_colour_counts(_votes(spark, folder)))
 
 
 def event_colour_counts_job(spark, folder):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tributary.operators.joins import dimension_table, enrich, enrich_as_of
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
 from tributary.plans.users import profile_tier
+from tributary.session import materialize
 from tributary.sources.records import distinct_records, read_records, read_table
 
 USER_PURCHASES = "user_purchases"
@@ -214,18 +215,18 @@ def _users(spark, folder):
 
 
 def enrich_purchases_inner_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run :func:`enrich_purchases` with inner-join semantics over the tables in ``folder``."""
-    return enrich_purchases(_purchases(spark, folder), _users(spark, folder), "inner")
+    """Write the result of :func:`enrich_purchases` with inner-join semantics over the tables in ``folder``."""
+    return materialize(enrich_purchases(_purchases(spark, folder), _users(spark, folder), "inner"))
 
 
 def enrich_purchases_left_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run :func:`enrich_purchases` with left-join semantics over the tables in ``folder``."""
-    return enrich_purchases(_purchases(spark, folder), _users(spark, folder), "left")
+    """Write the result of :func:`enrich_purchases` with left-join semantics over the tables in ``folder``."""
+    return materialize(enrich_purchases(_purchases(spark, folder), _users(spark, folder), "left"))
 
 
 def purchase_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run :func:`purchase_enrichment` over the tables in ``folder``."""
-    return purchase_enrichment(_purchases(spark, folder), _users(spark, folder))
+    """Write the result of :func:`purchase_enrichment` over the tables in ``folder``."""
+    return materialize(purchase_enrichment(_purchases(spark, folder), _users(spark, folder)))
 
 
 def enrich_purchases_as_of_inner_job(spark, folder):

@@ -22,6 +22,7 @@ from tributary.operators.records import evaluate_once, flat_map_values
 from tributary.operators.changelog import running_counts
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
 from tributary.operators.sketches import approx_distinct, heavy_hitters
+from tributary.session import materialize
 from tributary.sources.records import (RECORD_ID, distinct_records, read_records, read_table,
                                        repeated_records, spread)
 
@@ -59,13 +60,20 @@ def tokens(lines: DataFrame, keep: list[str] | None = None, dedupe: bool = True)
 def word_count(lines: DataFrame) -> DataFrame:
     """``word, count``: occurrences of every token over all lines.
 
-    All copies of a redelivered record are counted, apart from other records
-    by their number, and the sum is divided by it. So only partial counts are
-    shuffled, never text."""
+    All lines are counted first, whatever their ids, so that only partial counts
+    are shuffled. Then the surplus copies of redelivered records are taken off:
+    of a word's n occurrences in records with c copies each, n / c were real.
+    Only those few records are joined to their ids. For that, Spark filters
+    large inputs by a Bloom filter of the ids before it shuffles any line."""
     records = lines.where(F.col("value").isNotNull()).select(*RECORD_ID, "value")
-    marked = records.join(repeated_records(records), RECORD_ID, "left").select("value", "copies")
-    counts = split_lines(marked).groupBy("word", "copies").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("word").agg(F.sum(F.expr("n div coalesce(copies, 1)")).alias("count"))
+    # One column that tells records apart, as each column gets a Bloom filter of its own.
+    record = F.xxhash64(*RECORD_ID)
+    all_words = split_lines(records.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    repeated = records.withColumn("record", record).join(
+        repeated_records(records).withColumn("record", record), ["record", *RECORD_ID]).select("value", "copies")
+    surplus = split_lines(repeated).groupBy("word", "copies").agg(F.count(F.lit(1)).alias("n"))
+    counts = all_words.unionByName(surplus.select("word", F.expr("n div copies - n").alias("n")))
+    return counts.groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -124,20 +132,21 @@ def word_count_changelog(lines: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PE
     position, word, count`` where count is the word's running total.
 
     A very frequent word's occurrences are cut into slices so it is
-    counted by many tasks (see :mod:`~tributary.operators.scan`). Counts
+    counted by many tasks (see :mod:`~tributary.operators.scan`). The scan
+    also brings redelivered copies together, so no text is shuffled. Counts
     continue from ``opening`` (``word, count``), if given.
     """
-    toks = tokens(lines, keep=["timestamp"])
+    toks = tokens(lines, keep=["timestamp"], dedupe=False)
     out = running_counts(toks, "word", ["timestamp", "partition", "offset", "position"],
-                         rows_per_slice=rows_per_slice, opening=opening)
+                         rows_per_slice=rows_per_slice, opening=opening, distinct=True)
     return out.select("partition", "offset", "position", "word", "count")
 
 
 # Jobs over a folder of tables -------------------------------------------------
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run :func:`word_count` over the tables in ``folder``."""
-    return word_count(read_records(spark, folder, TEXT_LINES))
+    """Write the result of :func:`word_count` over the tables in ``folder``."""
+    return materialize(word_count(read_records(spark, folder, TEXT_LINES)))
 
 
 def line_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,8 +170,8 @@ def approx_top_words_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_word_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run :func:`encode_word_counts` over the tables in ``folder``."""
-    return encode_word_counts(read_records(spark, folder, TEXT_LINES))
+    """Write the result of :func:`encode_word_counts` over the tables in ``folder``."""
+    return materialize(encode_word_counts(read_records(spark, folder, TEXT_LINES)))
 
 
 def document_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +180,8 @@ def document_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run :func:`text_line_rejects` over the tables in ``folder``."""
-    return text_line_rejects(read_records(spark, folder, TEXT_LINES))
+    """Write the result of :func:`text_line_rejects` over the tables in ``folder``."""
+    return materialize(text_line_rejects(read_records(spark, folder, TEXT_LINES)))
 
 
 def word_count_changelog_job(spark: SparkSession, folder: str) -> DataFrame:

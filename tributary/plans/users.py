@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tributary.functions.json import json_text_member, parse_json_object
 from tributary.operators.aggregates import count_current
 from tributary.operators.tables import latest_by_key, table_as_of, table_history
+from tributary.session import materialize
 from tributary.sources.kept import Batch, Table, apply_batch, read_kept
 from tributary.sources.records import LOG_ORDER, read_records
 
@@ -106,8 +107,8 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_table_snapshot_job(spark, folder):
-    """Run :func:`user_table_snapshot` over the tables in ``folder``."""
-    return user_table_snapshot(_changes(spark, folder))
+    """Write the result of :func:`user_table_snapshot` over the tables in ``folder``."""
+    return materialize(user_table_snapshot(_changes(spark, folder)))
 
 
 # Instant used when no other is given: midway through the two logged weeks.
@@ -125,8 +126,8 @@ def user_profile_history_job(spark, folder):
 
 
 def live_users_per_tier_job(spark, folder):
-    """Run :func:`live_users_per_tier` over the tables in ``folder``."""
-    return live_users_per_tier(_changes(spark, folder))
+    """Write the result of :func:`live_users_per_tier` over the tables in ``folder``."""
+    return materialize(live_users_per_tier(_changes(spark, folder)))
 
 
 def deleted_users_job(spark, folder):

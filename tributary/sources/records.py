@@ -108,9 +108,11 @@ def repeated_records(df: DataFrame) -> DataFrame:
     """``partition, offset, copies`` of the records that were delivered more than once.
 
     Found from the two id columns alone, and kept as a table, so that a join
-    knows its size: while that is small, the records needn't be shuffled.
+    knows its size: while that is small, the records needn't be shuffled. The
+    filter is repeated on the table, as Spark makes Bloom filters only of
+    filtered tables.
     """
-    return materialize(df.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    return materialize(df.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")).where("copies > 1")
 
 
 def write_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
