@@ -87,8 +87,29 @@ def test_search_gives_the_best_of_all(spark):
 
 def test_search_is_exact_with_many_dimensions():
     vectors = np.random.default_rng(6).integers(-60, 60, (1500, 400))
-    index = top_k_search.ImpactIndex(np.arange(1500), vectors)
-    for q in range(0, 1500, 50):
-        scores = vectors @ vectors[q]
-        best = [i for i in np.lexsort((np.arange(1500), -scores)).tolist() if i != q][:9]
-        assert index.search(vectors[q], 9, q)[0].tolist() == best
+    assert_best(vectors, np.arange(0, 1500, 50), 9)
+
+
+def assert_best(vectors, own, k):
+    query, found, got = top_k_search.ImpactIndex(np.arange(len(vectors)), vectors).search(vectors[own], k, own)
+    for place, q in enumerate(own.tolist()):
+        scores = vectors.astype(object) @ vectors[q].astype(object)
+        best = [i for i in sorted(range(len(vectors)), key=lambda i: (-scores[i], i)) if i != q][:k]
+        assert found[query == place].tolist() == best
+        assert got[query == place].tolist() == [scores[i] for i in best]
+
+
+def test_search_is_exact_over_many_parts_copies_and_sizes():
+    rng = np.random.default_rng(7)
+    for scale in (3, 1000, 3_000_000):
+        vectors = (rng.normal(0, 1, (9000, 24)) * rng.choice([0.1, 1, 5], (9000, 1)) * scale).astype(np.int64)
+        vectors[rng.integers(0, 9000, 3000)] = vectors[5]
+        vectors[7] = 0
+        assert_best(vectors, np.array([5, 7, 4000, 8999]), 20)
+
+
+def test_large_components_take_part(spark):
+    rows = [(1, [1e8, 1.0]), (2, [2.0, 0.0]), (3, [0.0, 3.0])]
+    table = top_k_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = top_k_search.top_k(table.where("vec_id = 2"), table).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 128 * 64 * 10 ** 8), (3, 0)]
