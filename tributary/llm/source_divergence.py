@@ -3,7 +3,7 @@
 Each task folds its documents into stripes: for every term of a language, the
 number of documents that hold it and its occurrences by source. A task that
 holds many stripes writes them out and starts anew. Stripes of one term are
-then merged in key order, as they pass by, and those of rare terms are dropped.
+then brought together; those of rare terms are dropped, the others merged as they pass by.
 One pass over the merged stripes gives all divergences between sources, and
 between each source and its language.
 
@@ -101,12 +101,14 @@ def merged_stripes(stripes: DataFrame, least_documents: int = LEAST_DOCUMENTS) -
                     documents += n
                     for source, count in zip(sources, counts):
                         total[source] += count
-                if documents >= least_documents:
-                    yield lang, term, documents, total
+                yield lang, term, documents, total
 
         yield from _in_batches(merged())
 
-    return stripes.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, _STRIPE)
+    # The window brings a term's stripes together in order, so rare terms never reach Python.
+    held = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    common = stripes.withColumn("held", held).where(F.col("held") >= least_documents).drop("held")
+    return common.mapInArrow(merge, _STRIPE)
 
 
 def billionths(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
