@@ -33,7 +33,6 @@ LABELLED_ROWS = 20_000
 MARKER_SHARE, MARKER_PRECISION = 0.005, 0.7
 # Places added to each marker's count at the average share of toxic documents, so that few places prove little.
 DOUBT = 5
-CANDIDATES = 20_000
 
 # Letters that a digit or sign may stand for.
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -229,8 +228,8 @@ def fit(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_R
 
     by_document = precise(restored.mapInArrow(count, "feature string, toxic long, clean long")
                           .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    candidates = spark.sparkContext.broadcast(
-        {r["feature"] for r in by_document.orderBy(F.desc("toxic"), "feature").limit(CANDIDATES).collect()})
+    # All of them; the labelled texts are bounded, and few of their words stand only in toxic ones.
+    candidates = spark.sparkContext.broadcast({r["feature"] for r in by_document.select("feature").collect()})
 
     def places(batches):
         for batch in batches:
