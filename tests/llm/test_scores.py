@@ -63,6 +63,29 @@ def test_good_documents_are_drawn_and_junk_is_not(labelled):
     assert shares[0] < 0.1
 
 
+def test_a_few_wrong_labels_hardly_change_what_is_drawn(labelled):
+    documents, labels = labelled
+
+    def kept(labels):
+        return {r.doc_id for r in quality.importance_report(documents, labels).where("kept").collect()}
+
+    # One label in a hundred is turned around for this test.
+    wrong = F.pmod(F.xxhash64("doc_id", F.lit("wrong")), F.lit(100)) == 0
+    right = kept(labels)
+    changed = kept(labels.withColumn("quality", F.when(wrong, 1 - F.col("quality")).otherwise(F.col("quality"))))
+    assert len(right ^ changed) < 0.03 * len(right)
+
+
+def test_a_draw_ends_where_junk_outweighs_good_documents():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        good, junk = (rng.integers(0, 12, rng.integers(1, 15)).astype(float) for _ in range(2))
+
+        def cost(lowest):
+            return 3 * (good < lowest).sum() + (junk >= lowest).sum()
+        assert cost(quality.lowest_drawn(good, junk, 3)) == min(map(cost, np.arange(-0.5, 13)))
+
+
 def test_held_out_toxic_documents_score_high(labelled):
     documents, labels = labelled
     train = F.col("doc_id") % 4 != 0

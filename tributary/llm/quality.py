@@ -5,8 +5,9 @@ of documents labelled good (the target), one of all documents (the raw text).
 The log ratio of the probabilities that they give a document is its importance
 weight. Adding Gumbel noise to the log weights and taking the k highest keys
 draws k documents without replacement, in proportion to their weights. Here k
-is set by the target: the draw reaches as far down as it must to take all but
-``lost_share`` of the labelled good documents.
+follows from labelled documents that the models haven't seen: the draw ends where
+going further would take more junk than good documents, one of which counts as
+much as ``good_worth`` junk ones. A few wrong labels hardly move that point.
 
 The noise comes from a hash of doc_id, so a task that runs again decides alike.
 """
@@ -25,7 +26,7 @@ from tributary.session import materialize
 
 BUCKET_BITS = 14
 LABELLED_ROWS = 20_000
-LOST_SHARE = 0.001
+GOOD_WORTH = 20
 
 
 def _buckets(column: pa.Array):
@@ -85,24 +86,44 @@ def with_keys(documents: DataFrame, ratios: np.ndarray, weight: str, key: str) -
     return documents.withColumn(draw, share).mapInArrow(weigh, schema)
 
 
+def lowest_drawn(good: np.ndarray, junk: np.ndarray, good_worth: float = GOOD_WORTH) -> float:
+    """The key at which a draw should end, given the keys of good and of junk documents."""
+    good, junk = np.sort(good), np.sort(junk)
+    # A draw ends right above a junk document, or takes everything.
+    lost = np.concatenate([[0], np.searchsorted(good, junk, "right")]) * good_worth
+    taken = np.concatenate([[len(junk)], len(junk) - np.searchsorted(junk, junk, "right")])
+    best = int(np.argmin(lost + taken))
+    return float(np.nextafter(junk[best - 1], np.inf)) if best else float("-inf")
+
+
 def resampling_keys(documents: DataFrame, labels: DataFrame, weight: str = "log_weight", key: str = "key",
-                    labelled_rows: int = LABELLED_ROWS, lost_share: float = LOST_SHARE) -> tuple[DataFrame, float]:
+                    labelled_rows: int = LABELLED_ROWS, good_worth: float = GOOD_WORTH) -> tuple[DataFrame, float]:
     """Documents with their weight and key, and the lowest key that is drawn.
 
     The target model is fitted on at most ``labelled_rows`` documents with
     ``quality`` 1 in labels (doc_id, quality); the raw model on all documents.
-    Without such labels, nothing tells good from bad and everything is drawn.
+    Every fifth of those, and of as many with ``quality`` 0, tells how far to
+    draw. If either kind is missing, nothing tells good from bad and everything
+    is drawn.
     A null or wordless text has weight 0. Repeated rows get equal keys.
     """
-    good = bounded_sample(labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct(),
-                          "doc_id", labelled_rows)
-    target = materialize(texts(documents).join(F.broadcast(good), "doc_id", "left_semi"))
-    # One in five tells how low the keys of good documents go that the model hasn't seen.
+    def labelled(quality: int) -> DataFrame:
+        rows = labels.where(F.col("quality") == quality).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+        chosen = bounded_sample(rows, "doc_id", labelled_rows)
+        return materialize(texts(documents).join(F.broadcast(chosen), "doc_id", "left_semi"))
+
     unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(5)) == 0
-    ratios = log_ratios(ngram_counts(target.where(~unseen)), ngram_counts(documents))
-    lowest = with_keys(target.where(unseen), ratios, "weight", "key").agg(
-        F.percentile_approx("key", lost_share, 100_000)).first()[0]
-    if lowest is None:
+    good, junk = labelled(1), labelled(0)
+    ratios = log_ratios(ngram_counts(good.where(~unseen)), ngram_counts(documents))
+
+    def keys(rows: DataFrame) -> np.ndarray:
+        found = with_keys(rows.where(unseen), ratios, "weight", "key").select("key")
+        return np.array([row.key for row in found.collect()])  # a fifth of labelled_rows
+
+    good, junk = keys(good), keys(junk)
+    if len(good) and len(junk):
+        lowest = lowest_drawn(good, junk, good_worth)
+    else:
         ratios, lowest = np.zeros_like(ratios), float("-inf")
     return with_keys(documents, ratios, weight, key), lowest
 
