@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import compare, duck
-from tributary.plans import bank, colours, enrichment, landing, lookups, overview, text, users
+from tributary.plans import bank, colours, enrichment, erasure, landing, lookups, overview, text, users
 
 LOOKUPS = lookups.lookup_sql()
 
@@ -13,6 +13,7 @@ CASES = {
     "word_count": (text.word_count_job, text.WORD_COUNT_SQL),
     "line_tokens": (text.line_tokens_job, text.LINE_TOKENS_SQL),
     "top_words": (text.top_words_job, text.TOP_WORDS_SQL),
+    "trending_words": (text.trending_words_job, text.TRENDING_WORDS_SQL),
     "encode_word_counts": (text.encode_word_counts_job, text.ENCODE_WORD_COUNTS_SQL),
     "document_word_count": (text.document_word_count_job, text.DOCUMENT_WORD_COUNT_SQL),
     "text_line_rejects": (text.text_line_rejects_job, text.TEXT_LINE_REJECTS_SQL),
@@ -24,6 +25,7 @@ CASES = {
     "balance_as_of": (bank.balance_as_of_job, bank.BALANCE_AS_OF_SQL),
     "bank_balance_changelog": (bank.bank_balance_changelog_job, bank.BANK_BALANCE_CHANGELOG_SQL),
     "account_statements": (bank.account_statements_job, bank.ACCOUNT_STATEMENTS_SQL),
+    "overdraft_periods": (bank.overdraft_periods_job, bank.OVERDRAFT_PERIODS_SQL),
     "late_transactions": (bank.late_transactions_job, bank.LATE_TRANSACTIONS_SQL),
     "repeated_transactions": (bank.repeated_transactions_job, bank.REPEATED_TRANSACTIONS_SQL),
     "event_balances": (bank.event_balances_job, bank.EVENT_BALANCES_SQL),
@@ -55,6 +57,7 @@ CASES = {
                                     enrichment.ENRICH_PURCHASES_AS_OF_LEFT_SQL),
     "unmatched_purchases": (enrichment.unmatched_purchases_job, enrichment.UNMATCHED_PURCHASES_SQL),
     "sales_per_tier": (enrichment.sales_per_tier_job, enrichment.SALES_PER_TIER_SQL),
+    "user_retention": (enrichment.user_retention_job, enrichment.USER_RETENTION_SQL),
     "purchases_per_user": (enrichment.purchases_per_user_job, enrichment.PURCHASES_PER_USER_SQL),
     "order_enrichment_inner": (enrichment.order_enrichment_inner_job, enrichment.ORDER_ENRICHMENT_INNER_SQL),
     "order_enrichment_left": (enrichment.order_enrichment_left_job, enrichment.ORDER_ENRICHMENT_LEFT_SQL),
@@ -65,6 +68,8 @@ CASES = {
     "serve_lookups": (lookups.serve_lookups_job, LOOKUPS["serve_lookups"]),
     "lookups_as_requested": (lookups.lookups_as_requested_job, LOOKUPS["lookups_as_requested"]),
     "user_overview": (overview.user_overview_job, overview.USER_OVERVIEW_SQL),
+    "misspelt_users": (overview.misspelt_users_job, overview.MISSPELT_USERS_SQL),
+    "erase_deleted_users": (erasure.erase_deleted_users_job, erasure.ERASE_DELETED_USERS_SQL),
     "partition_offsets": (landing.partition_offsets_job, landing.PARTITION_OFFSETS_SQL),
 }
 

@@ -74,3 +74,8 @@ def long_to_bytes(n: Column) -> Column:
 def bytes_to_long(b: Column) -> Column:
     """Inverse of :func:`long_to_bytes`."""
     return F.conv(F.hex(b), 16, -10).cast("bigint")
+
+
+def utc_date(timestamp) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tributary.functions.codec import (coerce_int, epoch, instant_text, parse_utc_instant,
-                                       truncate_to_millis)
+                                       truncate_to_millis, utc_date)
 from tributary.functions.json import json_member, json_text_member, parse_json_object
 from tributary.operators.records import evaluate_once
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE, Running, running
 from tributary.operators.sketches import approx_quantiles
 from tributary.session import materialize
 from tributary.sources.kept import Batch, Table, apply_batch, read_kept
-from tributary.sources.records import distinct_records, read_records, read_table, spread
+from tributary.sources.records import LOG_ORDER, distinct_records, read_records, read_table, spread
 
 BANK_TRANSACTIONS = "bank_transactions"
 
@@ -160,9 +160,8 @@ def account_statements(records: DataFrame) -> DataFrame:
     give no row. Only daily sums are ordered, one row per account and day, so
     a busy account's records are never sorted.
     """
-    day = F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone()))
     amount = F.col("amount")
-    daily = valid_transactions(records, keep=["timestamp"]).groupBy("key", day.alias("day")).agg(
+    daily = valid_transactions(records, keep=["timestamp"]).groupBy("key", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum(F.greatest(amount, F.lit(0))).alias("paid_in"),
         F.sum(F.least(amount, F.lit(0))).alias("paid_out"))
     closing = F.sum(F.col("paid_in") + F.col("paid_out")).over(Window.partitionBy("key").orderBy("day"))
@@ -171,6 +170,30 @@ def account_statements(records: DataFrame) -> DataFrame:
         "paid_in", "paid_out", "closing")
 
 
+def overdraft_periods(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
+    """Every time an account was below zero: ``partition, offset, key, started_at, ended_at, transactions, lowest_balance``.
+
+    A period is named by the record that began it. ``ended_at`` is the log
+    time of the record that brought the account back to zero or above, null
+    while none has; that record isn't among the period's ``transactions``.
+
+    A record's amount tells the balance before it, so both ends of a period
+    show without looking at neighbouring records. Only records in or at the
+    end of a period are scanned again, to number the periods.
+    """
+    tx = valid_transactions(records, keep=["timestamp"], dedupe=False).drop("time")
+    states = running(tx, ["key"], LOG_ORDER, {"balance": Running("sum", F.col("amount"))},
+                     rows_per_slice=rows_per_slice, distinct=True).withColumn("before", F.expr("balance - amount"))
+    begins = F.when(F.col("before") >= 0, 1).otherwise(0)
+    below = running(states.where("balance < 0 or before < 0"), ["key"], LOG_ORDER, {"period": Running("sum", begins)},
+                    rows_per_slice=rows_per_slice)
+    periods = below.groupBy("key", "period").agg(
+        F.min(F.struct(*LOG_ORDER)).alias("first"), F.max(F.expr("case when balance >= 0 then timestamp end")).alias("ended_at"),
+        F.count_if(F.col("balance") < 0).alias("transactions"), F.min("balance").alias("lowest_balance"))
+    return periods.select("first.partition", "first.offset", "key", F.col("first.timestamp").alias("started_at"), "ended_at",
+                          "transactions", "lowest_balance")
+
+
 def late_transactions(records: DataFrame, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
     """Valid transactions older than the newest time already seen for their
     account: ``partition, offset, key, time, max_time_before, lag_ms``."""
@@ -336,6 +359,11 @@ def account_statements_job(spark, folder):
     return account_statements(_tx(spark, folder))
 
 
+def overdraft_periods_job(spark, folder):
+    """Run :func:`overdraft_periods` over the tables in ``folder``."""
+    return overdraft_periods(_tx(spark, folder))
+
+
 def late_transactions_job(spark, folder):
     """Run :func:`late_transactions` over the tables in ``folder``."""
     return late_transactions(_tx(spark, folder))
@@ -471,6 +499,24 @@ SELECT key, day, transactions, paid_in::BIGINT AS paid_in, paid_out::BIGINT AS p
 FROM daily
 """
 
+OVERDRAFT_PERIODS_SQL = f"""
+WITH states AS (
+  SELECT *, sum(amount) OVER w AS balance
+  FROM ({DECODED_TRANSACTIONS_SQL}) WHERE valid AND key IS NOT NULL
+  WINDOW w AS (PARTITION BY key ORDER BY "timestamp", partition, "offset")
+),
+runs AS (
+  SELECT *, count(*) FILTER (balance >= 0) OVER (PARTITION BY key ORDER BY "timestamp", partition, "offset") AS run,
+         min("timestamp") FILTER (balance >= 0) OVER (PARTITION BY key ORDER BY "timestamp", partition, "offset"
+                                                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS back
+  FROM states
+)
+SELECT arg_min(partition, ("timestamp", partition, "offset")) AS partition,
+       arg_min("offset", ("timestamp", partition, "offset")) AS "offset", key, min("timestamp") AS started_at,
+       min(back) AS ended_at, count(*)::BIGINT AS transactions, min(balance)::BIGINT AS lowest_balance
+FROM runs WHERE balance < 0 GROUP BY key, run
+"""
+
 BALANCE_CHANGELOG_WITH_TIMESTAMP_SQL = f"""
 SELECT partition, "offset", key, "timestamp",
        count(*) OVER w::BIGINT AS count,

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.codec import utc_date
 from tributary.operators.joins import dimension_table, enrich, enrich_as_of
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
 from tributary.plans.users import profile_tier
@@ -169,6 +170,24 @@ def purchases_per_user(purchase_records: DataFrame) -> DataFrame:
                                 F.max("timestamp").alias("last_timestamp"))
 
 
+def user_retention(user_changes: DataFrame, purchase_records: DataFrame) -> DataFrame:
+    """``joined, days_after, users, buyers``: how many of a day's new users bought something so many days later.
+
+    A user joins on the UTC day of their first profile; later changes, even a
+    deletion and a new start, don't move it. ``users`` is everyone who joined
+    that day. Days on which none of them bought give no row. Both logs shrink
+    to one row for each user, or user and day, before they are shuffled.
+    """
+    named = F.col("key").isNotNull() & F.col("value").isNotNull()
+    users = materialize(user_changes.where(named).groupBy("key").agg(F.min("timestamp").alias("first"))
+                        .select("key", utc_date("first").alias("joined")))
+    bought = purchase_records.where(named).select("key", utc_date("timestamp").alias("day")).distinct()
+    buyers = bought.join(users, "key").where("day >= joined").groupBy(
+        "joined", F.date_diff("day", "joined").alias("days_after")).agg(F.count(F.lit(1)).alias("buyers"))
+    sizes = users.groupBy("joined").agg(F.count(F.lit(1)).alias("users"))
+    return buyers.join(sizes, "joined").select("joined", "days_after", "users", "buyers")
+
+
 def order_enrichment(orders: DataFrame, customers: DataFrame, how: str,
                      excluded_segment: str = "BUILDING") -> DataFrame:
     """Purchase enrichment over the shared orders and customer tables:
@@ -254,6 +273,11 @@ def purchases_per_user_job(spark, folder):
     return purchases_per_user(_purchases(spark, folder))
 
 
+def user_retention_job(spark, folder):
+    """Run :func:`user_retention` over the tables in ``folder``."""
+    return user_retention(_users(spark, folder), _purchases(spark, folder))
+
+
 def order_enrichment_inner_job(spark, folder):
     """Run :func:`order_enrichment` with inner-join semantics over the tables in ``folder``."""
     return order_enrichment(read_table(spark, folder, "orders"), read_table(spark, folder, "customer"), "inner")
@@ -359,6 +383,17 @@ SELECT key, count(*)::BIGINT AS purchases, min("timestamp") AS first_timestamp,
 FROM ({PURCHASES_SQL}) GROUP BY key
 """
 
+USER_RETENTION_SQL = f"""
+WITH users AS (
+  SELECT key, CAST(min("timestamp") AT TIME ZONE 'UTC' AS DATE) AS joined
+  FROM user_profiles WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+)
+SELECT u.joined, (CAST(p."timestamp" AT TIME ZONE 'UTC' AS DATE) - u.joined)::INTEGER AS days_after,
+       (SELECT count(*) FROM users v WHERE v.joined = u.joined)::BIGINT AS users, count(DISTINCT u.key)::BIGINT AS buyers
+FROM users u JOIN ({PURCHASES_SQL}) p ON p.key = u.key
+WHERE CAST(p."timestamp" AT TIME ZONE 'UTC' AS DATE) >= u.joined GROUP BY 1, 2
+"""
+
 ORDER_ENRICHMENT_LEFT_SQL = """
 SELECT o_orderkey, o_custkey::VARCHAR AS key,
        'Purchase=' || o_orderkey::VARCHAR || ',UserInfo=' || coalesce(c.c_name, 'null') AS value

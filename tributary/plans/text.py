@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tributary.functions.codec import long_to_bytes
+from tributary.functions.codec import long_to_bytes, utc_date
 from tributary.functions.text import split_like_java
 from tributary.operators.aggregates import count_by_key
 from tributary.operators.records import evaluate_once, flat_map_values
@@ -57,23 +57,24 @@ def tokens(lines: DataFrame, keep: list[str] | None = None, dedupe: bool = True)
     return found.select(*RECORD_ID, *keep, F.col("position").cast("int"), "word")
 
 
-def word_count(lines: DataFrame) -> DataFrame:
-    """``word, count``: occurrences of every token over all lines.
+def word_count(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``word, count``: occurrences of every token over all lines, or for each value of the columns ``by``.
 
     All lines are counted first, whatever their ids, so that only partial counts
     are shuffled. Then the surplus copies of redelivered records are taken off:
     of a word's n occurrences in records with c copies each, n / c were real.
     Only those few records are joined to their ids. For that, Spark filters
     large inputs by a Bloom filter of the ids before it shuffles any line."""
-    records = lines.where(F.col("value").isNotNull()).select(*RECORD_ID, "value")
+    by = by or []
+    records = lines.where(F.col("value").isNotNull()).select(*RECORD_ID, *by, "value")
     # One column that tells records apart, as each column gets a Bloom filter of its own.
     record = F.xxhash64(*RECORD_ID)
-    all_words = split_lines(records.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    all_words = split_lines(records.select(*by, "value")).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
     repeated = records.withColumn("record", record).join(
-        repeated_records(records).withColumn("record", record), ["record", *RECORD_ID]).select("value", "copies")
-    surplus = split_lines(repeated).groupBy("word", "copies").agg(F.count(F.lit(1)).alias("n"))
-    counts = all_words.unionByName(surplus.select("word", F.expr("n div copies - n").alias("n")))
-    return counts.groupBy("word").agg(F.sum("n").alias("count"))
+        repeated_records(records).withColumn("record", record), ["record", *RECORD_ID]).select(*by, "value", "copies")
+    surplus = split_lines(repeated).groupBy(*by, "word", "copies").agg(F.count(F.lit(1)).alias("n"))
+    counts = all_words.unionByName(surplus.select(*by, "word", F.expr("n div copies - n").alias("n")))
+    return counts.groupBy(*by, "word").agg(F.sum("n").alias("count"))
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -91,6 +92,35 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "word", "count")
 
 
+def trending_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each UTC day whose share of all words rose most since the day before:
+    ``day, rank, word, count, previous_count, rise``.
+
+    Days that follow a day without words are left out. Ties go to the word
+    that is first by code point. All days' shares have the same two totals
+    below them, so a day's words are ranked by exact whole numbers. Spark cuts
+    each task's words to the first ``k`` of a day before it brings the day
+    together, for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    """
+    daily = materialize(word_count(lines.withColumn("day", utc_date("timestamp")), by=["day"]))
+    totals = daily.groupBy("day").agg(F.sum("count").alias("total"))
+    # One row for each day, written so that the join knows how small it is.
+    totals = materialize(totals.unionByName(totals.select(F.date_add("day", 1).alias("day"), F.col("total").alias("previous_total")),
+                                            allowMissingColumns=True)
+                         .groupBy("day").agg(F.max("total").alias("total"), F.max("previous_total").alias("previous_total"))
+                         .where("total is not null and previous_total is not null"))
+    earlier = Window.partitionBy("word").orderBy("day")
+    previous = F.when(F.lag("day").over(earlier) == F.date_sub("day", 1), F.lag("count").over(earlier)).otherwise(0)
+    # Numerator of the rise over total * previous_total. No product of two 64-bit numbers exceeds 38 digits.
+    gain = F.expr("cast(count as decimal(19)) * cast(previous_total as decimal(19))"
+                  " - cast(previous_count as decimal(19)) * cast(total as decimal(19))")
+    risen = daily.withColumn("previous_count", previous).join(totals, "day").withColumn("gain", gain).where("gain > 0")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain"), "word"))
+    return risen.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "day", "rank", "word", "count", "previous_count",
+        F.expr("cast(gain as double) / (cast(total as double) * cast(previous_total as double))").alias("rise"))
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``distinct_words``: estimated number of distinct tokens. Copies of a
     record do not change the distinct set, so no de-duplication shuffle is
@@ -159,6 +189,11 @@ def top_words_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_words(read_records(spark, folder, TEXT_LINES))
 
 
+def trending_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`trending_words` over the tables in ``folder``."""
+    return trending_words(read_records(spark, folder, TEXT_LINES))
+
+
 def approx_distinct_words_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run :func:`approx_distinct_words` over the tables in ``folder``."""
     return approx_distinct_words(read_records(spark, folder, TEXT_LINES))
@@ -221,6 +256,27 @@ SELECT (row_number() OVER (ORDER BY count DESC, word ASC))::INTEGER AS rank, wor
 FROM c ORDER BY count DESC, word ASC LIMIT 100
 """
 
+TRENDING_WORDS_SQL = f"""
+WITH daily AS (
+  SELECT day, word, count(*) AS count
+  FROM (SELECT CAST(r."timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, unnest(t.words) AS word
+        FROM ({TOKENS_SQL}) t JOIN (SELECT DISTINCT partition, "offset", "timestamp" FROM text_lines) r
+          USING (partition, "offset"))
+  GROUP BY ALL
+),
+totals AS (SELECT day, sum(count) AS total FROM daily GROUP BY day),
+rises AS (
+  SELECT d.day, d.word, d.count, coalesce(p.count, 0) AS previous_count,
+         d.count::HUGEINT * b.total::HUGEINT - coalesce(p.count, 0)::HUGEINT * a.total::HUGEINT AS gain, a.total, b.total AS previous_total
+  FROM daily d JOIN totals a ON a.day = d.day JOIN totals b ON b.day = d.day - 1
+  LEFT JOIN daily p ON p.day = d.day - 1 AND p.word = d.word
+)
+SELECT day, (row_number() OVER best)::INTEGER AS rank, word, count, previous_count,
+       gain::DOUBLE / (total::DOUBLE * previous_total::DOUBLE) AS rise
+FROM rises WHERE gain > 0
+WINDOW best AS (PARTITION BY day ORDER BY gain DESC, word) QUALIFY row_number() OVER best <= 10
+"""
+
 DOCUMENT_WORD_COUNT_SQL = """
 WITH toks AS (
   SELECT CASE WHEN text = '' THEN ['']

@@ -115,6 +115,16 @@ def repeated_records(df: DataFrame) -> DataFrame:
     return materialize(df.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")).where("copies > 1")
 
 
+def distinct_long_records(df: DataFrame) -> DataFrame:
+    """:func:`distinct_records` for records with long values.
+
+    Only records that were delivered more than once are shuffled. While their
+    ids are few enough to broadcast, all others stay where they are.
+    """
+    repeated = repeated_records(df)
+    return df.join(repeated, RECORD_ID, "left_anti").unionByName(df.join(repeated, RECORD_ID, "left_semi").distinct())
+
+
 def write_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write keyed records (``key``, ``value`` and any extra columns) to a folder."""
     df.write.mode(mode).parquet(path)
