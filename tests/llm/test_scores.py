@@ -48,6 +48,13 @@ def test_licence_phrases_and_templates(documents):
     assert got[6][0] == 0
 
 
+def test_repeated_rows_dont_add_up_to_a_licence(documents):
+    # Half of the notice's rarest words stand in each of the first two rows; the others make all its words equally rare.
+    others = "in source binary forms with or without modification are permitted provided that the following conditions met"
+    rows = [(1, "redistribution and use"), (1, "redistribution and use"), (2, others), (3, others)]
+    assert {r.labels for r in license_scan.license_report(documents(rows)).collect()} == {""}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")

@@ -32,6 +32,19 @@ def test_every_prefix_has_the_librarys_count(spark, documents, data_dir):
             assert r.fits == max([i for i, n in enumerate(r.prefix_tokens, 1) if n <= 9], default=0)
 
 
+def test_odd_and_very_long_texts_are_counted_row_by_row(spark, odd, documents):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    long_text = "long " * (token_counts.HANDED_ON // 5 + 1)
+    rows = odd.select("doc_id", "text").union(documents([(8, long_text), (9, "after it")])).coalesce(1)
+    counted = token_counts.prefix_token_counts(rows, path).withColumn("prefixes", F.size("prefix_tokens")).drop("prefix_tokens")
+    expected = [(r.doc_id, len((r.text or "").encode()), len(model.encode(r.text or "")), len(r.text or "")) for r in rows.collect()]
+    assert [tuple(r) for r in counted.collect()] == expected
+    assert token_counts.prefix_token_counts(odd.limit(0), path).count() == 0
+
+
 def test_packed_pieces_are_the_documents_tokens(spark, documents, data_dir):
     from tokenizers import Tokenizer
 

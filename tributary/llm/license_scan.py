@@ -90,7 +90,8 @@ def _places(phrase: str, label: str) -> Column:
 def scan_words(documents: DataFrame) -> DataFrame:
     """The one pass over the texts, written as a narrow table.
 
-    Returns doc_id, n_words, base (an array of phrase label and word position),
+    Returns row (a number of its own for each row, as a doc_id may repeat),
+    doc_id, n_words, base (an array of phrase label and word position),
     known (the templates' words that the document has) and words (all of them,
     but only where a template's key phrase may stand).
     """
@@ -101,7 +102,7 @@ def scan_words(documents: DataFrame) -> DataFrame:
     split = evaluate_once(split.withColumn("known", F.array_intersect("words", F.array(*map(F.lit, vocabulary)))))
     places = F.concat(*(_places(phrase, label) for phrase, label in PHRASES.items()))
     return materialize(split.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.when(_has_words_of(PHRASES), places).alias("base"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"), F.when(_has_words_of(PHRASES), places).alias("base"),
         "known", F.when(_has_words_of(keys), F.col("words")).alias("words")))
 
 
@@ -124,16 +125,16 @@ def template_index(scanned: DataFrame) -> DataFrame:
 
 
 def template_matches(scanned: DataFrame, index: DataFrame) -> DataFrame:
-    """doc_id, labels (sorted) and share of the best match, for documents that match a template."""
+    """row, labels and share of the best match, for rows that match a template."""
     keys = F.array(*map(F.lit, sorted({key for _, key, _ in TEMPLATES})))
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     near = scanned.where("words is not null").withColumn("keys", F.filter(
         keys, lambda key: F.contains(spaced, F.concat(F.lit(" "), key, F.lit(" ")))))
-    votes = near.select("doc_id", "keys", F.posexplode("words").alias("at", "word")).join(F.broadcast(index), "word")
+    votes = near.select("row", "keys", F.posexplode("words").alias("at", "word")).join(F.broadcast(index), "word")
     return (votes.where(F.array_contains("keys", F.col("key")))
-            .groupBy("doc_id", "label", (F.col("at") - F.col("place")).alias("start")).agg(F.sum("share").alias("share"))
+            .groupBy("row", "label", (F.col("at") - F.col("place")).alias("start")).agg(F.sum("share").alias("share"))
             .where(F.col("share") >= LEAST_SHARE)
-            .groupBy("doc_id").agg(F.collect_set("label").alias("labels"), F.max("share").alias("share")))
+            .groupBy("row").agg(F.collect_set("label").alias("labels"), F.max("share").alias("share")))
 
 
 def license_report(documents: DataFrame) -> DataFrame:
@@ -143,13 +144,13 @@ def license_report(documents: DataFrame) -> DataFrame:
     and last_word (their lowest and highest start, else null), base_labels,
     labels (those and the templates', distinct, sorted and comma-joined) and
     score: 1 with a phrase, else the share of the best template's weight that
-    was found, else 0. Null texts have no words. Repeated rows are reported
-    each; a row without doc_id gets no template labels.
+    was found, else 0. Null texts have no words. Repeated rows are judged
+    and reported each by itself, with or without a doc_id.
     """
     scanned = scan_words(documents)
-    matches = template_matches(scanned, template_index(scanned)).withColumnRenamed("doc_id", "matched_id")
+    matches = template_matches(scanned, template_index(scanned))
     base = F.coalesce(F.col("base"), F.expr("cast(array() as array<struct<label: string, at: bigint>>)"))
-    joined = scanned.select("doc_id", "n_words", base.alias("base")).join(matches, F.col("doc_id") == F.col("matched_id"), "left")
+    joined = scanned.select("row", "doc_id", "n_words", base.alias("base")).join(matches, "row", "left")
     own = F.array_sort(F.array_distinct(F.col("base")["label"]))
     every = F.array_sort(F.array_union(own, F.coalesce("labels", F.array().cast("array<string>"))))
     return joined.select(

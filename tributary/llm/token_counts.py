@@ -21,6 +21,7 @@ import re
 from collections import defaultdict
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from tributary.llm.tables import read_table, texts
 
 # Words and prefixes remembered by a task before it starts afresh.
 REMEMBERED = 200_000
+# Prefix counts that a task gathers before it hands them on, so that long texts don't pile up.
+HANDED_ON = 4_000_000
 _SPACE = "▁"
 
 
@@ -54,7 +57,7 @@ class PrefixCounter:
         self.pattern = re.compile(f"{_SPACE}*(?:[^\\W\\d_]+(?=[{marks}\n])|[^{_SPACE}\n]+)|{_SPACE}+|\n")
         self.neighbours: dict[str, dict[str, bool]] = defaultdict(dict)
         self.known_neighbours = 0
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[bytes, int]] = {}
 
     def _encode(self, text: str) -> list[int]:
         """Tokens of a text that stands inside another one."""
@@ -97,34 +100,32 @@ class PrefixCounter:
             counts[i + 1] = counts[i] + len(word[i].encode())
         return counts[1:]
 
-    def word(self, word: str) -> list[int]:
-        """Counts after each character of a word with its leading spaces."""
+    def word(self, word: str) -> tuple[bytes, int]:
+        """Counts after each character of a word with its leading spaces, as 32-bit numbers, and the last of them."""
         known = self.words.get(word)
         if known is None:
             if len(self.words) > REMEMBERED:
                 self.words.clear()
             if word[:2] == _SPACE * 2:
                 # Runs of spaces merge by rules of their own, so the model counts these.
-                known = [len(self._encode(word[:end])) for end in range(1, len(word) + 1)]
+                counts = [len(self._encode(word[:end])) for end in range(1, len(word) + 1)]
             else:
-                known = self._count(word)
-            self.words[word] = known
+                counts = self._count(word)
+            known = self.words[word] = np.array(counts, np.int32).tobytes(), counts[-1]
         return known
 
     def _words(self, text: str) -> list[str]:
         return self.pattern.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
 
-    def total(self, text: str) -> int:
-        """Tokens of the whole text."""
-        known = self.words
-        return sum([(known.get(w) or self.word(w))[-1] for w in self._words(text)])
-
-    def prefix_counts(self, text: str) -> list[int]:
+    def prefix_counts(self, text: str) -> np.ndarray:
         """Tokens of text[:1], text[:2] and so on up to the whole text."""
-        counts, before = [], 0
-        for word in self._words(text):
-            counts += [before + n for n in self.word(word)]
-            before = counts[-1]
+        words = self._words(text)
+        if not words:
+            return np.zeros(0, np.int32)
+        known = self.words
+        inside, totals = zip(*[known.get(w) or self.word(w) for w in words], strict=True)
+        before = np.cumsum((0, *totals[:-1]), dtype=np.int32)
+        counts = np.frombuffer(b"".join(inside), np.int32) + np.repeat(before, list(map(len, words)))
         return counts[1:]  # without the space that the model puts first
 
 
@@ -133,12 +134,11 @@ def _counter(model: bytes) -> PrefixCounter:
     return PrefixCounter(model)
 
 
-def prefix_token_counts(documents: DataFrame, model_path: str, prefixes: bool = True) -> DataFrame:
+def prefix_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
     """Token counts of every document, under the SentencePiece model at ``model_path``.
 
-    Returns doc_id, n_bytes (UTF-8), n_tokens and, if ``prefixes``,
-    prefix_tokens: an array whose n-th entry is the token count of the first n
-    characters. Counts are those of the library without begin or end tokens. A
+    Returns doc_id, n_bytes (UTF-8), n_tokens and prefix_tokens: an array whose
+    n-th entry is the token count of the first n characters. Counts are those of the library without begin or end tokens. A
     null text is empty: no bytes, no tokens and no prefixes. Repeated rows are
     counted each. The driver reads the model file.
     """
@@ -148,25 +148,26 @@ def prefix_token_counts(documents: DataFrame, model_path: str, prefixes: bool =
 
     def count(batches):
         counter = _counter(model.value)
+
+        def rows(ids, sizes, counts):
+            ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+            return pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes, pa.int64()), pa.array([int(c[-1]) if len(c) else 0 for c in counts], pa.int64()),
+                 pa.ListArray.from_arrays(ends, np.concatenate(counts))],
+                ["doc_id", "n_bytes", "n_tokens", "prefix_tokens"])
+
         for batch in batches:
-            counts, totals, sizes = [], [], []
-            for text in batch["text"]:
+            start, gathered, counts, sizes = 0, 0, [], []
+            for at, text in enumerate(batch["text"], 1):
                 text = text.as_py() or ""
                 sizes.append(len(text.encode()))
-                if prefixes:
-                    counts.append(counter.prefix_counts(text))
-                    totals.append(counts[-1][-1] if text else 0)
-                else:
-                    totals.append(counter.total(text))
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(totals, pa.int64())]
-            names = ["doc_id", "n_bytes", "n_tokens"]
-            if prefixes:
-                columns.append(pa.array(counts, pa.list_(pa.int32())))
-                names.append("prefix_tokens")
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = "doc_id long, n_bytes long, n_tokens long" + ", prefix_tokens array<int>" * prefixes
-    return texts(documents).mapInArrow(count, schema)
+                counts.append(counter.prefix_counts(text))
+                gathered += len(text)
+                if gathered >= HANDED_ON or at == batch.num_rows:
+                    yield rows(batch["doc_id"].slice(start, at - start), sizes, counts)
+                    start, gathered, counts, sizes = at, 0, [], []
+
+    return texts(documents).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, prefix_tokens array<int>")
 
 
 def characters_within(budget: int, prefix_tokens: Column | str = "prefix_tokens") -> Column:
@@ -176,7 +177,10 @@ def characters_within(budget: int, prefix_tokens: Column | str = "prefix_tokens"
 
 
 def token_counts_job(spark: SparkSession, folder: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
-    """Bytes and tokens of every document, and whether it has over ``limit`` tokens."""
+    """Bytes and tokens of every document, whether it has over ``limit`` tokens, and how many characters fit in those.
+
+    All of it is read off the documents' prefix counts."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counts = prefix_token_counts(read_table(spark, folder, "documents"), model_path, prefixes=False)
-    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+    counts = prefix_token_counts(read_table(spark, folder, "documents"), model_path)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
+                         characters_within(limit).alias("characters_within_limit"))
