@@ -4,6 +4,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from tributary.llm import line_dedup, near_dedup, substring_dedup
 
 WHITE = r"[^\x20\x09-\x0D]+"
@@ -47,7 +49,8 @@ def test_repeated_windows_lose_their_words(documents):
     assert any(len(expected[i].split()) < len(text.split()) for i, text in rows)
 
 
-def test_groups_are_those_of_all_pairs(documents):
+@pytest.mark.parametrize("percent", [50, 80])
+def test_groups_are_those_of_all_pairs(documents, percent):
     rows = corpus(2, 90)
     sets = {}
     for doc_id, text in rows:
@@ -57,15 +60,27 @@ def test_groups_are_those_of_all_pairs(documents):
     for i in group:
         group[i] = i
     for a, b in itertools.combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             old, new = sorted((group[a], group[b]), reverse=True)
             group = {i: new if g == old else g for i, g in group.items()}
-    got = near_dedup.near_duplicates(documents(rows), shingle_words=4).collect()
+    got = near_dedup.near_duplicates(documents(rows), shingle_words=4, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(sets[i]), g, g == i) for i, g in group.items()}
     assert len(set(group.values())) < len(group)
 
 
+def test_pairs_need_enough_collisions(documents):
+    """Any two texts share at most one of their four passages, yet through others all of them meet."""
+    rows = [(i, " ".join(f"p{(i + step) % 30}_{j}" for step in (0, 5, 11, 18) for j in range(30))) for i in range(30)]
+    rows.append((30, rows[7][1] + " end"))
+    signed = near_dedup.signatures(documents(rows))
+    matches = near_dedup.least_matches(80)
+    met = near_dedup.connected_components(near_dedup.meeting_documents(signed, matches))
+    assert met.count() > 5
+    assert [tuple(r) for r in near_dedup.colliding_links(signed, met, matches).distinct().collect()] in ([(30, 7)], [(7, 30)])
+    assert [near_dedup.least_matches(p) for p in (10, 50, 80, 100)] == [1, 3, 13, 32]
+
+
 def test_a_large_family_is_compared_in_cells(documents, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 4)
     base = [f"w{i}" for i in range(200)]

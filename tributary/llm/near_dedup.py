@@ -1,16 +1,19 @@
 """Find near-duplicate documents by their shared word sequences, exactly.
 
 Two documents are linked if the Jaccard similarity of their sets of word
-shingles is at least ``similarity``. Candidates come from MinHash signatures:
-a document is posted under each pair of signature coordinate and value. Two
-documents as similar as asked share at least ``least_matches`` of the pairs,
-but for about one pair of documents in a million at the very threshold. So if
-each document's pairs are sorted by how many documents have them, rare ones
-first, two such documents also meet in the first ``coordinates - least_matches
-+ 1`` pairs of both, and the long lists of common passages are never merged.
-
-Documents that meet, directly or through others, are a family. A family's
-documents are compared with each other on their full shingle sets, in square
+shingles is at least ``percent`` in a hundred. Candidates come from MinHash
+signatures: a document is posted under each pair of signature coordinate and
+value. Two documents as similar as asked collide in at least
+:func:`least_matches` of the pairs, but for one pair of documents in a million
+at the very threshold. So if each document's pairs are sorted by how many
+documents have them, rare ones first, two such documents also meet in the first
+``coordinates - least_matches + 1`` pairs of both, and the long lists of common
+passages are skipped.
+
+Documents that meet, directly or through others, are a family. Within it the
+collisions of all pairs are counted, and only pairs with enough of them hold a
+family together, so unlike documents that share a passage part again. What is
+left is confirmed on full shingle sets. Both steps compare a family in square
 cells of blocks, so that no task gets more than two blocks of one family and no
 pair of documents ever becomes a row. Documents with equal sets are one from
 the start.
@@ -18,6 +21,8 @@ the start.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +34,9 @@ from tributary.llm.tables import free_name, read_table, texts
 from tributary.session import materialize
 
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
-COORDINATES, LEAST_MATCHES = 32, 14
+COORDINATES = 32
+# Share of the pairs at the very threshold that may have too few collisions.
+MISSED = 1e-6
 # Documents of a block, for small families; it grows with the root of the family's size.
 BLOCK_DOCUMENTS = 64
 
@@ -82,8 +89,25 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         sign, "doc_id long, n_shingles long, set_1 long, set_2 long, signature array<int>")
 
 
-def meeting_documents(signed: DataFrame) -> DataFrame:
-    """Links (a, b) between documents that share a pair of coordinate and value among their rarest.
+def least_matches(percent: int) -> int:
+    """Coordinates in which all but ``MISSED`` of the pairs with that similarity agree, at least one.
+
+    Each coordinate agrees with a probability equal to the similarity. Below 36
+    percent, more pairs than that agree in none.
+    """
+    share, matches, below = percent / 100, 0, 0.0
+    while matches < COORDINATES:
+        below += comb(COORDINATES, matches) * share ** matches * (1 - share) ** (COORDINATES - matches)
+        if below > MISSED:
+            break
+        matches += 1
+    return max(matches, 1)
+
+
+def meeting_documents(signed: DataFrame, matches: int) -> DataFrame:
+    """Links (a, b) that connect all documents which agree in ``matches`` coordinates, and some others.
+
+    They share a pair of coordinate and value among their rarest.
 
     In each list of documents, all are linked to the lowest.
     """
@@ -92,7 +116,7 @@ def meeting_documents(signed: DataFrame) -> DataFrame:
         "doc_id", (F.col("coordinate").cast("long") * (1 << 32) + F.col("value")).alias("pair"))
     shared = materialize(posts.groupBy("pair").count().where("count > 1"))
     # Pairs that no other document has come first in a document's order, but need no list.
-    room = F.lit(COORDINATES - LEAST_MATCHES + 1) - (COORDINATES - F.size("pairs"))
+    room = F.lit(COORDINATES - matches + 1) - (COORDINATES - F.size("pairs"))
     rarest = (posts.join(shared, "pair").groupBy("doc_id")
               .agg(F.array_sort(F.collect_list(F.struct("count", "pair"))).alias("pairs"))
               .where(room > 0).select("doc_id", F.explode(F.slice("pairs", F.lit(1), room)).alias("post"))
@@ -102,7 +126,54 @@ def meeting_documents(signed: DataFrame) -> DataFrame:
     return rarest.join(lowest, "pair").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def similar_in_cell(ids: np.ndarray, column: pa.Array, shingle_words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def parts(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """Links (a, b) from each document to the lowest-placed one that the square table ``linked`` connects it to."""
+    lowest = np.arange(len(ids))
+    while True:
+        lower = np.minimum(lowest, np.where(linked, lowest, len(ids)).min(1))
+        lower = lower[lower]
+        if (lower == lowest).all():
+            break
+        lowest = lower
+    moved = np.flatnonzero(ids[lowest] != ids)
+    return pa.table({"a": ids[moved], "b": ids[lowest[moved]]})
+
+
+def in_cells(documents: DataFrame, families: DataFrame) -> DataFrame:
+    """The documents of each family (doc_id, component_id), once for each cell (family, row, column) they belong to.
+
+    Any two documents of a family share a cell.
+    """
+    sizes = families.groupBy(F.col("component_id").alias("family")).agg((F.count("*") + 1).alias("size"))
+    members = families.select("doc_id", F.col("component_id").alias("family")).union(
+        sizes.select("family", "family"))
+    blocks = F.ceil(F.col("size") / F.greatest(F.lit(BLOCK_DOCUMENTS), 3 * F.sqrt("size"))).cast("int")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    cells = (members.join(materialize(sizes), "family").withColumn("blocks", blocks).withColumn("block", block)
+             .select(F.col("doc_id").alias("member"), "family", "block",
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
+    cells = cells.select("member", "family", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
+    cells = cells.groupBy("member").agg(F.collect_list(F.struct("family", "row", "column")).alias("cells"))
+    # The members grow with the corpus, so they are never broadcast, however few they are in a small one.
+    return documents.join(materialize(cells).hint("merge"), F.col("doc_id") == F.col("member")).select(
+        *documents.columns, F.explode("cells").alias("cell")).select(*documents.columns, "cell.*")
+
+
+def colliding_links(signed: DataFrame, families: DataFrame, matches: int) -> DataFrame:
+    """Links (a, b) that connect the documents of each family whose signatures agree in ``matches`` coordinates."""
+    def count(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        signature = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), COORDINATES)
+        collisions = np.zeros((len(ids), len(ids)), np.uint8)
+        for values in signature.T:
+            collisions += values[:, None] == values
+        return parts(ids, collisions >= matches)
+
+    return in_cells(signed.select("doc_id", "signature"), families).groupBy("family", "row", "column").applyInArrow(
+        count, "a long, b long")
+
+
+def similar_in_cell(ids: np.ndarray, column: pa.Array, shingle_words: int, percent: int) -> pa.Table:
     """Links that connect the documents of a cell as far as similar pairs do."""
     rows, hashes = [], []
     for first, _, data, bounds in spans.blocks(column):
@@ -128,39 +199,15 @@ def similar_in_cell(ids: np.ndarray, column: pa.Array, shingle_words: int, perce
         both += has @ has.T
     both = both.astype(np.int64)
     linked = (100 * both >= percent * (sizes[:, None] + sizes - both)) & (sizes > 0)
-    # Spread the lowest position over each connected part.
-    lowest = np.arange(n)
-    while True:
-        lower = np.minimum(lowest, np.where(linked, lowest, n).min(1))
-        lower = lower[lower]
-        if (lower == lowest).all():
-            break
-        lowest = lower
-    moved = np.flatnonzero(ids[lowest] != ids)
-    return ids[moved], ids[lowest[moved]]
+    return parts(ids, linked)
 
 
 def near_duplicate_links(documents: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect similar documents of each family (doc_id, component_id)."""
-    sizes = families.groupBy(F.col("component_id").alias("family")).agg((F.count("*") + 1).alias("size"))
-    members = families.select("doc_id", F.col("component_id").alias("family")).union(
-        sizes.select("family", "family"))
-    blocks = F.ceil(F.col("size") / F.greatest(F.lit(BLOCK_DOCUMENTS), 3 * F.sqrt("size"))).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = (members.join(materialize(sizes), "family").withColumn("blocks", blocks).withColumn("block", block)
-             .select(F.col("doc_id").alias("member"), "family", "block",
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
-    cells = cells.select("member", "family", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
-    cells = cells.groupBy("member").agg(F.collect_list(F.struct("family", "row", "column")).alias("cells"))
-    # The members grow with the corpus, so they are never broadcast, however few they are in a small one.
-    placed = texts(documents).join(materialize(cells).hint("merge"), F.col("doc_id") == F.col("member")).select(
-        "doc_id", "text", F.explode("cells").alias("cell")).select("doc_id", "text", "cell.*")
-
     def compare(table: pa.Table) -> pa.Table:
-        a, b = similar_in_cell(table["doc_id"].to_numpy(), table["text"].combine_chunks(), shingle_words, percent)
-        return pa.table({"a": a, "b": b})
+        return similar_in_cell(table["doc_id"].to_numpy(), table["text"].combine_chunks(), shingle_words, percent)
 
-    return placed.groupBy("family", "row", "column").applyInArrow(compare, "a long, b long")
+    return in_cells(texts(documents), families).groupBy("family", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -178,7 +225,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     # One document for each distinct set; the others follow it.
     first = materialize(worded.groupBy("set_1", "set_2").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")))
-    families = connected_components(meeting_documents(first))
+    matches = least_matches(percent)
+    families = connected_components(meeting_documents(first, matches))
+    families = connected_components(colliding_links(first, families, matches))
     groups = connected_components(near_duplicate_links(documents, families, shingle_words, percent))
     lowest = first.select("set_1", "set_2", F.col("doc_id").alias("first_id")).join(
         groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
