@@ -4,9 +4,10 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tributary.llm import line_dedup, near_dedup, substring_dedup
+from tributary.llm import line_dedup, near_dedup, spans, substring_dedup
 
 WHITE = r"[^\x20\x09-\x0D]+"
 
@@ -49,6 +50,22 @@ def test_repeated_windows_lose_their_words(documents):
     assert any(len(expected[i].split()) < len(text.split()) for i, text in rows)
 
 
+def test_windows_that_share_a_hash_are_told_apart(monkeypatch):
+    hash_runs = spans.hash_runs
+    monkeypatch.setattr(spans, "hash_runs", lambda *a: hash_runs(*a) % np.uint64(50))
+    rng = random.Random(5)
+    texts = [rng.choices([f"w{i}" for i in range(12)], k=rng.randint(3, 40)) for _ in range(40)]
+    seen, expected = set(), set()
+    for n, words in enumerate(texts):
+        for i in range(len(words) - 2):
+            if tuple(words[i:i + 3]) in seen:
+                expected.update((n, j) for j in range(i, i + 3))
+            seen.add(tuple(words[i:i + 3]))
+    runs = substring_dedup.repeats_in_bucket("\n".join(map(" ".join, texts)).encode(), np.arange(40), np.zeros(40, np.int64), 3)
+    assert {(n, i) for n, start, end in zip(*runs, strict=True) for i in range(start, end)} == expected
+    assert 0 < len(expected) < sum(map(len, texts))
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_groups_are_those_of_all_pairs(documents, percent):
     rows = corpus(2, 90)

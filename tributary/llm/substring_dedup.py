@@ -6,7 +6,8 @@ genomes do with k-mers: a window belongs to the bucket of its minimiser, the
 lowest hash among its short word groups. Neighbouring windows mostly share the
 minimiser, so they travel together as one string (a super-k-mer), and equal
 windows always meet. In its bucket, sorting brings equal windows together; all
-but the earliest are repeats, and a byte comparison confirms each.
+but the earliest are repeats. A byte comparison confirms each, and tells windows
+apart that only share a hash.
 
 Documents that many copies exist of don't overload a bucket: of equal strings
 in a task, only the earliest travels, as the others are repeats already. What a
@@ -115,26 +116,36 @@ def repeats_in_bucket(strings: bytes, documents: np.ndarray, starts: np.ndarray,
     at = first[string] + inside
     windows = spans.hash_runs(hashes, at, at + window)
     document, start = documents[string], starts[string] + inside
-    order = np.lexsort((start, document, windows))
-    ordered = windows[order]
-    opens = np.ones(len(order), bool)
-    opens[1:] = ordered[1:] != ordered[:-1]
-    earliest = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
-    same = np.empty(len(order), np.int64)
-    same[order] = earliest
-    again = np.flatnonzero((document[same] != document) | (start[same] != start))
-    # Neighbouring repeats of neighbouring windows are compared with the earlier text in one piece.
-    joins = np.zeros(len(again), bool)
-    joins[1:] = ((np.diff(again) == 1) & (np.diff(same[again]) == 1) & (np.diff(string[again]) == 0)
-                 & (np.diff(string[same[again]]) == 0))
-    begin = np.flatnonzero(~joins)
-    last = np.append(begin[1:], len(again)) - 1
-    a, b, c, d = again[begin], again[last] if len(again) else again, same[again[begin]], same[again[last]] if len(again) else again
-    for i, j, k, m in zip(word_starts[at[a]].tolist(), word_ends[at[b] + window - 1].tolist(),
-                          word_starts[at[c]].tolist(), word_ends[at[d] + window - 1].tolist(), strict=True):
-        if strings[i:j].split() != strings[k:m].split():
-            raise ArithmeticError("two different windows have one 64-bit hash")
-    return document[a], start[a], start[b] + window
+    while True:
+        order = np.lexsort((start, document, windows))
+        ordered = windows[order]
+        opens = np.ones(len(order), bool)
+        opens[1:] = ordered[1:] != ordered[:-1]
+        earliest = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
+        same = np.empty(len(order), np.int64)
+        same[order] = earliest
+        again = np.flatnonzero((document[same] != document) | (start[same] != start))
+        if not len(again):
+            return document[again], start[again], start[again]
+        # Neighbouring repeats of neighbouring windows are compared with the earlier text in one piece.
+        joins = np.zeros(len(again), bool)
+        joins[1:] = ((np.diff(again) == 1) & (np.diff(same[again]) == 1) & (np.diff(string[again]) == 0)
+                     & (np.diff(string[same[again]]) == 0))
+        begin = np.flatnonzero(~joins)
+        last = np.append(begin[1:], len(again)) - 1
+        a, b = again[begin], again[last]
+        places = zip(word_starts[at[a]].tolist(), word_ends[at[b] + window - 1].tolist(),
+                     word_starts[at[same[a]]].tolist(), word_ends[at[same[b]] + window - 1].tolist(), strict=True)
+        differ = np.array([strings[i:j].split() != strings[k:m].split() for i, j, k, m in places])
+        if not differ.any():
+            return document[a], start[a], start[b] + window
+        # Different windows have one hash: number all windows with such a hash by their words instead.
+        unclear = np.isin(windows, windows[again[np.repeat(differ, last - begin + 1)]])
+        windows = np.unique(windows, return_inverse=True)[1]
+        numbers: dict[tuple[bytes, ...], int] = {}
+        for i in np.flatnonzero(unclear).tolist():
+            words = tuple(strings[word_starts[at[i]]:word_ends[at[i] + window - 1]].split())
+            windows[i] = len(windows) + numbers.setdefault(words, len(numbers))
 
 
 def repeated_runs(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
