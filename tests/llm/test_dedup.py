@@ -98,6 +98,22 @@ def test_pairs_need_enough_collisions(documents):
     assert [near_dedup.least_matches(p) for p in (10, 50, 80, 100)] == [1, 3, 13, 32]
 
 
+def test_links_of_all_cells_connect_what_similar_pairs_do():
+    rng = np.random.default_rng(4)
+    for chance in (0.02, 0.1, 0.9):
+        linked = rng.random((24, 24)) < chance
+        linked |= linked.T
+        block = rng.permutation(np.repeat(np.arange(4), 6))
+        found, n = np.eye(24, dtype=bool), 0
+        for row, column in itertools.combinations_with_replacement(range(4), 2):
+            ids = rng.permutation(np.flatnonzero((block == row) | (block == column)))
+            links = near_dedup.cell_links(ids, block[ids], linked[np.ix_(ids, ids)])
+            found[links["a"].to_numpy(), links["b"].to_numpy()] = True
+            n += len(links)
+        assert (near_dedup.lowest_linked(found | found.T) == near_dedup.lowest_linked(linked)).all()
+    assert n < 24 + 2 * 6
+
+
 def test_a_large_family_is_compared_in_cells(documents, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 4)
     base = [f"w{i}" for i in range(200)]

@@ -126,23 +126,35 @@ def meeting_documents(signed: DataFrame, matches: int) -> DataFrame:
     return rarest.join(lowest, "pair").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def parts(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
-    """Links (a, b) from each document to the lowest-placed one that the square table ``linked`` connects it to."""
-    lowest = np.arange(len(ids))
+def lowest_linked(linked: np.ndarray) -> np.ndarray:
+    """The first place that each one is connected to in the square table ``linked``."""
+    lowest = np.arange(len(linked))
     while True:
-        lower = np.minimum(lowest, np.where(linked, lowest, len(ids)).min(1))
+        lower = np.minimum(lowest, np.where(linked, lowest, len(linked)).min(1))
         lower = lower[lower]
         if (lower == lowest).all():
-            break
+            return lowest
         lowest = lower
-    moved = np.flatnonzero(ids[lowest] != ids)
-    return pa.table({"a": ids[moved], "b": ids[lowest[moved]]})
+
+
+def cell_links(ids: np.ndarray, block: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """Links (a, b) that connect a cell's documents as the square table ``linked`` does.
+
+    A cell of two blocks leaves out what either block's own cell finds: it
+    gives one link for each part of a block that the other block connects to
+    something. So a family's links grow with its documents, not its cells.
+    """
+    lowest = lowest_linked(linked)
+    gives = ids[lowest] != ids
+    if (block != block[0]).any():
+        gives &= lowest_linked(linked & (block[:, None] == block)) == np.arange(len(ids))
+    return pa.table({"a": ids[gives], "b": ids[lowest[gives]]})
 
 
 def in_cells(documents: DataFrame, families: DataFrame) -> DataFrame:
     """The documents of each family (doc_id, component_id), once for each cell (family, row, column) they belong to.
 
-    Any two documents of a family share a cell.
+    Any two documents of a family share a cell. ``block`` is the document's own, one of the cell's row and column.
     """
     sizes = families.groupBy(F.col("component_id").alias("family")).agg((F.count("*") + 1).alias("size"))
     members = families.select("doc_id", F.col("component_id").alias("family")).union(
@@ -152,8 +164,8 @@ def in_cells(documents: DataFrame, families: DataFrame) -> DataFrame:
     cells = (members.join(materialize(sizes), "family").withColumn("blocks", blocks).withColumn("block", block)
              .select(F.col("doc_id").alias("member"), "family", "block",
                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
-    cells = cells.select("member", "family", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
-    cells = cells.groupBy("member").agg(F.collect_list(F.struct("family", "row", "column")).alias("cells"))
+    cells = cells.select("member", "family", "block", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
+    cells = cells.groupBy("member").agg(F.collect_list(F.struct("family", "row", "column", "block")).alias("cells"))
     # The members grow with the corpus, so they are never broadcast, however few they are in a small one.
     return documents.join(materialize(cells).hint("merge"), F.col("doc_id") == F.col("member")).select(
         *documents.columns, F.explode("cells").alias("cell")).select(*documents.columns, "cell.*")
@@ -167,13 +179,13 @@ def colliding_links(signed: DataFrame, families: DataFrame, matches: int) -> Dat
         collisions = np.zeros((len(ids), len(ids)), np.uint8)
         for values in signature.T:
             collisions += values[:, None] == values
-        return parts(ids, collisions >= matches)
+        return cell_links(ids, table["block"].to_numpy(), collisions >= matches)
 
     return in_cells(signed.select("doc_id", "signature"), families).groupBy("family", "row", "column").applyInArrow(
         count, "a long, b long")
 
 
-def similar_in_cell(ids: np.ndarray, column: pa.Array, shingle_words: int, percent: int) -> pa.Table:
+def similar_in_cell(ids: np.ndarray, block: np.ndarray, column: pa.Array, shingle_words: int, percent: int) -> pa.Table:
     """Links that connect the documents of a cell as far as similar pairs do."""
     rows, hashes = [], []
     for first, _, data, bounds in spans.blocks(column):
@@ -199,13 +211,14 @@ def similar_in_cell(ids: np.ndarray, column: pa.Array, shingle_words: int, perce
         both += has @ has.T
     both = both.astype(np.int64)
     linked = (100 * both >= percent * (sizes[:, None] + sizes - both)) & (sizes > 0)
-    return parts(ids, linked)
+    return cell_links(ids, block, linked)
 
 
 def near_duplicate_links(documents: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect similar documents of each family (doc_id, component_id)."""
     def compare(table: pa.Table) -> pa.Table:
-        return similar_in_cell(table["doc_id"].to_numpy(), table["text"].combine_chunks(), shingle_words, percent)
+        return similar_in_cell(table["doc_id"].to_numpy(), table["block"].to_numpy(), table["text"].combine_chunks(),
+                               shingle_words, percent)
 
     return in_cells(texts(documents), families).groupBy("family", "row", "column").applyInArrow(compare, "a long, b long")
 
