@@ -83,6 +83,14 @@ def test_word_count_law_sum_equals_tokens(spark, data_dir):
     assert counts == text.line_tokens(lines).count()
 
 
+def test_tokens_of_a_redelivered_line_do_not_carry_the_line(spark, records):
+    line = (None, "b a  b", 0, 0, at(0))
+    lines = records([line, line, (None, "c", 0, 1, at(1))])
+    assert text.split_lines(lines.select("offset", "value")).columns == ["offset", "position", "word"]
+    assert sorted((r.offset, r.position, r.word) for r in text.line_tokens(lines).collect()) == [
+        (0, 0, "b"), (0, 1, "a"), (0, 2, ""), (0, 3, "b"), (1, 0, "c")]
+
+
 def test_top_words_ranks_and_breaks_ties_by_word(spark, records):
     lines = records([(None, "b a c a b d", 0, 0, at(0))])
     rows = text.top_words(lines, k=3).orderBy("rank").collect()

@@ -23,8 +23,8 @@ from tributary.operators.changelog import running_counts
 from tributary.operators.scan import DEFAULT_ROWS_PER_SLICE
 from tributary.operators.sketches import approx_distinct, heavy_hitters
 from tributary.session import materialize
-from tributary.sources.records import (RECORD_ID, distinct_records, read_records, read_table,
-                                       repeated_records, spread)
+from tributary.sources.records import (RECORD_ID, distinct_long_records, distinct_records, read_records,
+                                       read_table, repeated_records, spread)
 
 TEXT_LINES = "text_lines"
 
@@ -37,23 +37,20 @@ def line_words(text) -> F.Column:
 def split_lines(records: DataFrame) -> DataFrame:
     """One row per token of each line in ``value``: ``position`` and ``word``, with the other columns.
 
-    The fence keeps Catalyst from splitting each line again in a filter."""
+    The line itself is left out: with each of its tokens, a long line would
+    take memory by the square of its length. The fence keeps Catalyst from
+    splitting each line again in a filter."""
     split = evaluate_once(records.withColumn("value", line_words(F.col("value"))))
-    return flat_map_values(split, F.col("value"), value="word", position="position")
+    return flat_map_values(split, F.col("value"), value="word", position="position").drop("value")
 
 
 def tokens(lines: DataFrame, keep: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per token occurrence: ``partition, offset, position, word``
-    (plus ``keep`` columns). Null lines give nothing. Only the tokens of
-    redelivered records are shuffled to drop copies, never whole lines."""
+    (plus ``keep`` columns). Null lines give nothing. Copies of redelivered
+    records are dropped before their lines are split."""
     keep = keep or []
     records = lines.where(F.col("value").isNotNull()).select(*RECORD_ID, *keep, "value")
-    if dedupe:
-        repeated = repeated_records(records)
-        once = split_lines(records.join(repeated, RECORD_ID, "left_anti"))
-        found = once.unionByName(split_lines(records.join(repeated, RECORD_ID, "left_semi")).distinct())
-    else:
-        found = split_lines(records)
+    found = split_lines(distinct_long_records(records) if dedupe else records)
     return found.select(*RECORD_ID, *keep, F.col("position").cast("int"), "word")
 
 
