@@ -62,6 +62,13 @@ def test_a_hot_key_is_cut_evenly_despite_bursts_and_outliers(spark):
     assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
 
 
+def test_rows_are_sorted_before_they_get_what_they_inherit(spark):
+    df = spark.createDataFrame(rows(5), "key string, pos long, v long")
+    scanned = running(df, ["key"], ["pos"], {"l": Running("last", F.col("v"))})
+    plan = scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[:plan.index("Join")]
+
+
 def test_running_over_no_rows_is_empty(spark):
     df = spark.createDataFrame([], "key string, pos long, v long")
     assert running(df, ["key"], ["pos"], {"s": Running("sum", F.col("v"))}).collect() == []

@@ -9,9 +9,9 @@ slices as its rows need, whatever its times look like, and small keys share one.
 1. Summarise every (key, slice): sum, max, or newest non-null value.
 2. Run a small window over the summaries to get what each slice inherits from
    the slices before it.
-3. Join that carry onto the rows by (key, slice) and finish with a window over
-   (key, slice) only. The join's hash partitioning on (key, slice) is reused
-   by that window, so the rows cross the network once.
+3. Run a window over (key, slice) only, then join that carry onto its rows. The
+   join reuses the window's partitioning and order, so the rows cross the
+   network once and are sorted once, without what they inherit.
 
 Sums, maxima and "newest value" are associative, so the result equals a
 single running window over the whole key.
@@ -68,6 +68,13 @@ def _slice_summary(kind: str, expr: Column, order: Column) -> Column:
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
+def _within_slice(kind: str, expr: Column) -> Column:
+    """The aggregate for a window in log order, where the newest value is simply the last."""
+    if kind == "last":
+        return F.last(expr, ignorenulls=True)
+    return F.sum(expr) if kind == "sum" else F.max(expr)
+
+
 def _combine(kind: str, column: Column, window) -> Column:
     if kind == "sum":
         return F.sum(column).over(window)
@@ -111,19 +118,17 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggregates: dict[s
         carry = carry.join(opening.select(*keys, *[F.col(n).alias(f"__open_{n}") for n in aggregates]), keys, "left").select(
             *keys, SLICE, *[_continued(a.kind, F.col(f"__open_{n}"), F.col(f"__carry_{n}"), order, rows).alias(f"__carry_{n}")
                             for n, a in aggregates.items()])
-    joined = rows.join(carry, on=[*keys, SLICE], how="inner")
     end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    out = joined
+    own = {f"__own_{name}": _within_slice(a.kind, a.expr).over(within) for name, a in aggregates.items()}
+    out = rows.withColumns(own).join(carry, on=[*keys, SLICE], how="inner")
     for name, a in aggregates.items():
-        carried = F.col(f"__carry_{name}")
+        carried, here = F.col(f"__carry_{name}"), F.col(f"__own_{name}")
         if a.kind == "sum":
-            value = F.coalesce(carried, F.lit(0)) + F.coalesce(F.sum(a.expr).over(within), F.lit(0))
+            value = F.coalesce(carried, F.lit(0)) + F.coalesce(here, F.lit(0))
         elif a.kind == "max":
-            value = F.greatest(carried, F.max(a.expr).over(within))
+            value = F.greatest(carried, here)
         else:
-            inner = F.max(F.when(a.expr.isNotNull(),
-                                 F.struct(order_struct.alias("o"), a.expr.alias("v")))).over(within)
-            value = F.greatest(carried, inner).getField("v")
+            value = F.coalesce(here, carried.getField("v"))
         out = out.withColumn(name, value)
-    return out.drop(SLICE, *[f"__carry_{n}" for n in aggregates])
+    return out.drop(SLICE, *own, *[f"__carry_{n}" for n in aggregates])

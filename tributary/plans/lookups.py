@@ -81,10 +81,11 @@ def lookups_as_requested(requests: DataFrame, user_changes: DataFrame, transacti
     Each store's history is a changelog keyed by (store, key): user records
     (a tombstone makes the key absent), the balance after every transaction
     (its JSON value) and the colour count after every change (as decimal
-    text). One as-of scan over the requests and all three changelogs picks,
-    per request, the newest entry logged at or before the request; an entry
-    logged at the same instant counts as earlier. Unknown stores and null
-    keys find nothing.
+    text). Only users and accounts that some request names are followed; a
+    colour's count needs all votes. One as-of scan over the requests and all
+    three changelogs picks, per request, the newest entry logged at or before
+    the request; an entry logged at the same instant counts as earlier.
+    Unknown stores and null keys find nothing.
     """
     from tributary.operators.joins import enrich_as_of
     from tributary.plans.bank import bank_balance_changelog
@@ -96,9 +97,9 @@ def lookups_as_requested(requests: DataFrame, user_changes: DataFrame, transacti
                          "timestamp", F.lit(0).alias("__rank"), "partition", "offset", seq.cast("int").alias("seq"),
                          value.cast("string").alias("value"))
 
-    users = distinct_records(user_changes.where(F.col("key").isNotNull())
+    users = distinct_records(asked_for(user_changes, requests, USER_STORE)
                              .select("key", "value", "timestamp", "partition", "offset"))
-    balances = bank_balance_changelog(transactions, keep_timestamp=True)
+    balances = bank_balance_changelog(asked_for(transactions, requests, BALANCE_STORE), keep_timestamp=True)
     counts = favourite_colour_changelog(votes, keep_timestamp=True)
     history = (entries(users, USER_STORE, F.col("key"), F.col("value"), F.lit(0))
                .unionByName(entries(balances, BALANCE_STORE, F.col("key"),
