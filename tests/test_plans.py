@@ -21,13 +21,13 @@ def test_batch_jobs_run_no_python(spark, data_dir, job):
 
 
 def test_word_count_reads_only_what_it_needs(spark, data_dir):
-    plan = plan_of(text.word_count_job(spark, f"{data_dir}/sf0.001"))
+    plan = plan_of(text.word_count(text.read_records(spark, f"{data_dir}/sf0.001", "text_lines")))
     assert "ReadSchema: struct<value:string,partition:int,offset:bigint>" in plan
     assert "partial_count" in plan
 
 
 def test_word_count_shuffles_counts_but_no_text(spark, data_dir):
-    df = text.word_count_job(spark, f"{data_dir}/sf0.01")
+    df = text.word_count(text.read_records(spark, f"{data_dir}/sf0.01", "text_lines"))
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     exchanges = [line for line in final.splitlines() if " Exchange " in line]
@@ -42,13 +42,15 @@ def test_lookups_decode_only_the_balances_asked_for(spark, data_dir):
 
 
 def test_balance_pushes_the_key_filter_to_the_scan(spark, data_dir):
-    plan = plan_of(bank.bank_balance_job(spark, f"{data_dir}/sf0.001"))
+    plan = plan_of(bank.bank_balance(bank.read_records(spark, f"{data_dir}/sf0.001", "bank_transactions")))
     assert "PushedFilters: [IsNotNull(key)]" in plan
     assert "partial_sum" in plan
 
 
 def test_small_user_table_is_broadcast_after_measuring(spark, data_dir):
-    df = enrichment.enrich_purchases_left_job(spark, f"{data_dir}/sf0.001")
+    folder = f"{data_dir}/sf0.001"
+    df = enrichment.enrich_purchases(enrichment.read_records(spark, folder, "user_purchases"),
+                                     enrichment.read_records(spark, folder, "user_profiles"), "left")
     df.count()
     assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
 

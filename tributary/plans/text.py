@@ -66,11 +66,12 @@ def word_count(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     records = lines.where(F.col("value").isNotNull()).select(*RECORD_ID, *by, "value")
     # One column that tells records apart, as each column gets a Bloom filter of its own.
     record = F.xxhash64(*RECORD_ID)
-    all_words = split_lines(records.select(*by, "value")).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
     repeated = records.withColumn("record", record).join(
         repeated_records(records).withColumn("record", record), ["record", *RECORD_ID]).select(*by, "value", "copies")
-    surplus = split_lines(repeated).groupBy(*by, "word", "copies").agg(F.count(F.lit(1)).alias("n"))
-    counts = all_words.unionByName(surplus.select(*by, "word", F.expr("n div copies - n").alias("n")))
+    # Every line with copies = 1, and the redelivered ones once more; the fence lets one plan split them all.
+    both = evaluate_once(records.select(*by, "value", F.lit(1).cast("bigint").alias("copies")).unionByName(repeated))
+    counts = split_lines(both).groupBy(*by, "word", "copies").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "n", F.expr("if(copies = 1, n, n div copies - n)"))
     return counts.groupBy(*by, "word").agg(F.sum("n").alias("count"))
 
 
